@@ -1,20 +1,30 @@
-"""Distance and nearest-centroid expressions for 2-D points.
+"""Distance and nearest-centroid assignment for 2-D points.
 
 Centroid sets are small (k rows, fixed by the caller, never grown by the
-data), so they are inlined into the plan as literals.  Each point then
-finds its nearest centroid in a single projection with no join at all.
+data), so they travel with the plan as literals and each point finds its
+nearest centroid with no join at all.
+
+For a handful of centroids the comparison is one built-in expression that
+runs inside whole-stage code generation.  For larger sets that expression
+would exceed the JVM's method-size limit and fall back to interpretation,
+so the assignment switches to Arrow batches scored with NumPy: an n-by-k
+distance matrix per batch.  Both paths compute ``sqrt(dx*dx + dy*dy)``
+with the same IEEE operations and break ties toward the lowest cid.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-# Above this many centroids the per-centroid expressions are replaced by a
-# literal array and a higher-order function, which keeps generated code small.
-INLINE_CENTROID_LIMIT = 128
+# Up to this many centroids the assignment is one generated-code expression;
+# above it, Arrow batches are scored with NumPy.
+INLINE_CENTROID_LIMIT = 12
 
 
 def euclidean(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
@@ -47,3 +57,39 @@ def nearest_centroid(x: Column, y: Column, centroids: Sequence[tuple[int, float,
     dists = F.transform(arr, lambda c: F.struct(
         euclidean(x, y, c["cx"], c["cy"]).alias("distance"), c["cid"].alias("cid")))
     return F.array_min(dists)
+
+
+def assign_nearest(points: DataFrame, centroids: Sequence[tuple[int, float, float]],
+                   x: str = "x", y: str = "y") -> DataFrame:
+    """``points`` plus ``cid`` and ``distance`` of the nearest centroid (ties: lowest cid).
+
+    ``points`` must not hold NULL coordinates.
+    """
+    cents = sorted((int(c), float(cx), float(cy)) for c, cx, cy in centroids)
+    if not cents:
+        raise ValueError("no centroids")
+    if len(cents) <= INLINE_CENTROID_LIMIT:
+        near = nearest_centroid(F.col(x), F.col(y), cents)
+        return (points.drop("cid", "distance").withColumn("_near", near)
+                .withColumn("cid", F.col("_near.cid").cast("int"))
+                .withColumn("distance", F.col("_near.distance"))
+                .drop("_near"))
+    cids = np.array([c for c, _, _ in cents], dtype=np.int32)
+    cxs = np.array([v for _, v, _ in cents], dtype=np.float64)
+    cys = np.array([v for _, _, v in cents], dtype=np.float64)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            dx = b[x].to_numpy(dtype=np.float64)[:, None] - cxs
+            dy = b[y].to_numpy(dtype=np.float64)[:, None] - cys
+            dist = np.sqrt(dx * dx + dy * dy)
+            best = np.argmin(dist, axis=1)  # first minimum: the lowest cid
+            b = b.copy()
+            b["cid"] = cids[best]
+            b["distance"] = dist[np.arange(len(best)), best]
+            yield b
+
+    base = points.drop("cid", "distance")
+    schema = StructType(base.schema.fields + [StructField("cid", IntegerType()),
+                                              StructField("distance", DoubleType())])
+    return base.mapInPandas(score, schema)
