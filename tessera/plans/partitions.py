@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import bfs
+from tessera.operators.components import weak_components as components
 from tessera.operators import degree as deg
 from tessera.session import work_dir
 from tessera.sources import adjacency as A
@@ -140,6 +141,16 @@ def partition_bfs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partition_bfs_job(spark, _adjacency(spark, tables_dir), f"{base}/state", f"{base}/sizes")
 
 
+def partition_bfs_restart(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The 8-round partition over a resumable state folder.
+
+    Pass the ``state_dir`` of a stopped run to resume it from its last
+    saved round; by default a fresh folder is used.
+    """
+    base = work_dir(spark, "partition_bfs_restart")
+    return partition_bfs_job(spark, _adjacency(spark, tables_dir), state_dir or f"{base}/state", f"{base}/sizes")
+
+
 def partition_bfs_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-vertex label and depth of the 8-round BFS partition."""
     lines = _adjacency(spark, tables_dir)
@@ -233,3 +244,12 @@ def random_seeds(spark: SparkSession, tables_dir: str, k: int = 10, salt: str =
 def seed_labels_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Initial partition state of the stored adjacency lines."""
     return seed_labels(_adjacency(spark, tables_dir), 10)
+
+
+def weak_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weakly connected component (named by its largest id) of every adjacency vertex."""
+    lines = _adjacency(spark, tables_dir)
+    edges = A.adjacency_to_edges(lines)
+    vertices = A.listed_vertices(lines).select("id").unionByName(
+        edges.select(F.col("dst").alias("id"))).distinct()
+    return components(vertices, edges)
