@@ -12,7 +12,7 @@ from tessera.sources.tables import load
 from tessera.sources.text import read_text_lines
 
 # Adjacency lines parsed into a vertex and its integer neighbour tokens (DuckDB, over adjacency_lines).
-_ADJACENCY_TOKENS_SQL = """
+ADJACENCY_TOKENS_SQL = """
 WITH t AS (
   SELECT path, line_no, line,
          list_filter(list_transform(string_split(line, ','), lambda x: trim(x, ' ')), lambda x: x <> '') AS toks
@@ -28,18 +28,18 @@ entries AS (
 """
 
 # One edge per neighbour entry.
-ADJACENCY_EDGES_SQL = _ADJACENCY_TOKENS_SQL + """
+ADJACENCY_EDGES_SQL = ADJACENCY_TOKENS_SQL + """
 SELECT src, dst FROM entries
 """
 
 # Out-degree histogram of the adjacency graph.
-ADJACENCY_DEGREE_HISTOGRAM_SQL = _ADJACENCY_TOKENS_SQL + """
+ADJACENCY_DEGREE_HISTOGRAM_SQL = ADJACENCY_TOKENS_SQL + """
 SELECT degree, count(*) AS n_vertices FROM (SELECT src, count(*) AS degree FROM entries GROUP BY src)
 GROUP BY degree
 """
 
 # Lines that are ignored or lose tokens when parsed.
-ADJACENCY_QUARANTINE_SQL = _ADJACENCY_TOKENS_SQL + """
+ADJACENCY_QUARANTINE_SQL = ADJACENCY_TOKENS_SQL + """
 SELECT path, line_no, line, id IS NULL AS ignored,
        CAST(CASE WHEN id IS NULL THEN len(toks)
             ELSE len(list_filter(toks[2:], lambda x: NOT (regexp_full_match(x, '-?[0-9]+')
@@ -50,7 +50,7 @@ WHERE id IS NULL OR len(list_filter(toks[2:], lambda x: NOT (regexp_full_match(x
 """
 
 # First k listed vertices in line order.
-FIRST_SEEDS_SQL = _ADJACENCY_TOKENS_SQL + """
+FIRST_SEEDS_SQL = ADJACENCY_TOKENS_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY path, line_no) AS INTEGER) AS seed_rank, id FROM (
   SELECT id, path, line_no, row_number() OVER (PARTITION BY id ORDER BY path, line_no) AS r
   FROM c WHERE id IS NOT NULL) WHERE r = 1
@@ -58,7 +58,7 @@ QUALIFY seed_rank <= 10
 """
 
 # k listed vertices with the smallest md5('0:' || id).
-RANDOM_SEEDS_SQL = _ADJACENCY_TOKENS_SQL + """
+RANDOM_SEEDS_SQL = ADJACENCY_TOKENS_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY h, id) AS INTEGER) AS seed_rank, id, h FROM (
   SELECT DISTINCT id, md5('0:' || CAST(id AS VARCHAR)) AS h FROM c WHERE id IS NOT NULL)
 QUALIFY seed_rank <= 10

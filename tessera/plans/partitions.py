@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import bfs
 from tessera.operators.components import weak_components as components
+from tessera.plans.adjacency_jobs import ADJACENCY_TOKENS_SQL
 from tessera.operators import degree as deg
 from tessera.session import work_dir
 from tessera.sources import adjacency as A
@@ -253,3 +254,79 @@ def weak_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     vertices = A.listed_vertices(lines).select("id").unionByName(
         edges.select(F.col("dst").alias("id"))).distinct()
     return components(vertices, edges)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _bfs_sql(seeds: str, edges: str, vertices: str, rounds: int, select: str) -> str:
+    """A bounded multi-source search written as a recursive query over adjacency_lines."""
+    prefix = ADJACENCY_TOKENS_SQL.strip().replace("WITH ", "WITH RECURSIVE ", 1)
+    return prefix + f""",
+listed AS (SELECT DISTINCT id FROM c WHERE id IS NOT NULL),
+ordered AS (SELECT id, row_number() OVER (ORDER BY path, line_no) AS r FROM (
+  SELECT id, path, line_no, row_number() OVER (PARTITION BY id ORDER BY path, line_no) AS k
+  FROM c WHERE id IS NOT NULL) WHERE k = 1),
+seeds AS ({seeds}),
+e AS ({edges}),
+walk(id, label, depth) AS (
+  SELECT id, id, 0 FROM seeds
+  UNION
+  SELECT e.dst, w.label, w.depth + 1 FROM walk w JOIN e ON e.src = w.id WHERE w.depth < {rounds}),
+nearest AS (SELECT id, min(depth) AS depth FROM walk GROUP BY id),
+reached AS (SELECT w.id, max(w.label) AS label, w.depth FROM walk w JOIN nearest n USING (id, depth)
+            GROUP BY w.id, w.depth),
+vertices AS ({vertices}),
+state AS (SELECT v.id, coalesce(r.label, -1) AS label, r.depth FROM vertices v LEFT JOIN reached r USING (id))
+{select}"""
+
+
+_SIZES = "SELECT label, count(*) AS n_vertices FROM state GROUP BY label"
+_FIRST_SEEDS = "SELECT id FROM ordered WHERE r <= {k}"
+_ALL_ENTRIES = "SELECT DISTINCT src, dst FROM entries"
+_LISTED_OR_REACHED = "SELECT id FROM listed UNION SELECT id FROM reached"
+
+# Cluster sizes of the 8-round BFS partition from the first 10 listed vertices.
+BFS_PARTITION_SIZES_SQL = _bfs_sql(_FIRST_SEEDS.format(k=10), _ALL_ENTRIES, _LISTED_OR_REACHED, 8, _SIZES)
+
+# Per-vertex label and depth of the 8-round BFS partition.
+BFS_PARTITION_STATE_SQL = _bfs_sql(_FIRST_SEEDS.format(k=10), _ALL_ENTRIES, _LISTED_OR_REACHED, 8,
+                                   "SELECT id, label, depth FROM state")
+
+# Cluster sizes after one round from the first 10 listed vertices.
+ONE_ROUND_PARTITION_SIZES_SQL = _bfs_sql(_FIRST_SEEDS.format(k=10), _ALL_ENTRIES, _LISTED_OR_REACHED, 1, _SIZES)
+
+# Cluster sizes over listed vertices: 5 seeds in line order, 6 rounds, edges into listed vertices only.
+LISTED_PARTITION_SIZES_SQL = _bfs_sql(
+    _FIRST_SEEDS.format(k=5),
+    "SELECT DISTINCT src, dst FROM entries WHERE dst IN (SELECT id FROM listed)",
+    "SELECT id FROM listed", 6, _SIZES)
+
+# Cluster sizes over all edge endpoints: the 5 lowest ids, 5 rounds.
+ENDPOINT_PARTITION_SIZES_SQL = _bfs_sql(
+    "SELECT id FROM (SELECT src AS id FROM entries UNION SELECT dst FROM entries) ORDER BY id LIMIT 5",
+    _ALL_ENTRIES, "SELECT src AS id FROM entries UNION SELECT dst FROM entries", 5, _SIZES)
+
+# Initial state: seeds labelled with their own id at depth 0, other listed vertices unassigned.
+SEED_LABELS_SQL = _bfs_sql(_FIRST_SEEDS.format(k=10), _ALL_ENTRIES, "SELECT id FROM listed", 0,
+                           "SELECT id, label, CAST(depth AS INTEGER) AS depth FROM state")
+
+# Size, internal and cut edges (entries, repeats counted) of each cluster of the 8-round partition.
+BFS_EDGE_CUT_SQL = _bfs_sql(_FIRST_SEEDS.format(k=10), _ALL_ENTRIES, _LISTED_OR_REACHED, 8, """,
+lab AS (SELECT en.src, en.dst, coalesce(a.label, -1) AS ls, coalesce(b.label, -1) AS ld
+        FROM entries en LEFT JOIN state a ON a.id = en.src LEFT JOIN state b ON b.id = en.dst),
+cut AS (SELECT ls AS label, count(*) FILTER (WHERE ls = ld) AS internal_edges,
+               count(*) FILTER (WHERE ls <> ld) AS cut_edges FROM lab GROUP BY ls),
+sizes AS (SELECT label, count(*) AS n_vertices FROM state GROUP BY label)
+SELECT s.label, s.n_vertices, coalesce(c.internal_edges, 0) AS internal_edges, coalesce(c.cut_edges, 0) AS cut_edges
+FROM sizes s LEFT JOIN cut c USING (label)""")
+
+# Cluster sizes of the 8-round partition from the 10 listed vertices with the smallest md5('0:' || id).
+RANDOM_SEED_PARTITION_SIZES_SQL = _bfs_sql(
+    "SELECT id FROM (SELECT id, md5('0:' || CAST(id AS VARCHAR)) AS h FROM listed) ORDER BY h, id LIMIT 10",
+    _ALL_ENTRIES, _LISTED_OR_REACHED, 8, _SIZES)
+
+# Out-degree histogram (neighbour entries, 0 when none) within each cluster of the 8-round partition.
+BFS_CLUSTER_DEGREES_SQL = _bfs_sql(_FIRST_SEEDS.format(k=10), _ALL_ENTRIES, _LISTED_OR_REACHED, 8, """,
+deg AS (SELECT src AS id, count(*) AS degree FROM entries GROUP BY src)
+SELECT s.label, coalesce(d.degree, 0) AS degree, count(*) AS n_vertices
+FROM state s LEFT JOIN deg d USING (id) GROUP BY s.label, coalesce(d.degree, 0)""")

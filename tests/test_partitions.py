@@ -164,6 +164,15 @@ def test_components_of_chains_and_isolated_vertices(spark):
     (aj.degree_distribution_from_adjacency, aj.ADJACENCY_DEGREE_HISTOGRAM_SQL),
     (P.first_k_seeds, aj.FIRST_SEEDS_SQL),
     (P.random_seeds, aj.RANDOM_SEEDS_SQL),
+    (P.partition_bfs, P.BFS_PARTITION_SIZES_SQL),
+    (P.partition_bfs_vertices, P.BFS_PARTITION_STATE_SQL),
+    (P.partition_one_round, P.ONE_ROUND_PARTITION_SIZES_SQL),
+    (P.partition_labels, P.LISTED_PARTITION_SIZES_SQL),
+    (P.partition_pregel, P.ENDPOINT_PARTITION_SIZES_SQL),
+    (P.partition_random_seeds, P.RANDOM_SEED_PARTITION_SIZES_SQL),
+    (P.seed_labels_from_tables, P.SEED_LABELS_SQL),
+    (P.partition_edge_cut, P.BFS_EDGE_CUT_SQL),
+    (P.partition_degree_distribution, P.BFS_CLUSTER_DEGREES_SQL),
 ])
 def test_matches_reference_sql(spark, sf001, duck, query, sql):
     assert rows_of(query(spark, sf001)) == sql_rows(duck, sql)
