@@ -12,36 +12,36 @@ an anti-join.  A vertex first reached in round r can only hear from
 vertices first reached in round r-1, so "least depth, then largest label"
 is exactly "largest label among the first messages".
 
-Every round's new vertices are saved (a Parquet snapshot when a state
-folder is given, else a reliable checkpoint), so each plan stays one round
-deep and a stopped run resumes from its last saved round.  Only the size
-of each new frontier comes back to the driver.
+Every round's new vertices are saved as a Parquet snapshot in a shared
+folder, so each plan stays one round deep and a stopped run resumes from
+its last saved round.  Only the size of each new frontier, observed while
+it is written, comes back to the driver.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import ensure_checkpoint_root
+from tessera.operators.skew import hot_keys, join_isolating_hot_keys
+from tessera.session import work_dir
 from tessera.sources.sinks import is_complete, list_dirs
 
 # A frontier of at most this many rows is broadcast to the edge scan; a
-# larger one is joined by shuffle (with adaptive skew handling).
+# larger one is joined by shuffle, with hub sources split off (see skew.py).
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 _ROUND_DIR = re.compile(r"^round=(\d+)$")
 
 
-def _save(df: DataFrame, state_dir: str | None, rnd: int) -> DataFrame:
-    if state_dir is None:
-        ensure_checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+def _save(df: DataFrame, state_dir: str, rnd: int) -> tuple[DataFrame, int]:
+    """Write one round's new vertices and read them back; the row count is observed during the write."""
     path = f"{state_dir}/round={rnd:05d}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    obs = Observation(f"round_{rnd}")
+    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), int(obs.get["n"])
 
 
 def saved_rounds(spark: SparkSession, state_dir: str) -> list[int]:
@@ -72,13 +72,15 @@ def multi_source_bfs(edges: DataFrame, seeds: DataFrame, max_rounds: int | None
 
     ``edges`` is ``(src, dst)``; ``seeds`` is ``(id, label)``.  With
     ``max_rounds=None`` the search runs until no new vertex is reached.
-    With ``state_dir`` every round's new vertices are saved there and an
-    earlier run over the same folder is resumed from its last saved round.
+    Every round's new vertices are saved under ``state_dir`` (by default a
+    fresh folder below the session's checkpoint folder); a run over a folder
+    that already holds saved rounds resumes after the last of them.
     """
     spark = seeds.sparkSession
+    state_dir = state_dir or work_dir(spark, "bfs")
     pairs = prepare_edges(edges)
     try:
-        done = saved_rounds(spark, state_dir) if state_dir else []
+        done = saved_rounds(spark, state_dir)
         # Resume only from an unbroken run of saved rounds 0..r.
         start = 0
         while start < len(done) and done[start] == start:
@@ -86,28 +88,33 @@ def multi_source_bfs(edges: DataFrame, seeds: DataFrame, max_rounds: int | None
         if start:
             frontiers = [spark.read.parquet(f"{state_dir}/round={r:05d}") for r in range(start)]
             rnd = start - 1
+            size = frontiers[-1].count()
         else:
             seed_state = seeds.select(F.col("id").cast("bigint").alias("id"),
                                       F.col("label").cast("bigint").alias("label"),
                                       F.lit(0).alias("depth"))
-            frontiers = [_save(seed_state, state_dir, 0)]
+            saved, size = _save(seed_state, state_dir, 0)
+            frontiers = [saved]
             rnd = 0
-        size = frontiers[-1].count()
+        hot = None
         while size > 0 and (max_rounds is None or rnd < max_rounds):
             rnd += 1
             frontier = frontiers[-1].select("id", "label")
             if size <= broadcast_rows:
-                frontier = F.broadcast(frontier)
-            messages = (pairs.join(frontier, pairs["src"] == frontier["id"])
-                        .groupBy(F.col("dst").alias("id"))
+                # Counted size within the bound: ship the frontier to the edge scan.
+                sent = pairs.join(F.broadcast(frontier), pairs["src"] == frontier["id"])
+            else:
+                # Too large to broadcast: shuffle join, with hub sources split off.
+                hot = hot_keys(pairs, "src") if hot is None else hot
+                sent = join_isolating_hot_keys(pairs, frontier, "src", "id", hot=hot)
+            messages = (sent.groupBy(F.col("dst").alias("id"))
                         .agg(F.max("label").alias("label")))
             reached = frontiers[0].select("id")
             for f in frontiers[1:]:
                 reached = reached.unionByName(f.select("id"))
             new = (messages.join(reached, "id", "left_anti")
                    .select("id", "label", F.lit(rnd).alias("depth")))
-            saved = _save(new, state_dir, rnd)
-            size = saved.count()
+            saved, size = _save(new, state_dir, rnd)
             frontiers.append(saved)
         result = frontiers[0]
         for f in frontiers[1:]:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import bfs
 from tessera.operators.components import weak_components as components
+from tessera.operators.skew import join_isolating_hot_keys
 from tessera.plans.adjacency_jobs import ADJACENCY_TOKENS_SQL
 from tessera.operators import degree as deg
 from tessera.session import work_dir
@@ -107,8 +108,8 @@ def edge_cut(lines: DataFrame, state: DataFrame) -> DataFrame:
     """
     pairs = A.adjacency_to_edges(lines).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
     labels = state.select("id", "label")
-    with_src = pairs.join(labels.withColumnRenamed("id", "src").withColumnRenamed("label", "ls"), "src", "left")
-    both = with_src.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "ld"), "dst", "left")
+    with_src = join_isolating_hot_keys(pairs, labels.withColumnRenamed("label", "ls"), "src", "id", "left")
+    both = join_isolating_hot_keys(with_src, labels.withColumnRenamed("label", "ld"), "dst", "id", "left")
     both = both.select(F.coalesce("ls", F.lit(-1)).alias("label"),
                        F.coalesce("ld", F.lit(-1)).alias("ld"), "m")
     per_label = both.groupBy("label").agg(

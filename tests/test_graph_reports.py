@@ -120,3 +120,17 @@ def test_edge_table_after_all_batches(spark, sf001, duck, scratch):
     assert rows_of(table) == expected
     # Merging again changes nothing.
     assert rows_of(et.upsert_batches(spark, links, folder)) == expected
+
+
+def test_hot_key_join_matches_plain_join(spark):
+    from tessera.operators.skew import hot_keys, join_isolating_hot_keys
+
+    # Key 0 holds a third of the rows.
+    big = spark.createDataFrame([(0, i) for i in range(300)] + [(i % 50, i) for i in range(600)] + [(None, 1)],
+                                "k bigint, v bigint")
+    small = spark.createDataFrame([(i, i * 10) for i in range(0, 40)], "key bigint, w bigint")
+    assert 0 in hot_keys(big, "k", 0.05)
+    for how in ("inner", "left"):
+        got = rows_of(join_isolating_hot_keys(big, small, "k", "key", how, hot_fraction=0.05))
+        plain = rows_of(big.join(small, big["k"] == small["key"], how).drop("key"))
+        assert got == plain

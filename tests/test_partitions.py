@@ -184,3 +184,12 @@ def test_export_reads_back_as_valid_edges(spark, sf001, scratch):
     parsed = parse_edge_lines(as_lines(spark, f"{scratch}/export"))
     assert parsed.where("NOT valid").count() == 0
     assert rows_of(parsed.select("src", "dst")) == rows_of(A.adjacency_to_edges(lines))
+
+
+def test_shuffle_path_matches_broadcast_path(spark, sf001):
+    lines = load(spark, sf001, "adjacency_lines")
+    edges = A.adjacency_to_edges(lines)
+    seeds = P.seed_frame(A.first_k_listed(lines, 10))
+    broadcast = bfs.multi_source_bfs(edges, seeds, 8)
+    shuffled = bfs.multi_source_bfs(edges, seeds, 8, broadcast_rows=0)
+    assert rows_of(shuffled) == rows_of(broadcast)
