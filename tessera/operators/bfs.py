@@ -12,8 +12,8 @@ an anti-join.  A vertex first reached in round r can only hear from
 vertices first reached in round r-1, so "least depth, then largest label"
 is exactly "largest label among the first messages".
 
-Every round's new vertices are saved as a Parquet snapshot in a shared
-folder, so each plan stays one round deep and a stopped run resumes from
+Every round's new vertices are saved (a Parquet snapshot in a state
+folder, or a reliable checkpoint), so each plan stays one round deep and a stopped run resumes from
 its last saved round.  Only the size of each new frontier, observed while
 it is written, comes back to the driver.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.skew import hot_keys, join_isolating_hot_keys
-from tessera.session import work_dir
+from tessera.session import ensure_checkpoint_root
 from tessera.sources.sinks import is_complete, list_dirs
 
 # A frontier of at most this many rows is broadcast to the edge scan; a
@@ -36,12 +36,23 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 _ROUND_DIR = re.compile(r"^round=(\d+)$")
 
 
-def _save(df: DataFrame, state_dir: str, rnd: int) -> tuple[DataFrame, int]:
-    """Write one round's new vertices and read them back; the row count is observed during the write."""
-    path = f"{state_dir}/round={rnd:05d}"
+def _save(df: DataFrame, state_dir: str | None, rnd: int) -> tuple[DataFrame, int]:
+    """Save one round's new vertices; their count is observed while they are written.
+
+    With a state folder the round is a Parquet snapshot there (a later run
+    can resume from it); otherwise it is a reliable checkpoint in the
+    session's checkpoint folder.  Either way one job per round.
+    """
     obs = Observation(f"round_{rnd}")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path), int(obs.get["n"])
+    observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
+    if state_dir is None:
+        ensure_checkpoint_root(df.sparkSession)
+        saved = observed.checkpoint(eager=True)
+    else:
+        path = f"{state_dir}/round={rnd:05d}"
+        observed.write.mode("overwrite").parquet(path)
+        saved = df.sparkSession.read.parquet(path)
+    return saved, int(obs.get["n"])
 
 
 def saved_rounds(spark: SparkSession, state_dir: str) -> list[int]:
@@ -72,15 +83,14 @@ def multi_source_bfs(edges: DataFrame, seeds: DataFrame, max_rounds: int | None
 
     ``edges`` is ``(src, dst)``; ``seeds`` is ``(id, label)``.  With
     ``max_rounds=None`` the search runs until no new vertex is reached.
-    Every round's new vertices are saved under ``state_dir`` (by default a
-    fresh folder below the session's checkpoint folder); a run over a folder
-    that already holds saved rounds resumes after the last of them.
+    With ``state_dir`` every round's new vertices are saved there as
+    Parquet, and a run over a folder that already holds saved rounds resumes
+    after the last of them; without it rounds are checkpointed.
     """
     spark = seeds.sparkSession
-    state_dir = state_dir or work_dir(spark, "bfs")
     pairs = prepare_edges(edges)
     try:
-        done = saved_rounds(spark, state_dir)
+        done = saved_rounds(spark, state_dir) if state_dir else []
         # Resume only from an unbroken run of saved rounds 0..r.
         start = 0
         while start < len(done) and done[start] == start:

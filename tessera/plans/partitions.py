@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import bfs
 from tessera.operators.components import weak_components as components
+from tessera.operators.labels import propagate
 from tessera.operators.skew import join_isolating_hot_keys
 from tessera.plans.adjacency_jobs import ADJACENCY_TOKENS_SQL
 from tessera.operators import degree as deg
@@ -184,6 +185,17 @@ def partition_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bfs.cluster_sizes(partition_listed(lines, A.first_k_listed(lines, 5), 6))
 
 
+def propagate_labels(spark: SparkSession, tables_dir: str, k: int = 5, rounds: int = 6) -> DataFrame:
+    """Cluster sizes from the generic send/merge/update loop over the listed vertices.
+
+    Seeds are the first k listed vertices; messages to vertices that are not
+    listed are dropped, so this equals the listed-vertices preset.
+    """
+    lines = _adjacency(spark, tables_dir)
+    state = propagate(seed_labels(lines, k), A.adjacency_to_edges(lines), max_rounds=rounds)
+    return bfs.cluster_sizes(state)
+
+
 def partition_pregel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster sizes over all edge endpoints: 5 lowest ids, 5 rounds."""
     lines = _adjacency(spark, tables_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import lines_frame, rows_of, sql_rows
 from tessera.operators import bfs
@@ -193,3 +194,23 @@ def test_shuffle_path_matches_broadcast_path(spark, sf001):
     broadcast = bfs.multi_source_bfs(edges, seeds, 8)
     shuffled = bfs.multi_source_bfs(edges, seeds, 8, broadcast_rows=0)
     assert rows_of(shuffled) == rows_of(broadcast)
+
+
+def test_label_operators_agree_with_bfs(spark, sf001):
+    from tessera.operators import labels as L
+
+    lines = load(spark, sf001, "adjacency_lines")
+    edges = A.adjacency_to_edges(lines)
+    start = P.seed_labels(lines, 10)
+    spread = L.propagate(start, edges, max_rounds=8)
+    fused = P.partition_listed_or_reached(lines, A.first_k_listed(lines, 10), 8)
+    # The loop only tracks listed vertices; compare on those.
+    listed = {r["id"] for r in A.listed_vertices(lines).collect()}
+    expected = {r["id"]: (r["label"], r["depth"]) for r in fused.collect() if r["id"] in listed}
+    assert {r["id"]: (r["label"], r["depth"]) for r in spread.collect()} == expected
+    # One round by pieces: send, union with own state, nearest label.
+    one = L.nearest_label(L.label_candidates(start, L.send_labels(start, edges)))
+    via_max = L.update_labels(start, L.max_label(L.send_labels(start, edges)).withColumn("depth", F.lit(1)))
+    assert {r["id"]: r["label"] for r in one.join(start.select("id"), "id", "left_semi").collect()} == \
+        {r["id"]: r["label"] for r in via_max.collect()}
+    assert L.open_triplets(start, edges).where("src_label = -1").count() == 0
