@@ -54,8 +54,15 @@ def kmeans_job(spark: SparkSession, points: str | DataFrame, centroid_sets: str
     after every iteration, and a rerun resumes after the last saved one.
     Returns ``(cid, x, y, n_points)`` of the surviving centroids.
     """
-    pts = read_points(spark, points)
-    start, cents, stats = 0, centroid_set(read_centroid_sets(spark, centroid_sets), set_name), []
+    cents = centroid_set(read_centroid_sets(spark, centroid_sets), set_name)
+    return kmeans_from_centroids(spark, read_points(spark, points), cents, out_dir, iterations, state_dir)
+
+
+def kmeans_from_centroids(spark: SparkSession, pts: DataFrame, centroids: km.Centroids,
+                          out_dir: str | None = None, iterations: int = 5,
+                          state_dir: str | None = None) -> DataFrame:
+    """Lloyd's k-means from a given centroid list ``[(cid, x, y), ...]``; see :func:`kmeans_job`."""
+    start, cents, stats = 0, list(centroids), []
     if state_dir:
         done = [int(m.group(1)) for name in list_dirs(spark, state_dir)
                 if (m := _ITER_DIR.match(name)) and is_complete(spark, f"{state_dir}/{name}")]

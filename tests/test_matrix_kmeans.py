@@ -68,7 +68,8 @@ def test_matches_reference_sql(spark, sf001, duck, query, sql):
 
 def test_multiply_job_writes_sorted_text(spark, sf001, scratch):
     cells_df = load(spark, sf001, "matrix_cells")
-    mj.matrix_multiply_job(spark, cells_df, cells_df, f"{scratch}/stage", f"{scratch}/out")
+    mj.matrix_multiply_job(spark, mx.operand(cells_df, "M"), mx.operand(cells_df, "N"),
+                           f"{scratch}/stage", f"{scratch}/out")
     assert os.path.exists(f"{scratch}/stage/products/_SUCCESS")
     parts = sorted(p for p in os.listdir(f"{scratch}/out") if p.startswith("part-"))
     lines = [ln for p in parts for ln in open(f"{scratch}/out/{p}").read().splitlines()]
