@@ -38,6 +38,9 @@ def _large_star(pairs: DataFrame) -> DataFrame:
         pairs.select(F.col("b").alias("u"), F.col("a").alias("v")))
     top = sym.groupBy("u").agg(F.max("v").alias("m"))
     top = top.select("u", F.greatest("m", "u").alias("m"))
+    # The largest vertex of a component collects its edges as they are
+    # rewired; this inner join lets adaptive execution split that key's
+    # partition rather than paying a hot-key scan every round.
     linked = sym.where(F.col("v") < F.col("u")).join(top, "u").select("v", "m")
     return (linked.where(F.col("v") != F.col("m"))
             .select(F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b")).distinct())
