@@ -15,13 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.geometry import assign_nearest
 from tessera.functions.timecols import utc_hour_start, whole_seconds_between
-from tessera.operators.degree import degree_histogram
 from tessera.sources.tables import SCHEMAS
 from tessera.streaming import tables
 
@@ -111,23 +112,56 @@ def start_point_assign(points: DataFrame, centroids: Sequence[tuple[int, float,
 # ---------------------------------------------------------------- keyed results
 
 
-def start_out_degree(stream: DataFrame, table_dir: str, checkpoint_dir: str,
-                     histogram_dir: str | None = None) -> StreamingQuery:
-    """Keep ``(id, out_degree)`` up to date; optionally replace a histogram table every batch.
+def start_out_degree(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Keep ``(id, out_degree)`` up to date.
 
-    The running counts live in the state store; each batch records the
-    vertices whose degree changed.  With ``histogram_dir`` the histogram of
-    the current degrees is rewritten after every batch.
+    The running counts live in the state store; each batch records only the
+    vertices whose degree changed.
     """
     counts = _edges(stream).groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
+    return (_sink(counts, checkpoint_dir, "out_degree", "update")
+            .foreachBatch(tables.changelog_writer(table_dir)).start())
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        tables.write_batch(df, table_dir, batch_id)
-        if histogram_dir is not None:
-            degrees = tables.latest_by_key(df.sparkSession, table_dir, ["id"])
-            tables.write_batch(degree_histogram(degrees, "out_degree"), histogram_dir, batch_id)
 
-    return (_sink(counts, checkpoint_dir, "out_degree", "update")
+TRANSITION_SCHEMA = "id long, old_degree long, new_degree long"
+
+
+def _degree_transitions(key, batches, state):
+    """Per vertex and micro-batch: its out-degree before and after the batch."""
+    n = sum(len(b) for b in batches)
+    old = state.get[0] if state.exists else 0
+    state.update((old + n,))
+    yield pd.DataFrame({"id": [key[0]], "old_degree": [old], "new_degree": [old + n]})
+
+
+def start_degree_histogram(stream: DataFrame, histogram_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Keep the out-degree histogram up to date, replacing its table after every micro-batch.
+
+    Each vertex's degree is kept in the state store; a batch emits one
+    ``(old, new)`` transition per vertex it touched, so the histogram moves
+    by -1 at the old degree and +1 at the new one.  Work per batch is
+    proportional to the vertices touched, and the histogram (one row per
+    degree value) is small.
+    """
+    transitions = (_edges(stream).select(F.col("src").alias("id")).groupBy("id")
+                   .applyInPandasWithState(_degree_transitions, TRANSITION_SCHEMA, "degree long",
+                                           "update", GroupStateTimeout.NoTimeout))
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        deltas = (df.select(F.explode(F.array(
+            F.struct(F.col("old_degree").alias("degree"), F.lit(-1).alias("d")),
+            F.struct(F.col("new_degree").alias("degree"), F.lit(1).alias("d")))).alias("t"))
+            .select("t.*").where(F.col("degree") > 0))
+        previous = [d for d in tables.batch_ids(spark, histogram_dir) if d < batch_id]
+        current = deltas.select("degree", F.col("d").cast("bigint").alias("n_vertices"))
+        if previous:
+            current = tables.read_batch(spark, histogram_dir, max(previous)).unionByName(current)
+        hist = (current.groupBy("degree").agg(F.sum("n_vertices").alias("n_vertices"))
+                .where(F.col("n_vertices") > 0))
+        tables.write_batch(hist.coalesce(1), histogram_dir, batch_id)
+
+    return (_sink(transitions, checkpoint_dir, "degree_histogram", "update")
             .foreachBatch(write).start())
 
 
@@ -163,17 +197,25 @@ def start_feed_lag(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> St
             .foreachBatch(tables.changelog_writer(table_dir)).start())
 
 
-def start_hourly_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def start_hourly_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str,
+                        arrival_horizon: str = "1 hour") -> StreamingQuery:
     """Per hour of observation and source, edges that arrived in time.
 
     An edge counts in its hour only if it arrives at most two hours after
     the hour ends; later edges are left to :func:`start_late_links`.  Once
     arrivals pass an hour's end plus two hours no further edge can count for
     it, so its row is final.
+
+    Counts are kept per (hour, source, hour of arrival).  Arrival time only
+    moves forward, so a watermark on it retires each arrival hour's state
+    once it closes; the partial counts are summed when the table is read.
     """
-    on_time = _edges(stream).where(F.col("loaded_at") <= _deadline(F.col("added_at")))
-    counts = (on_time.groupBy(utc_hour_start(F.col("added_at")).alias("window_start"), "src")
-              .agg(F.count(F.lit(1)).alias("n")))
+    on_time = (_edges(stream).where(F.col("loaded_at") <= _deadline(F.col("added_at")))
+               .withWatermark("loaded_at", arrival_horizon))
+    counts = (on_time.groupBy(utc_hour_start(F.col("added_at")).alias("window_start"), "src",
+                              F.window("loaded_at", "1 hour").alias("arrival"))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .select("window_start", "src", F.col("arrival.start").alias("arrival_hour"), "n"))
     return (_sink(counts, checkpoint_dir, "hourly_counts", "update")
             .foreachBatch(tables.changelog_writer(table_dir)).start())
 
@@ -203,7 +245,8 @@ def read_feed_lag(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def read_hourly_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    per_source = tables.latest_by_key(spark, table_dir, ["window_start", "src"])
+    partial = tables.latest_by_key(spark, table_dir, ["window_start", "src", "arrival_hour"])
+    per_source = partial.groupBy("window_start", "src").agg(F.sum("n").alias("n"))
     return per_source.groupBy("window_start").agg(
         F.sum("n").cast("bigint").alias("n_edges"), F.count(F.lit(1)).alias("n_sources"))
 
