@@ -12,10 +12,11 @@ an anti-join.  A vertex first reached in round r can only hear from
 vertices first reached in round r-1, so "least depth, then largest label"
 is exactly "largest label among the first messages".
 
-Every round's new vertices are saved (a Parquet snapshot in a state
-folder, or a reliable checkpoint), so each plan stays one round deep and a stopped run resumes from
-its last saved round.  Only the size of each new frontier, observed while
-it is written, comes back to the driver.
+After every round the state of all reached vertices ``(id, label, depth)``
+is saved (a Parquet snapshot in a state folder, or a reliable
+checkpoint), so each plan stays one round deep and a stopped run resumes
+from its last saved round.  Only the size of each new frontier, observed
+while the state is written, comes back to the driver.
 """
 
 from __future__ import annotations
@@ -37,14 +38,14 @@ _ROUND_DIR = re.compile(r"^round=(\d+)$")
 
 
 def _save(df: DataFrame, state_dir: str | None, rnd: int) -> tuple[DataFrame, int]:
-    """Save one round's new vertices; their count is observed while they are written.
+    """Save the state after round ``rnd``; the count of vertices first reached in it is observed.
 
     With a state folder the round is a Parquet snapshot there (a later run
     can resume from it); otherwise it is a reliable checkpoint in the
     session's checkpoint folder.  Either way one job per round.
     """
     obs = Observation(f"round_{rnd}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
+    observed = df.observe(obs, F.sum((F.col("depth") == rnd).cast("long")).alias("n"))
     if state_dir is None:
         ensure_checkpoint_root(df.sparkSession)
         saved = observed.checkpoint(eager=True)
@@ -52,7 +53,7 @@ def _save(df: DataFrame, state_dir: str | None, rnd: int) -> tuple[DataFrame, in
         path = f"{state_dir}/round={rnd:05d}"
         observed.write.mode("overwrite").parquet(path)
         saved = df.sparkSession.read.parquet(path)
-    return saved, int(obs.get["n"])
+    return saved, int(obs.get["n"] or 0)
 
 
 def saved_rounds(spark: SparkSession, state_dir: str) -> list[int]:
@@ -83,7 +84,7 @@ def multi_source_bfs(edges: DataFrame, seeds: DataFrame, max_rounds: int | None
 
     ``edges`` is ``(src, dst)``; ``seeds`` is ``(id, label)``.  With
     ``max_rounds=None`` the search runs until no new vertex is reached.
-    With ``state_dir`` every round's new vertices are saved there as
+    With ``state_dir`` the state after every round is saved there as
     Parquet, and a run over a folder that already holds saved rounds resumes
     after the last of them; without it rounds are checkpointed.
     """
@@ -91,25 +92,20 @@ def multi_source_bfs(edges: DataFrame, seeds: DataFrame, max_rounds: int | None
     pairs = prepare_edges(edges)
     try:
         done = saved_rounds(spark, state_dir) if state_dir else []
-        # Resume only from an unbroken run of saved rounds 0..r.
-        start = 0
-        while start < len(done) and done[start] == start:
-            start += 1
-        if start:
-            frontiers = [spark.read.parquet(f"{state_dir}/round={r:05d}") for r in range(start)]
-            rnd = start - 1
-            size = frontiers[-1].count()
+        if done:
+            rnd = done[-1]
+            state = spark.read.parquet(f"{state_dir}/round={rnd:05d}")
+            size = state.where(F.col("depth") == rnd).count()
         else:
             seed_state = seeds.select(F.col("id").cast("bigint").alias("id"),
                                       F.col("label").cast("bigint").alias("label"),
                                       F.lit(0).alias("depth"))
-            saved, size = _save(seed_state, state_dir, 0)
-            frontiers = [saved]
+            state, size = _save(seed_state, state_dir, 0)
             rnd = 0
         hot = None
         while size > 0 and (max_rounds is None or rnd < max_rounds):
             rnd += 1
-            frontier = frontiers[-1].select("id", "label")
+            frontier = state.where(F.col("depth") == rnd - 1).select("id", "label")
             if size <= broadcast_rows:
                 # Counted size within the bound: ship the frontier to the edge scan.
                 sent = pairs.join(F.broadcast(frontier), pairs["src"] == frontier["id"])
@@ -119,17 +115,10 @@ def multi_source_bfs(edges: DataFrame, seeds: DataFrame, max_rounds: int | None
                 sent = join_isolating_hot_keys(pairs, frontier, "src", "id", hot=hot)
             messages = (sent.groupBy(F.col("dst").alias("id"))
                         .agg(F.max("label").alias("label")))
-            reached = frontiers[0].select("id")
-            for f in frontiers[1:]:
-                reached = reached.unionByName(f.select("id"))
-            new = (messages.join(reached, "id", "left_anti")
+            new = (messages.join(state.select("id"), "id", "left_anti")
                    .select("id", "label", F.lit(rnd).alias("depth")))
-            saved, size = _save(new, state_dir, rnd)
-            frontiers.append(saved)
-        result = frontiers[0]
-        for f in frontiers[1:]:
-            result = result.unionByName(f)
-        return result
+            state, size = _save(state.unionByName(new), state_dir, rnd)
+        return state
     finally:
         pairs.unpersist()
 
