@@ -13,6 +13,8 @@ Layout of ``table_dir``::
     ledger/version=<n>/ the batch hours merged by merge n; written after
                         the table version, so a version without its ledger
                         entry is ignored as incomplete
+    staging/run=<m>/    per-edge summaries of the batches pending when a run
+                        started, partitioned by merge group
 
 Several consecutive hours can be merged in one pass (``hours_per_merge``):
 the result is the same as merging them one by one, with one table rewrite
@@ -44,11 +46,11 @@ GROUP BY src, dst
 """
 
 
-def summarise(rows: DataFrame) -> DataFrame:
+def summarise(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per-edge summary of log rows; exact repeats (all five columns) count once."""
     distinct = rows.where(F.col("dst").isNotNull()).dropDuplicates(
         ["src", "dst", "added_at", "loaded_at", "feed"])
-    return distinct.groupBy("src", "dst").agg(
+    return distinct.groupBy(*(by or []), "src", "dst").agg(
         F.min("added_at").alias("first_added_at"),
         F.max("added_at").alias("last_added_at"),
         F.count(F.lit(1)).alias("n_sightings"),
@@ -103,28 +105,37 @@ def upsert_batches(spark: SparkSession, links: DataFrame, table_dir: str, hours_
                    max_merges: int | None = None) -> DataFrame:
     """Merge every not yet merged loaded_at hour of ``links`` into the table, in time order.
 
-    ``max_merges`` stops after that many merges (a run can be continued
-    later).  Returns the table after the last merge.
+    The log is scanned once: the rows of all pending hours are summarised
+    per merge group and edge, and written partitioned by group, so each
+    merge reads only its own group's summary.  ``max_merges`` stops after
+    that many merges (a later run continues).  Returns the table after the
+    last merge.
     """
     rows = links.withColumn("batch", utc_hour_start(F.col("loaded_at")))
     # One row per hour of arrivals: bounded by the time span, not the data volume.
     hours = sorted(r["batch"] for r in rows.select("batch").distinct().collect())
     done = merged_batches(spark, table_dir)
     todo = [h for h in hours if h not in done]
+    if not todo:
+        return read_table(spark, table_dir)
+    groups = [todo[i:i + hours_per_merge] for i in range(0, len(todo), hours_per_merge)]
+    group_of = spark.createDataFrame([(h, g) for g, hs in enumerate(groups) for h in hs],
+                                     "batch timestamp, merge_group int")
+    staging = f"{table_dir}/staging/run={len(done):08d}"
+    pending = rows.join(F.broadcast(group_of), "batch")
+    (summarise(pending, ["merge_group"]).write.mode("overwrite")
+     .partitionBy("merge_group").parquet(staging))
     versions = committed_versions(spark, table_dir)
     version = versions[-1] if versions else 0
-    merges = 0
-    for start in range(0, len(todo), hours_per_merge):
-        if max_merges is not None and merges >= max_merges:
+    for g, group in enumerate(groups):
+        if max_merges is not None and g >= max_merges:
             break
-        group = todo[start:start + hours_per_merge]
-        batch_rows = rows.where(F.col("batch").isin(group)).drop("batch")
-        table = merge(read_table(spark, table_dir), summarise(batch_rows))
+        updates = spark.read.parquet(staging).where(F.col("merge_group") == g).drop("merge_group")
+        table = merge(read_table(spark, table_dir), updates)
         version += 1
         table.write.mode("overwrite").parquet(f"{table_dir}/version={version:06d}")
         spark.createDataFrame([(h,) for h in group], "batch timestamp").coalesce(1) \
             .write.mode("overwrite").parquet(f"{table_dir}/ledger/version={version:06d}")
-        merges += 1
     return read_table(spark, table_dir)
 
 
