@@ -255,3 +255,51 @@ def read_table(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """An append-only table written by the file sink (only committed batches are read)."""
     return spark.read.schema(schema).parquet(table_dir)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over links)
+# Hours are computed from epoch microseconds so the answer does not depend on a session time zone.
+
+_HOUR_US = "3600000000"
+
+# Every distinct row of the edge log, written once.
+INGESTED_ROWS_SQL = "SELECT DISTINCT * FROM links"
+
+# Edges arriving after the end of their observation hour plus two hours, with the lateness.
+LATE_LINKS_SQL = f"""
+WITH e AS (SELECT *, (epoch_us(added_at) // {_HOUR_US} + 3) * {_HOUR_US} AS deadline_us
+           FROM links WHERE dst IS NOT NULL)
+SELECT src, dst, added_at, loaded_at, feed,
+       CAST(floor((epoch_us(loaded_at) - deadline_us) / 1000000.0) AS BIGINT) AS lateness_seconds
+FROM e WHERE epoch_us(loaded_at) > deadline_us
+"""
+
+# Per observation hour: edges that arrived in time and their distinct sources.
+HOURLY_LINK_COUNTS_SQL = f"""
+WITH e AS (SELECT src, epoch_us(added_at) // {_HOUR_US} AS h, epoch_us(loaded_at) AS l_us
+           FROM links WHERE dst IS NOT NULL)
+SELECT to_timestamp(h * 3600) AS window_start, count(*) AS n_edges, count(DISTINCT src) AS n_sources
+FROM e WHERE l_us <= (h + 3) * {_HOUR_US} GROUP BY h
+"""
+
+# Least observation time of every edge endpoint.
+FIRST_SEEN_VERTICES_SQL = """
+SELECT id, min(added_at) AS first_seen FROM (
+  SELECT src AS id, added_at FROM links WHERE dst IS NOT NULL
+  UNION ALL SELECT dst AS id, added_at FROM links WHERE dst IS NOT NULL)
+GROUP BY id
+"""
+
+# One row per edge: its sighting with the least (added_at, loaded_at, feed).
+EARLIEST_SIGHTINGS_SQL = """
+SELECT src, dst, r.added_at, r.loaded_at, r.feed FROM (
+  SELECT src, dst, min({'added_at': added_at, 'loaded_at': loaded_at, 'feed': feed}) AS r
+  FROM links WHERE dst IS NOT NULL GROUP BY src, dst)
+"""
+
+# Per feed and arrival hour: rows and the largest observation-to-arrival delay.
+FEED_LAG_SQL = f"""
+SELECT feed, to_timestamp((epoch_us(loaded_at) // {_HOUR_US}) * 3600) AS load_hour, count(*) AS n_rows,
+       max(CAST(floor((epoch_us(loaded_at) - epoch_us(added_at)) / 1000000.0) AS BIGINT)) AS max_lag_seconds
+FROM links GROUP BY feed, epoch_us(loaded_at) // {_HOUR_US}
+"""
