@@ -25,6 +25,7 @@ from tessera.operators.components import weak_components as components
 from tessera.operators.labels import propagate
 from tessera.operators.skew import join_isolating_hot_keys
 from tessera.plans.adjacency_jobs import ADJACENCY_TOKENS_SQL
+from tessera.plans.edge_files import VALID_EDGE_LINES_SQL
 from tessera.operators import degree as deg
 from tessera.session import work_dir
 from tessera.sources import adjacency as A
@@ -271,14 +272,18 @@ def weak_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-def _bfs_sql(seeds: str, edges: str, vertices: str, rounds: int, select: str) -> str:
-    """A bounded multi-source search written as a recursive query over adjacency_lines."""
-    prefix = ADJACENCY_TOKENS_SQL.strip().replace("WITH ", "WITH RECURSIVE ", 1)
-    return prefix + f""",
+_ADJACENCY_SOURCE = ADJACENCY_TOKENS_SQL.strip() + """,
 listed AS (SELECT DISTINCT id FROM c WHERE id IS NOT NULL),
 ordered AS (SELECT id, row_number() OVER (ORDER BY path, line_no) AS r FROM (
   SELECT id, path, line_no, row_number() OVER (PARTITION BY id ORDER BY path, line_no) AS k
-  FROM c WHERE id IS NOT NULL) WHERE k = 1),
+  FROM c WHERE id IS NOT NULL) WHERE k = 1)"""
+
+
+def _bfs_sql(seeds: str, edges: str, vertices: str, rounds: int, select: str,
+             source: str = _ADJACENCY_SOURCE) -> str:
+    """A bounded multi-source search written as a recursive query; ``source`` defines ``entries``."""
+    prefix = source.strip().replace("WITH ", "WITH RECURSIVE ", 1)
+    return prefix + f""",
 seeds AS ({seeds}),
 e AS ({edges}),
 walk(id, label, depth) AS (
@@ -319,6 +324,19 @@ ENDPOINT_PARTITION_SIZES_SQL = _bfs_sql(
     "SELECT id FROM (SELECT src AS id FROM entries UNION SELECT dst FROM entries) ORDER BY id LIMIT 5",
     _ALL_ENTRIES, "SELECT src AS id FROM entries UNION SELECT dst FROM entries", 5, _SIZES)
 
+_LOWEST_5 = "SELECT id FROM (SELECT src AS id FROM entries UNION SELECT dst FROM entries) ORDER BY id LIMIT 5"
+_ENDPOINTS = "SELECT src AS id FROM entries UNION SELECT dst FROM entries"
+
+# Cluster sizes of the edge log's graph: the 5 lowest ids, 5 rounds.
+LINK_PARTITION_SIZES_SQL = _bfs_sql(
+    _LOWEST_5, _ALL_ENTRIES, _ENDPOINTS, 5, _SIZES,
+    source="WITH entries AS (SELECT src, dst FROM links WHERE dst IS NOT NULL)")
+
+# Cluster sizes of the graph of the valid edge-list lines: the 5 lowest ids, 5 rounds.
+EDGE_LIST_PARTITION_SIZES_SQL = _bfs_sql(
+    _LOWEST_5, _ALL_ENTRIES, _ENDPOINTS, 5, _SIZES,
+    source=VALID_EDGE_LINES_SQL.strip() + ",\nentries AS (SELECT src, dst FROM p WHERE src IS NOT NULL AND dst IS NOT NULL)")
+
 # Initial state: seeds labelled with their own id at depth 0, other listed vertices unassigned.
 SEED_LABELS_SQL = _bfs_sql(_FIRST_SEEDS.format(k=10), _ALL_ENTRIES, "SELECT id FROM listed", 0,
                            "SELECT id, label, CAST(depth AS INTEGER) AS depth FROM state")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import rows_of, sql_rows
 from tessera.operators import approx
@@ -14,6 +15,7 @@ from tessera.plans import approx_reports as ar
 from tessera.plans import edge_table as et
 from tessera.plans import graph_reports as gr
 from tessera.sources.tables import load
+from tessera.streaming import jobs
 
 
 @pytest.mark.parametrize("query,sql", [
@@ -133,3 +135,17 @@ def test_hot_key_join_matches_plain_join(spark):
         got = rows_of(join_isolating_hot_keys(big, small, "k", "key", how, hot_fraction=0.05))
         plain = rows_of(big.join(small, big["k"] == small["key"], how).drop("key"))
         assert got == plain
+
+
+@pytest.mark.parametrize("name", ["INGESTED_ROWS_SQL", "LATE_LINKS_SQL", "FIRST_SEEN_VERTICES_SQL"])
+def test_stream_reference_sql_matches_batch_forms(spark, sf001, duck, name):
+    """The stream jobs' reference answers, checked here against the same rules run as batch plans."""
+    links = load(spark, sf001, "links")
+    batch = {
+        "INGESTED_ROWS_SQL": links.distinct(),
+        "LATE_LINKS_SQL": jobs.late_links(links),
+        "FIRST_SEEN_VERTICES_SQL": deg.link_edges(links).select(
+            F.explode(F.array("src", "dst")).alias("id"), "added_at").groupBy("id").agg(
+            F.min("added_at").alias("first_seen")),
+    }
+    assert rows_of(batch[name]) == sql_rows(duck, getattr(jobs, name))

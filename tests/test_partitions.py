@@ -175,6 +175,9 @@ def test_components_of_chains_and_isolated_vertices(spark):
     (P.seed_labels_from_tables, P.SEED_LABELS_SQL),
     (P.partition_edge_cut, P.BFS_EDGE_CUT_SQL),
     (P.partition_degree_distribution, P.BFS_CLUSTER_DEGREES_SQL),
+    (P.partition_links, P.LINK_PARTITION_SIZES_SQL),
+    (P.partition_edge_list, P.EDGE_LIST_PARTITION_SIZES_SQL),
+    (P.propagate_labels, P.LISTED_PARTITION_SIZES_SQL),
 ])
 def test_matches_reference_sql(spark, sf001, duck, query, sql):
     assert rows_of(query(spark, sf001)) == sql_rows(duck, sql)
