@@ -361,3 +361,57 @@ BFS_CLUSTER_DEGREES_SQL = _bfs_sql(_FIRST_SEEDS.format(k=10), _ALL_ENTRIES, _LIS
 deg AS (SELECT src AS id, count(*) AS degree FROM entries GROUP BY src)
 SELECT s.label, coalesce(d.degree, 0) AS degree, count(*) AS n_vertices
 FROM state s LEFT JOIN deg d USING (id) GROUP BY s.label, coalesce(d.degree, 0)""")
+
+
+def _unbounded_bfs_sql(seeds: str, vertices: str | None, select: str,
+                       source: str = _ADJACENCY_SOURCE) -> str:
+    """A search with no round limit: a keyed recursive query that stops when no vertex is new."""
+    prefix = source.strip().replace("WITH ", "WITH RECURSIVE ", 1)
+    vertex_cte = f"vertices AS ({vertices})," if vertices else ""
+    state = ("state AS (SELECT v.id, coalesce(r.label, -1) AS label, r.depth "
+             "FROM vertices v LEFT JOIN reached r USING (id))" if vertices else
+             "state AS (SELECT id, label, depth FROM reached)")
+    return prefix + f""",
+seeds AS ({seeds}),
+e AS (SELECT DISTINCT src, dst FROM entries),
+walk(id, label, depth) USING KEY (id) AS (
+  SELECT id, id, 0 FROM seeds
+  UNION
+  SELECT e.dst, max(w.label), min(w.depth) + 1
+  FROM walk w JOIN e ON e.src = w.id
+  WHERE e.dst NOT IN (SELECT id FROM recurring.walk)
+  GROUP BY e.dst),
+reached AS (SELECT id, label, depth FROM walk),
+{vertex_cte}
+{state}
+{select}"""
+
+
+# Cluster sizes of the BFS partition from the first 10 listed vertices with no round limit.
+UNBOUNDED_PARTITION_SIZES_SQL = _unbounded_bfs_sql(_FIRST_SEEDS.format(k=10), _LISTED_OR_REACHED, _SIZES)
+
+# Hop count from the first listed vertex to every vertex it reaches.
+HOP_DISTANCES_SQL = _unbounded_bfs_sql(_FIRST_SEEDS.format(k=1), None,
+                                       "SELECT id, CAST(depth AS INTEGER) AS hops FROM state")
+
+# Hop count from the source vertex with the most edges (ties: smallest id) to every vertex it reaches.
+HUB_HOP_DISTANCES_SQL = _unbounded_bfs_sql(
+    "SELECT src AS id FROM entries GROUP BY src ORDER BY count(*) DESC, src LIMIT 1", None,
+    "SELECT id, CAST(depth AS INTEGER) AS hops FROM state",
+    source="WITH entries AS (SELECT src, dst FROM links WHERE dst IS NOT NULL)")
+
+# Weakly connected components named by their largest vertex id: changed labels spread along
+# undirected edges until no vertex learns a larger id.
+WEAK_COMPONENTS_SQL = _ADJACENCY_SOURCE.strip().replace("WITH ", "WITH RECURSIVE ", 1) + """,
+und AS (SELECT DISTINCT src AS a, dst AS b FROM entries WHERE src <> dst
+        UNION SELECT DISTINCT dst, src FROM entries WHERE src <> dst),
+vertices AS (SELECT id FROM listed UNION SELECT dst FROM entries),
+cc(id, component) USING KEY (id) AS (
+  SELECT id, id FROM vertices
+  UNION
+  SELECT u.b, max(c.component)
+  FROM cc c JOIN und u ON u.a = c.id JOIN recurring.cc cur ON cur.id = u.b
+  GROUP BY u.b
+  HAVING max(c.component) > max(cur.component))
+SELECT id, component FROM cc
+"""

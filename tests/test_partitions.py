@@ -178,6 +178,10 @@ def test_components_of_chains_and_isolated_vertices(spark):
     (P.partition_links, P.LINK_PARTITION_SIZES_SQL),
     (P.partition_edge_list, P.EDGE_LIST_PARTITION_SIZES_SQL),
     (P.propagate_labels, P.LISTED_PARTITION_SIZES_SQL),
+    (P.partition_until_stable, P.UNBOUNDED_PARTITION_SIZES_SQL),
+    (P.hop_distances, P.HOP_DISTANCES_SQL),
+    (P.hub_hop_distances, P.HUB_HOP_DISTANCES_SQL),
+    (P.weak_components, P.WEAK_COMPONENTS_SQL),
 ])
 def test_matches_reference_sql(spark, sf001, duck, query, sql):
     assert rows_of(query(spark, sf001)) == sql_rows(duck, sql)
