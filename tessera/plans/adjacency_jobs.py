@@ -109,3 +109,20 @@ def quarantine_adjacency_lines(spark: SparkSession, tables_dir: str) -> DataFram
 def degree_distribution_from_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-degree histogram of the adjacency graph."""
     return deg.degree_distribution(A.adjacency_to_edges(_adjacency(spark, tables_dir)))
+
+# Each neighbour entry as a 'src,dst' text line.
+EXPORTED_EDGE_LINES_SQL = ADJACENCY_TOKENS_SQL + """
+SELECT CAST(src AS VARCHAR) || ',' || CAST(dst AS VARCHAR) AS line FROM entries
+"""
+
+# One row per listed vertex: neighbours in line order, and its first line.
+ADJACENCY_LISTS_SQL = ADJACENCY_TOKENS_SQL + """,
+l AS (SELECT id, path, line_no,
+             list_transform(list_filter(toks[2:], lambda x: regexp_full_match(x, '-?[0-9]+')
+                                                            AND TRY_CAST(x AS BIGINT) IS NOT NULL),
+                            lambda x: CAST(x AS BIGINT)) AS nb
+      FROM c WHERE id IS NOT NULL)
+SELECT id, flatten(list(nb ORDER BY path, line_no)) AS neighbors,
+       min({'p': path, 'l': line_no}).p AS first_path, min({'p': path, 'l': line_no}).l AS first_line_no
+FROM l GROUP BY id
+"""

@@ -169,3 +169,36 @@ def approx_kmeans_sample(spark: SparkSession, tables_dir: str, set_name: str = "
     cdf = spark.createDataFrame(cents, "cid int, x double, y double")
     return cdf.join(full, "cid", "left").select(
         "cid", "x", "y", F.coalesce("n_points", F.lit(0)).cast("bigint").alias("n_points"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _lloyd_sql(iterations: int, select: str, set_name: str = "grid") -> str:
+    """Lloyd iterations unrolled into one query over points and centroid_sets.
+
+    ``a<t>`` holds the assignment of iteration t (against ``c<t-1>``) and
+    ``c<t>`` the centroids after it.  Ties go to the lowest cid.
+    """
+    parts = [f"""WITH p AS (SELECT row_number() OVER () AS rid, point_id, x, y FROM points
+           WHERE x IS NOT NULL AND y IS NOT NULL),
+c0 AS (SELECT cid, x, y, CAST(NULL AS BIGINT) AS n_points FROM centroid_sets WHERE set_name = '{set_name}')"""]
+    for t in range(1, iterations + 1):
+        parts.append(f"""a{t} AS (
+  SELECT p.rid, any_value(p.point_id) AS point_id, any_value(p.x) AS x, any_value(p.y) AS y,
+         min({{'d': sqrt((p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y)), 'cid': c.cid}}) AS best
+  FROM p, c{t - 1} c GROUP BY p.rid),
+c{t} AS (SELECT best.cid AS cid, avg(x) AS x, avg(y) AS y, count(*) AS n_points FROM a{t} GROUP BY best.cid)""")
+    return ",\n".join(parts) + "\n" + select
+
+
+# Final centroids and sizes after five Lloyd iterations from the 'grid' set.
+KMEANS_SQL = _lloyd_sql(5, "SELECT cid, x, y, n_points FROM c5")
+
+# One Lloyd step from the 'grid' set.
+UPDATE_CENTROIDS_SQL = _lloyd_sql(1, "SELECT cid, x, y, n_points FROM c1")
+
+# Each point's nearest 'grid' centroid and the distance to it.
+NEAREST_CENTROID_SQL = _lloyd_sql(1, "SELECT point_id, x, y, best.cid AS cid, best.d AS distance FROM a1")
+
+# Each point's cluster in the fifth iteration.
+KMEANS_ASSIGNMENTS_SQL = _lloyd_sql(5, "SELECT point_id, best.cid AS cid FROM a5")

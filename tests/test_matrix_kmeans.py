@@ -66,6 +66,17 @@ def test_matches_reference_sql(spark, sf001, duck, query, sql):
     assert rows_of(query(spark, sf001)) == sql_rows(duck, sql)
 
 
+@pytest.mark.parametrize("query,sql", [
+    (kj.kmeans, kj.KMEANS_SQL),
+    (kj.kmeans_restart, kj.KMEANS_SQL),
+    (kj.update_centroids, kj.UPDATE_CENTROIDS_SQL),
+    (kj.nearest_centroid, kj.NEAREST_CENTROID_SQL),
+    (kj.kmeans_assignments, kj.KMEANS_ASSIGNMENTS_SQL),
+])
+def test_kmeans_matches_reference_sql(spark, sf001, duck, query, sql):
+    assert rows_of(query(spark, sf001)) == sql_rows(duck, sql)
+
+
 def test_multiply_job_writes_sorted_text(spark, sf001, scratch):
     cells_df = load(spark, sf001, "matrix_cells")
     mj.matrix_multiply_job(spark, mx.operand(cells_df, "M"), mx.operand(cells_df, "N"),

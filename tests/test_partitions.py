@@ -182,6 +182,8 @@ def test_components_of_chains_and_isolated_vertices(spark):
     (P.hop_distances, P.HOP_DISTANCES_SQL),
     (P.hub_hop_distances, P.HUB_HOP_DISTANCES_SQL),
     (P.weak_components, P.WEAK_COMPONENTS_SQL),
+    (aj.read_adjacency, aj.ADJACENCY_LISTS_SQL),
+    (aj.export_edge_list, aj.EXPORTED_EDGE_LINES_SQL),
 ])
 def test_matches_reference_sql(spark, sf001, duck, query, sql):
     assert rows_of(query(spark, sf001)) == sql_rows(duck, sql)
