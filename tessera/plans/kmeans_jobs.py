@@ -202,3 +202,6 @@ NEAREST_CENTROID_SQL = _lloyd_sql(1, "SELECT point_id, x, y, best.cid AS cid, be
 
 # Each point's cluster in the fifth iteration.
 KMEANS_ASSIGNMENTS_SQL = _lloyd_sql(5, "SELECT point_id, best.cid AS cid FROM a5")
+
+# Each point's nearest 'grid' centroid id (the streaming assignment's answer).
+POINT_ASSIGNMENTS_SQL = _lloyd_sql(1, "SELECT point_id, best.cid AS cid FROM a1")
