@@ -10,7 +10,7 @@ no-op and lets a stopped run restart at the first unmerged batch.
 Layout of ``table_dir``::
 
     version=<n>/        table contents after merge n (Parquet)
-    ledger/version=<n>/ the batch hours merged by merge n; written after
+    ledger/version=<n>/ the batch hours (UTC hours since the epoch) merged by merge n; written after
                         the table version, so a version without its ledger
                         entry is ignored as incomplete
     staging/run=<m>/    per-edge summaries of the batches pending when a run
@@ -28,7 +28,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.timecols import utc_hour_start
+from tessera.functions.timecols import MICROS_PER_HOUR
 from tessera.session import work_dir
 from tessera.sources.sinks import is_complete, list_dirs
 from tessera.sources.tables import load
@@ -111,7 +111,9 @@ def upsert_batches(spark: SparkSession, links: DataFrame, table_dir: str, hours_
     that many merges (a later run continues).  Returns the table after the
     last merge.
     """
-    rows = links.withColumn("batch", utc_hour_start(F.col("loaded_at")))
+    # Batches are keyed by whole UTC hours since the epoch: integers survive the
+    # trip through the driver whatever its local time zone.
+    rows = links.withColumn("batch", F.floor(F.unix_micros("loaded_at") / F.lit(MICROS_PER_HOUR)).cast("long"))
     # One row per hour of arrivals: bounded by the time span, not the data volume.
     hours = sorted(r["batch"] for r in rows.select("batch").distinct().collect())
     done = merged_batches(spark, table_dir)
@@ -120,7 +122,7 @@ def upsert_batches(spark: SparkSession, links: DataFrame, table_dir: str, hours_
         return read_table(spark, table_dir)
     groups = [todo[i:i + hours_per_merge] for i in range(0, len(todo), hours_per_merge)]
     group_of = spark.createDataFrame([(h, g) for g, hs in enumerate(groups) for h in hs],
-                                     "batch timestamp, merge_group int")
+                                     "batch long, merge_group int")
     staging = f"{table_dir}/staging/run={len(done):08d}"
     pending = rows.join(F.broadcast(group_of), "batch")
     (summarise(pending, ["merge_group"]).write.mode("overwrite")
@@ -134,7 +136,7 @@ def upsert_batches(spark: SparkSession, links: DataFrame, table_dir: str, hours_
         table = merge(read_table(spark, table_dir), updates)
         version += 1
         table.write.mode("overwrite").parquet(f"{table_dir}/version={version:06d}")
-        spark.createDataFrame([(h,) for h in group], "batch timestamp").coalesce(1) \
+        spark.createDataFrame([(h,) for h in group], "batch long").coalesce(1) \
             .write.mode("overwrite").parquet(f"{table_dir}/ledger/version={version:06d}")
     return read_table(spark, table_dir)
 
