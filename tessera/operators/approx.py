@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 
 from tessera.operators import degree as deg
 
+# Distinct targets per source of the edge log (the two-level count is exact).
+DISTINCT_TARGETS_SQL = """
+SELECT src AS id, count(DISTINCT dst) AS est_targets FROM links WHERE dst IS NOT NULL GROUP BY src
+"""
+
 
 def approx_vertex_count(edges: DataFrame, rsd: float = 0.005) -> DataFrame:
     """``(n_vertices_est, n_edges)``: HyperLogLog++ over both endpoints, exact edge count."""

@@ -91,8 +91,7 @@ def test_heavy_hitters_with_few_counters(spark):
 
 
 def test_distinct_targets_exact(spark, sf001, duck):
-    got = rows_of(ar.approx_distinct_targets(spark, sf001))
-    assert got == sql_rows(duck, "SELECT src, count(DISTINCT dst) FROM links WHERE dst IS NOT NULL GROUP BY src")
+    assert rows_of(ar.approx_distinct_targets(spark, sf001)) == sql_rows(duck, approx.DISTINCT_TARGETS_SQL)
 
 
 def test_daily_distinct_within_bound(spark, sf001, duck):
