@@ -18,10 +18,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import assign_nearest
+from tessera.session import ensure_checkpoint_root
 
 Centroids = list[tuple[int, float, float]]
 
@@ -120,30 +121,54 @@ def cluster_spread(points: DataFrame, centroids: Centroids) -> DataFrame:
                                 F.max("distance").alias("max_distance")))
 
 
-def plus_plus_seeds(points: DataFrame, k: int, seed: int = 0) -> Centroids:
+def plus_plus_seeds(points: DataFrame, k: int, seed: int = 0, checkpoint_every: int = 10) -> Centroids:
     """k initial centroids by the k-means++ rule.
 
     The first centroid is a uniformly drawn point; each next one is drawn
     with probability proportional to its squared distance to the nearest
-    chosen centroid.  Each draw is one distributed pass: every point gets
-    the key ``-ln(u) / w`` (u uniform, w its weight) and the smallest key
-    wins, which samples exactly proportionally to w (Efraimidis-Spirakis).
+    chosen centroid.  A draw gives every point the key ``-ln(u) / w`` (u
+    uniform, w its weight) and takes the smallest, which samples exactly
+    proportionally to w (Efraimidis-Spirakis).
+
+    Each step is one distributed pass: it folds the newest centroid into
+    every point's squared distance ``d2``, keeps that state (persisted, with
+    a reliable checkpoint every ``checkpoint_every`` steps to keep lineage
+    short), and observes the next draw (the point of least key) in the same
+    pass.
     """
+    spark = points.sparkSession
+    ensure_checkpoint_root(spark)
     pts = spread(usable_points(points).select("x", "y"))
     try:
-        chosen: Centroids = []
-        for t in range(k):
+        first = pts.select("x", "y", F.rand(seed * 1_000_003).alias("key")).orderBy("key").limit(1).collect()
+        if not first:
+            return []
+        chosen: Centroids = [(0, float(first[0]["x"]), float(first[0]["y"]))]
+        state = pts.withColumn("d2", F.lit(float("inf")))
+        kept: list[DataFrame] = []
+        for t in range(1, k):
+            _, cx, cy = chosen[-1]
+            dx, dy = F.col("x") - F.lit(cx), F.col("y") - F.lit(cy)
+            d2 = F.least(F.col("d2"), dx * dx + dy * dy)
+            step = state.select("x", "y", d2.alias("d2"))
             u = F.rand(seed * 1_000_003 + t)
-            if not chosen:
-                scored = pts.withColumn("key", u)
+            keyed = step.withColumn("key", F.when(F.col("d2") > 0, -F.log(u) / F.col("d2")))
+            draw = Observation(f"plus_plus_{t}")
+            observed = keyed.observe(draw, F.min_by(F.struct("x", "y"), F.col("key")).alias("next"))
+            if t % checkpoint_every == 0:
+                state = observed.select("x", "y", "d2").checkpoint(eager=True)
             else:
-                d = F.col("distance")
-                scored = assign(pts, chosen).withColumn("key", F.when(d > 0, -F.log(u) / (d * d)))
-            best = (scored.select("x", "y", "key").where(F.col("key").isNotNull())
-                    .orderBy("key").limit(1).collect())
-            if not best:
+                state = observed.select("x", "y", "d2").persist(StorageLevel.MEMORY_AND_DISK)
+                state.count()
+            for old in kept:
+                old.unpersist()
+            kept = [state]
+            nxt = draw.get["next"]
+            if nxt is None:
                 break
-            chosen.append((t, float(best[0]["x"]), float(best[0]["y"])))
+            chosen.append((t, float(nxt["x"]), float(nxt["y"])))
+        for old in kept:
+            old.unpersist()
         return chosen
     finally:
         pts.unpersist()
