@@ -164,3 +164,13 @@ def test_assignments_agree_with_final_sizes(spark, sf001):
 def test_plus_plus_gives_k_distinct_seeds(spark, sf001):
     seeds = km.plus_plus_seeds(load(spark, sf001, "points"), 12, seed=5)
     assert len(seeds) == 12 and len({(x, y) for _, x, y in seeds}) == 12
+
+
+def test_plus_plus_draws_far_points_by_weight(spark):
+    # 500 points near the origin and one far away: after a near first draw the
+    # far point carries almost all the squared-distance weight.
+    rows = [(i, (i % 10) / 100.0, (i // 10) / 100.0) for i in range(500)] + [(999, 1000.0, 1000.0)]
+    pts = spark.createDataFrame(rows, "point_id bigint, x double, y double")
+    for seed in range(3):
+        seeds = km.plus_plus_seeds(pts, 2, seed=seed)
+        assert (1000.0, 1000.0) in [(x, y) for _, x, y in seeds]
