@@ -12,20 +12,30 @@ ordinary shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_FRACTION = 0.01
 
 
 def hot_keys(df: DataFrame, key: str, hot_fraction: float = DEFAULT_HOT_FRACTION) -> list:
-    """Keys of ``df`` that hold at least ``hot_fraction`` of its rows (at most 1/hot_fraction of them)."""
+    """Keys of ``df`` that hold at least ``hot_fraction`` of its rows.
+
+    At most ``1 / hot_fraction`` keys can qualify, so one job takes that
+    many keys with the largest counts (a distributed top-k) while observing
+    the total row count, and keeps those at or above the threshold.
+    """
+    limit = math.ceil(1 / hot_fraction)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    if total == 0:
+    total = Observation("hot_keys_total")
+    top = (counts.observe(total, F.sum("_n").alias("rows"))
+           .orderBy(F.desc("_n")).limit(limit).collect())
+    rows = total.get["rows"] or 0
+    if rows == 0:
         return []
-    threshold = max(1, int(hot_fraction * total))
-    return [r[key] for r in counts.where(F.col("_n") >= threshold).select(key).collect()]
+    return [r[key] for r in top if r["_n"] >= hot_fraction * rows]
 
 
 def join_isolating_hot_keys(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
