@@ -64,19 +64,26 @@ def snapshot_stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet snapshot at ``path`` was fully written (has its success marker)."""
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop filesystem that serves ``path`` for this session (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/" + _SUCCESS)))
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet snapshot at ``path`` was fully written (has its success marker).
+
+    Checked through the session's Hadoop filesystem, so it works for any
+    store the cluster writes to, not just local disks.
+    """
+    marker, fs = _filesystem(spark, path.rstrip("/") + "/" + _SUCCESS)
+    return bool(fs.exists(marker))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _filesystem(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
