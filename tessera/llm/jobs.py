@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import quality, tokens
+from tessera.llm import packing, quality, tokens
 from tessera.sources.tables import load
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -30,3 +30,8 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = ledger["failed"].bitwiseAND(quality.POLICIES["base"]) != 0
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base.alias("base_failed"), "kept", "n_lines", "failed")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    return packing.pack_documents(load(spark, tables_dir, "documents"), tokenizer_file(BYTE_BPE))
