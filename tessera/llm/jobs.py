@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.llm import packing, quality, tokens
+from tessera.llm import languages, packing, quality, tokens
 from tessera.sources.tables import load
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -35,3 +36,11 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack_documents(load(spark, tables_dir, "documents"), tokenizer_file(BYTE_BPE))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from two thirds of the labelled documents."""
+    docs = load(spark, tables_dir, "documents")
+    held = F.coalesce(languages.held_out(), F.lit(False))
+    found = languages.predict(docs, languages.fit(docs.where(~held)))
+    return found.select("doc_id", held.alias("held_out"), "lang_pred", "score")
