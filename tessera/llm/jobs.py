@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import languages, packing, quality, tokens
+from tessera.llm import languages, packing, quality, tokens, topk
 from tessera.sources.tables import load
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -44,3 +44,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held = F.coalesce(languages.held_out(), F.lit(False))
     found = languages.predict(docs, languages.fit(docs.where(~held)))
     return found.select("doc_id", held.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches by inner product for every twentieth vector."""
+    return topk.search(load(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
