@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import languages, packing, quality, tokens, topk
+from tessera.llm import languages, packing, quality, simhash, tokens, topk
 from tessera.sources.tables import load
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -49,3 +49,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best matches by inner product for every twentieth vector."""
     return topk.search(load(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint over four-word shingles, and its group within 4 differing bits."""
+    found = simhash.near_duplicates(load(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
