@@ -55,10 +55,12 @@ def _small_star(pairs: DataFrame) -> DataFrame:
             .select(F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b")).distinct())
 
 
-def _unsettled(pairs: DataFrame) -> int:
-    """Edges whose larger end still links to an even larger vertex (0 once all are stars)."""
-    up = pairs.select(F.col("a").alias("b")).distinct()
-    return pairs.join(up, "b", "left_semi").limit(1).count()
+def _unsettled(pairs: DataFrame) -> bool:
+    """Whether some vertex has two larger neighbours, or one that has a larger one itself."""
+    below = pairs.groupBy("a").agg(F.count("*").alias("n"))
+    split = below.where("n > 1").select(F.col("a").alias("b"))
+    chained = pairs.select("b").join(below.select(F.col("a").alias("b")), "b", "left_semi")
+    return bool(split.unionByName(chained).take(1))
 
 
 def weak_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -70,7 +72,7 @@ def weak_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200
     ensure_checkpoint_root(edges.sparkSession)
     pairs = _pairs(edges).checkpoint(eager=True)
     for _ in range(max_rounds):
-        if _unsettled(pairs) == 0:
+        if not _unsettled(pairs):
             break
         pairs = _small_star(_large_star(pairs)).checkpoint(eager=True)
     else:
