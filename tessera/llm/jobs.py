@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import languages, packing, quality, simhash, tokens, topk
+from tessera.llm import languages, packing, quality, repeats, simhash, tokens, topk
 from tessera.sources.tables import load
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -55,3 +55,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint over four-word shingles, and its group within 4 differing bits."""
     found = simhash.near_duplicates(load(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-word windows of earlier ones."""
+    left = repeats.remove_repeated_windows(load(spark, tables_dir, "documents"), size=50)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
