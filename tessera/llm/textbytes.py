@@ -95,6 +95,12 @@ def byte_range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return range_hashes(_BYTE_CODES[data], starts, ends)
 
 
+def all_gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each place on."""
+    prefix = _prefix(_BYTE_CODES[data])
+    return mix((prefix[size:] - prefix[:-size]) * _power_table(_BASE_INVERSE, len(data))[:len(data) - size + 1])
+
+
 @dataclass
 class Words:
     """Word bounds in a slice's bytes; words of row r are ``first[r]:first[r + 1]``."""
