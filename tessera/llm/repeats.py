@@ -1,11 +1,11 @@
 """Remove word windows that repeat an earlier document.
 
 Every window of a fixed number of words gets a Rabin-Karp hash.  Tasks pack the
-hashes into one block for each shuffle partition, so the exchange moves about
-ten bytes a window instead of a row.  Of equal windows in one task only those of
-the smallest document travel; the others are already known to repeat.  The
-partition that owns a hash finds the smallest document over all tasks, and the
-repeated windows return to their documents, where they merge into spans.
+hashes into one row for each shuffle partition, so the exchange moves about ten
+bytes a window.  Of equal windows in one task only those of the smallest
+document travel; the others are already known to repeat.  The partition that
+owns a hash finds the smallest document over all tasks, and the repeated windows
+return to their documents' partitions, where they merge into maximal spans.
 """
 
 from __future__ import annotations
@@ -14,88 +14,42 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.textbytes import find_words, mix, pack, range_hashes, text_slices, unpack, window_starts, word_hashes
+from tessera.llm import parcels
+from tessera.llm.textbytes import find_words, range_hashes, text_slices, window_starts, word_hashes
 
 #: Windows a task holds before it sends them.
 RUN_WINDOWS = 4_000_000
-_ITEMS = pa.schema([("part", pa.int32()), ("id", pa.int64()), ("marks", pa.binary()), ("hashes", pa.binary()),
-                    ("ids", pa.binary()), ("counts", pa.binary())])
-
-
-def _by_owner(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(owners, number of items of each) for items sorted by owner."""
-    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])) if len(ids) else np.zeros(0, np.int64)
-    return ids[first], np.diff(np.append(first, len(ids)))
-
-
-def marks_of(ids: np.ndarray, at: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """Per document, its marked positions packed as one value; items come in any order."""
-    order = np.lexsort((at, ids))
-    owners, counts = _by_owner(ids[order])
-    data, ends = at[order].astype(np.uint32).tobytes(), np.cumsum(counts) * 4
-    return pa.array(owners, pa.int64()), pa.array([data[b - 4 * n:b] for b, n in zip(ends.tolist(), counts.tolist())], pa.binary())
-
-
-def _answer(ids: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    owners, marks = marks_of(ids, at)
-    blank = pa.nulls(len(owners), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.nulls(len(owners), pa.int32()).fill_null(0), owners, marks, blank, blank, blank], schema=_ITEMS)
 
 
 def later_copies(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which items share their key with an item of a smaller id."""
     order = np.argsort(keys, kind="stable")
-    sorted_keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]]))
-    least = np.minimum.reduceat(ids[order], first) if len(keys) else ids
+    first, counts = np.unique(keys[order], return_index=True, return_counts=True)[1:]
     later = np.zeros(len(keys), bool)
-    later[order] = ids[order] > np.repeat(least, np.diff(np.append(first, len(keys))))
+    if len(keys):
+        later[order] = ids[order] > np.repeat(np.minimum.reduceat(ids[order], first), counts)
     return later
 
 
-def _send_run(hashes: np.ndarray, ids: np.ndarray, at: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    later = later_copies(hashes, ids)
-    yield _answer(ids[later], at[later])
-    hashes, ids, at = hashes[~later], ids[~later], at[~later]
-    # The partition comes from other bits than the hash itself, which adds to its width.
-    part = (mix(hashes + np.uint64(0x5851F42D4C957F2D)) % np.uint64(parts)).astype(np.int32)
-    order = np.lexsort((at, ids, part))
-    edges = np.searchsorted(part[order], np.arange(parts + 1))
-    rows = []
-    for p in np.flatnonzero(np.diff(edges)).tolist():
-        items = order[edges[p]:edges[p + 1]]
-        owners, counts = _by_owner(ids[items])
-        rows.append((p, pack(at[items].astype(np.uint32)), hashes[items].tobytes(), pack(owners), pack(counts.astype(np.uint32))))
-    if rows:
-        part, marks, hashed, owners, counts = zip(*rows)
-        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.nulls(len(part), pa.int64()), pa.array(marks, pa.binary()),
-                                          pa.array(hashed, pa.binary()), pa.array(owners, pa.binary()), pa.array(counts, pa.binary())], schema=_ITEMS)
-
-
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass on what tasks knew already, and judge the windows that this partition owns."""
-    hashes, ids, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
-    for batch in batches:
-        asked = batch.column(1).is_null()
-        yield batch.filter(pc.invert(asked)).select(["id", "marks"])
-        for row in batch.filter(asked).to_pylist():
-            hashes.append(np.frombuffer(row["hashes"], np.uint64))
-            ids.append(np.repeat(unpack(row["ids"], np.int64), unpack(row["counts"], np.uint32)))
-            at.append(unpack(row["marks"], np.uint32))
-    ids, at = np.concatenate(ids), np.concatenate(at)
-    later = later_copies(np.concatenate(hashes), ids)
-    yield pa.RecordBatch.from_arrays([*marks_of(ids[later], at[later])], ["id", "marks"])
-
-
 def repeated_windows(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
-    """(id, marks): per document, lists of the first words of windows that a document of smaller id has too."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """(id, spans): the words of each document covered by windows that a document of smaller id has too."""
+    parts = parcels.partitions(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
 
+    def known(ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+        ids, starts, ends = parcels.merge_spans(ids, starts.astype(np.int64), starts.astype(np.int64) + size)
+        return parcels.spans_home(ids, starts, ends - starts, parts)
+
+    def send(held: list) -> Iterator[pa.RecordBatch]:
+        hashes, ids, starts = map(np.concatenate, zip(*held))
+        later = later_copies(hashes, ids)
+        yield known(ids[later], starts[later])
+        hashes, ids, starts = hashes[~later], ids[~later], starts[~later]
+        yield parcels.parcels(parcels.part_of(hashes, parts), ids, starts, hashes, asks=True)
+
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, waiting = [], 0
         for batch in batches:
@@ -103,34 +57,23 @@ def repeated_windows(docs: DataFrame, size: int, id_col: str, text_col: str) ->
             for texts in text_slices(batch.column(1)):
                 words = find_words(texts)
                 start = window_starts(words, size)
-                if not len(start):
-                    continue
                 row = words.rows()[start]
                 held.append((range_hashes(word_hashes(texts, words), start, start + size), row_ids[texts.first_row + row],
                              (start - words.first[row]).astype(np.uint32)))
                 waiting += len(start)
                 if waiting >= RUN_WINDOWS:
-                    yield from _send_run(*map(np.concatenate, zip(*held)), parts)
+                    yield from send(held)
                     held, waiting = [], 0
         if held:
-            yield from _send_run(*map(np.concatenate, zip(*held)), parts)
-
-    schema = "part int, id bigint, marks binary, hashes binary, ids binary, counts binary"
-    found = rows.mapInArrow(hash_windows, schema).repartitionById(parts, F.col("part")).mapInArrow(_settle, "id bigint, marks binary")
-    return found.groupBy("id").agg(F.collect_list("marks").alias("marks"))
-
-
-def covered(marks: np.ndarray, size: int, n: int) -> np.ndarray:
-    """Which of n places lie in a stretch of ``size`` that starts at a mark."""
-    change = np.zeros(n + 1, np.int64)
-    np.add.at(change, marks, 1)
-    np.add.at(change, marks + size, -1)
-    return np.cumsum(change[:n]) > 0
+            yield from send(held)
 
+    def settle(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        if rows:
+            ids, starts, hashes = map(np.concatenate, zip(*(parcels.opened(row, np.uint64) for row in rows)))
+            later = later_copies(hashes, ids)
+            yield known(ids[later], starts[later])
 
-def spans_of(flags: np.ndarray) -> np.ndarray:
-    """(start, end) of each run of set flags."""
-    return np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8))).reshape(-1, 2)
+    return parcels.gather_spans(parcels.exchange(rows.mapInArrow(hash_windows, parcels.COLUMNS), settle, parts), parts)
 
 
 def remove_repeated_windows(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,23 +85,17 @@ def remove_repeated_windows(docs: DataFrame, size: int = 50, id_col: str = "doc_
     text has no words.  Rows with a null id stay whole and are nobody's copies;
     rows that share an id count as one document.
     """
-    marks = repeated_windows(docs, size, id_col, text_col)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).join(marks, "id", "left")
+    found = repeated_windows(docs, size, id_col, text_col)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).join(found, "id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for i in range(len(batch)):
                 words = (batch.column(1)[i].as_py() or "").encode().split()
-                starts = batch.column(2)[i].as_py()
-                spans = np.zeros((0, 2), np.int64)
-                if starts:
-                    gone = covered(np.frombuffer(b"".join(starts), np.uint32).astype(np.int64), size, len(words))
-                    spans = spans_of(gone)
-                    edges = [0, *spans.ravel().tolist(), len(words)]
-                    kept = [w for a, b in zip(edges[::2], edges[1::2]) for w in words[a:b]]
-                else:
-                    kept = words
+                spans = parcels.read_spans(batch.column(2)[i].as_py())
+                edges = [0, *spans.ravel().tolist(), len(words)]
+                kept = [w for a, b in zip(edges[::2], edges[1::2]) for w in words[a:b]] if len(spans) else words
                 out.append((len(words), len(words) - len(kept), [{"start": a, "end": b} for a, b in spans.tolist()], b" ".join(kept)))
             n_words, n_removed, removed, text = zip(*out) if out else ((), (), (), ())
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
