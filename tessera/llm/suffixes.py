@@ -305,3 +305,30 @@ def remove_repeated_text(docs: DataFrame, window: int = 100, gram: int = 30, id_
 
     schema = "id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
     return rows.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
+
+
+def drop_repeated_text(docs: DataFrame, window: int = 100, gram: int = 30, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
+    """The documents with all their columns, their texts cut as by :func:`remove_repeated_text`.
+
+    A character that a cut splits goes with it.  Null texts stay null, and a text
+    of which nothing is left is empty.
+    """
+    names = {c.lower() for c in docs.columns}
+    own_id, own_spans = (next(n for n in (f"{stem}_{i}" for i in range(len(names) + 1)) if n not in names) for stem in ("span_id", "span_list"))
+    found = repeated_spans(docs, window, gram, id_col, text_col).toDF(own_id, own_spans)
+    at, schema = docs.columns.index(text_col), docs.schema
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, packed = batch.column(at), batch.column(batch.num_columns - 1)
+            left = texts.to_pylist()
+            for i in np.flatnonzero(packed.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                data, spans = left[i].encode(), parcels.read_spans(packed[i].as_py())
+                edges = [0, *spans.ravel().tolist(), len(data)]
+                left[i] = b"".join([data[a:b] for a, b in zip(edges[::2], edges[1::2])]).decode(errors="ignore")
+            columns = [pa.array(left, texts.type) if i == at else batch.column(i) for i in range(batch.num_columns - 1)]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+
+    joined = docs.join(found, docs[id_col].cast("long") == found[own_id], "left").drop(own_id)
+    return joined.mapInArrow(cut, schema)
