@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import languages, packing, quality, repeats, simhash, suffixes, tokens, topk
+from tessera.llm import languages, packing, pages, quality, repeats, simhash, suffixes, tokens, topk
 from tessera.sources.tables import load
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -68,3 +68,8 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = suffixes.remove_repeated_text(load(spark, tables_dir, "documents"), window=100)
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return pages.extract_text(load(spark, tables_dir, "pages"))
