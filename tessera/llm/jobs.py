@@ -10,10 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import languages, packing, pages, quality, repeats, simhash, suffixes, tokens, topk
+from tessera.llm import languages, packing, pages, pieces, quality, repeats, simhash, suffixes, tokens, topk
 from tessera.sources.tables import load
 
 BYTE_BPE = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str) -> str:
@@ -73,3 +74,10 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every stored web page."""
     return pages.extract_text(load(spark, tables_dir, "pages"))
+
+
+def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, with a checksum of the text that it decodes to."""
+    model = tokenizer_file(PIECES)
+    spelled = pieces.decode(pieces.encode_sampled(load(spark, tables_dir, "documents"), model, seed=1), model)
+    return spelled.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", F.crc32(F.col("text").cast("binary")).alias("text_crc32"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import parcels
-from tessera.llm.textbytes import Texts, all_gram_hashes, byte_range_hashes, text_slices
+from tessera.llm.textbytes import RangeHasher, Texts, byte_range_hashes, text_slices
 
 #: Anchors, and suffixes, that a task holds before it sends a run.
 RUN_ANCHORS = 2_000_000
@@ -41,7 +41,7 @@ def find_anchors(texts: Texts, window: int, gram: int):
     starts = n - window + 1
     if starts <= 0:
         return (*(np.zeros(0, np.int64),) * 3, np.zeros(0, np.uint64))
-    hashes = all_gram_hashes(texts.data, gram)
+    hashes = RangeHasher(texts.data).everywhere(gram)
     anchor = np.empty(starts, np.int64)
     for c in range(0, starts, _CHUNK):
         part = hashes[c:c + _CHUNK + width - 1]

@@ -95,10 +95,20 @@ def byte_range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return range_hashes(_BYTE_CODES[data], starts, ends)
 
 
-def all_gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """Hash of the ``size`` bytes from each place on."""
-    prefix = _prefix(_BYTE_CODES[data])
-    return mix((prefix[size:] - prefix[:-size]) * _power_table(_BASE_INVERSE, len(data))[:len(data) - size + 1])
+class RangeHasher:
+    """Hashes of many equally long byte strings of one array, as :func:`byte_range_hashes` gives them."""
+
+    def __init__(self, data: np.ndarray):
+        self.prefix = _prefix(_BYTE_CODES[data])
+        self.inverse = _power_table(_BASE_INVERSE, len(data))
+
+    def hashes(self, starts: np.ndarray, size: int) -> np.ndarray:
+        return mix((self.prefix[starts + size] - self.prefix[starts]) * self.inverse[starts])
+
+    def everywhere(self, size: int) -> np.ndarray:
+        """The hash of the ``size`` bytes from each place on."""
+        n = len(self.prefix) - size
+        return mix((self.prefix[size:] - self.prefix[:n]) * self.inverse[:n])
 
 
 @dataclass
