@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tessera.llm.textbytes import RangeHasher, Texts, byte_range_hashes, mix, text_slices
 
-SLICE_BYTES = 4 << 20
 _FILTER_BITS = 22
 
 
@@ -72,7 +71,7 @@ class Sampler:
         """All pieces in the words, as (place before, place after, id, weight); places are byte offsets."""
         left = np.repeat(start + size, size) - np.arange(len(data))  # bytes to the end of the word
         is_lead = (data & 0xC0) != 0x80
-        lead = np.flatnonzero(is_lead)
+        lead, character = np.flatnonzero(is_lead), np.cumsum(is_lead) - 1
         char_size = np.diff(np.append(lead, len(data)))
         spelled = np.zeros(len(data), bool)  # characters that are pieces themselves
         found = []
@@ -88,13 +87,13 @@ class Sampler:
             same = self.hashes[piece] == hashes[hit]
             hit, piece = at[hit[same]], piece[same]
             found.append((hit, hit + n, self.ids[piece], self.weights[piece]))
-            spelled[hit[char_size[np.searchsorted(lead, hit)] == n]] = True
+            spelled[hit[char_size[character[hit]] == n]] = True
         bare = np.flatnonzero(~np.repeat(spelled[lead], char_size))
         found.append((bare, bare + 1, self.byte_ids[data[bare]], np.full(len(bare), self.rare)))
-        return map(np.concatenate, zip(*found))
+        return map(np.concatenate, zip(*reversed(found)))  # long pieces first, as they are drawn most
 
     def _filter(self, data: np.ndarray, start: np.ndarray, size: np.ndarray):
-        """Forward pass over distinct words: edges sorted by the place they lead to, and each one's share of draws there.
+        """Forward pass over distinct words: edges, the first edge into each place, and shares of draws up to each edge.
 
         Every word has a place before its first byte, so places are byte offsets plus the word's number.
         """
@@ -102,7 +101,7 @@ class Sampler:
         word = np.repeat(np.arange(len(start)), size)[before]
         depth = after - start[word]
         before, after = before + word, after + word
-        order = np.argsort(depth * (len(data) + len(start) + 1) + after)
+        order = np.argsort(depth * (len(data) + len(start) + 1) + after, kind="stable")
         before, after, ids, weights, depth = before[order], after[order], ids[order], weights[order], depth[order]
         opens = np.concatenate([[True], after[1:] != after[:-1]])
         total = np.zeros(len(data) + len(start) + 1)
@@ -117,14 +116,14 @@ class Sampler:
             whole = np.add.reduceat(mass, first)
             total[after[a + first]] = top + np.log(whole)
             share[a:b] = mass / np.repeat(whole, n)
-        order = np.argsort(after, kind="stable")
-        before, after, ids, share = before[order], after[order], ids[order], share[order]
-        first = np.flatnonzero(np.concatenate([[True], after[1:] != after[:-1]]))
+        first = np.flatnonzero(opens)
         n = np.diff(np.append(first, len(after)))
         seen = np.cumsum(share)
-        upto = after + np.minimum(seen - np.repeat(seen[first] - share[first], n), 1.0)
-        upto[first + n - 1] = after[first] + 1.0
-        return before, ids, upto
+        upto = seen - np.repeat(seen[first] - share[first], n)
+        upto[first + n - 1] = 1.0
+        into = np.zeros(len(total), np.int64)
+        into[after[first]] = first
+        return before, ids, into, upto
 
     def sample(self, texts: Texts, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(piece ids of all texts in order, number of ids of each text)."""
@@ -143,7 +142,7 @@ class Sampler:
         size = end[first] - start[first]
         base = np.cumsum(size) - size
         chosen = np.repeat(start[first] - base, size) + np.arange(size.sum())
-        before, ids, upto = self._filter(data[chosen], base, size)
+        before, ids, into, upto = self._filter(data[chosen], base, size)
 
         text = np.searchsorted(begins, start, "right") - 1
         place = (start - begins[text]).astype(np.uint64)
@@ -152,7 +151,11 @@ class Sampler:
         node, word, steps = floor + size[occurrence], np.arange(len(start)), []
         while len(word):
             state = mix(state + np.uint64(0x9E3779B97F4A7C15))
-            edge = np.searchsorted(upto, node + (state >> np.uint64(32)).astype(np.float64) / 2.0 ** 32, "right")
+            draw, edge = (state >> np.uint64(11)).astype(np.float64) / 2.0 ** 53, into[node]
+            beyond = np.flatnonzero(upto[edge] <= draw)
+            while len(beyond):
+                edge[beyond] += 1
+                beyond = beyond[upto[edge[beyond]] <= draw[beyond]]
             steps.append((word, edge))
             more = before[edge] > floor
             word, node, floor, state = word[more], before[edge][more], floor[more], state[more]
@@ -177,7 +180,7 @@ def encode_sampled(docs: DataFrame, model_path: str, seed: int = 0, sharpness: f
         sampler = Sampler(*shared.value)
         for batch in batches:
             text, keys = batch.column(2).fill_null(""), batch.column(1).to_numpy()
-            for part in text_slices(text, SLICE_BYTES):
+            for part in text_slices(text):
                 rows = slice(part.first_row, part.first_row + len(part))
                 ids, counts = sampler.sample(part, keys[rows])
                 found = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids.astype(np.int32)))
