@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A base-10 integer token: optional minus sign, then digits only.
-INT_TOKEN_PATTERN = r"^-?[0-9]+$"
+INT_TOKEN_PATTERN = r"^-?[0-9]+\z"
 
 
 def strip_spaces(token: Column) -> Column:

@@ -8,9 +8,6 @@ instead of shuffling every source vertex.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,52 +41,19 @@ def approx_degree_quantiles(edges: DataFrame, qs: tuple[float, ...] = (0.5, 0.9,
         "r.q", F.col("r.degree").cast("bigint").alias("degree"))
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of the ``src`` column with at most ``counters`` keys.
+def heavy_hitters(edges: DataFrame, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """``(id, est_out_degree)`` for every source holding at least ``support`` of the edges, in one pass.
 
-    Exact local counts are pruned by subtracting the (counters+1)-th
-    largest count, which is the summary a Misra-Gries pass over the
-    partition with ``counters`` counters would keep (up to ties).
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for b in batches:
-            c = b["src"].value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        cut = counts.iloc[counters] if len(counts) > counters else 0
-        kept = (counts.iloc[:counters] - cut)
-        kept = kept[kept > 0]
-        yield pd.DataFrame({"id": kept.index.astype("int64"), "c": kept.to_numpy().astype("int64")})
-    return summarise
-
-
-def heavy_hitters(edges: DataFrame, support: float = 0.01, counters: int = 4000) -> DataFrame:
-    """``(id, est_out_degree)`` for every source holding at least ``support`` of the edges.
-
-    Each task summarises its own rows with ``counters`` Misra-Gries
-    counters; the summaries (at most ``counters`` rows per task) are merged
-    by key and pruned again.  The merged summary undercounts any key by at
-    most n / (counters + 1), so with the defaults a key at 1% of n is always
-    reported, one below 0.5% never is, and each estimate is within 0.025% of
-    n.  The exact edge count n comes from the same scan.
+    Each task keeps a frequent-items sketch of at most ``tracked`` sources; the
+    sketches merge into one, next to the exact number of edges.  Estimates err by
+    a small share of all edges, so sources from three quarters of the support up
+    are reported.
     """
-    src = edges.select("src")
-    n = src.count()
-    if n == 0:
-        return edges.sparkSession.createDataFrame([], "id bigint, est_out_degree bigint")
-    parts = src.mapInPandas(_misra_gries(counters), "id bigint, c bigint")
-    merged = parts.groupBy("id").agg(F.sum("c").alias("c"))
-    # The merge prunes by the (counters+1)-th largest merged count: a top-k over the merged summaries.
-    top = merged.orderBy(F.desc("c"), "id").limit(counters + 1).collect()
-    cut = top[counters]["c"] if len(top) > counters else 0
-    error_bound = n / (counters + 1)
-    threshold = support * n - error_bound
-    rows = [(r["id"], int(r["c"] - cut + error_bound / 2)) for r in top[:counters]
-            if r["c"] - cut >= threshold]
-    return edges.sparkSession.createDataFrame(rows, "id bigint, est_out_degree bigint")
+    most = int(2 / support)
+    found = edges.agg(F.count("src").alias("n"), F.expr(f"approx_top_k(src, {most}, {max(tracked, most)})").alias("top"))
+    hub = found.select("n", F.explode("top").alias("hub"))
+    return hub.where(F.col("hub.count") >= 0.75 * support * F.col("n")).select(
+        F.col("hub.item").alias("id"), F.col("hub.count").cast("bigint").alias("est_out_degree"))
 
 
 def approx_distinct_targets(edges: DataFrame) -> DataFrame:
@@ -112,9 +76,14 @@ def approx_daily_distinct_edges(edges: DataFrame, day_col: str = "day", rsd: flo
         F.approx_count_distinct(F.xxhash64("src", "dst"), rsd).cast("bigint").alias("est_distinct"))
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_rows(stored: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Rows of a stored table, each kept independently with probability ``fraction``.
+
+    The choice hashes a row's file and place in it, so it does not depend on how
+    the files are split into tasks.
+    """
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return stored.where(F.pmod(place, F.lit(1 << 31)) < F.lit(int(fraction * (1 << 31))))
 
 
 def sampled_degree_distribution(edges: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:

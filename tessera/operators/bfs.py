@@ -91,7 +91,7 @@ def multi_source_bfs(edges: DataFrame, seeds: DataFrame, max_rounds: int | None
     spark = seeds.sparkSession
     pairs = prepare_edges(edges)
     try:
-        done = saved_rounds(spark, state_dir) if state_dir else []
+        done = [r for r in saved_rounds(spark, state_dir) if max_rounds is None or r <= max_rounds] if state_dir else []
         if done:
             rnd = done[-1]
             state = spark.read.parquet(f"{state_dir}/round={rnd:05d}")

@@ -86,7 +86,7 @@ def lloyd(points: DataFrame, centroids: Centroids, iterations: int = 5,
         current = list(centroids)
         stats: list[dict] = []
         t = start_iteration
-        while t < iterations:
+        while t < iterations and current:  # none is left when no point is usable
             t += 1
             stats = lloyd_step(pts, current)
             old = {cid: (x, y) for cid, x, y in current}

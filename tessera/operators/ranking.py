@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import ensure_checkpoint_root
+
 # monotonically_increasing_id() keeps the row index in the low 33 bits.
 _ROW_INDEX_BITS = 33
 
@@ -26,7 +28,10 @@ def dense_positions(df: DataFrame, order: Sequence[Column], name: str = "rank")
     partitions come in ascending position order.
     """
     mid = "_tessera_mid"
-    ordered = df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id())
+    ensure_checkpoint_root(df.sparkSession)
+    # Counting and numbering must see one and the same sort: another evaluation may
+    # choose other range bounds.
+    ordered = df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col(mid), _ROW_INDEX_BITS)
     index = F.col(mid).bitwiseAND(F.lit((1 << _ROW_INDEX_BITS) - 1))
     counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

@@ -1,39 +1,31 @@
 """A table of distinct edges merged from the edge log batch by batch.
 
-Batches are the UTC hours of ``loaded_at``.  The table holds one row per
-distinct ``(src, dst)``: first and last ``added_at``, the number of
-distinct log rows for the edge, and the sorted distinct feeds.  Every
-merge is associative and commutative, so the table does not depend on the
-order of batches; a ledger of merged batches makes merging a batch twice a
-no-op and lets a stopped run restart at the first unmerged batch.
+Batches are the UTC hours of ``loaded_at``.  The table keeps one summary per
+hour and edge: first and last ``added_at``, the number of distinct log rows and
+the distinct feeds.  Reading it combines the hours to one row per distinct
+``(src, dst)``.  A merge replaces the summaries of its own hours only, so merging
+an hour again changes nothing, and no merge rewrites the rest of the table.
 
 Layout of ``table_dir``::
 
-    version=<n>/        table contents after merge n (Parquet)
-    ledger/version=<n>/ the batch hours (UTC hours since the epoch) merged by merge n; written after
-                        the table version, so a version without its ledger
-                        entry is ignored as incomplete
-    staging/run=<m>/    per-edge summaries of the batches pending when a run
-                        started, partitioned by merge group
+    hours/batch=<hour>/   summaries of one hour (UTC hours since the epoch)
+    ledger/batch=<hour>/  how many log rows the hour had when it was merged; written
+                          after its summaries, so a stopped merge is repeated
 
-Several consecutive hours can be merged in one pass (``hours_per_merge``):
-the result is the same as merging them one by one, with one table rewrite
-instead of many.
+An hour is merged when its number of log rows differs from the ledger's, which
+covers new hours and rows that arrived since in hours merged before.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.timecols import MICROS_PER_HOUR
 from tessera.session import work_dir
-from tessera.sources.sinks import is_complete, list_dirs
+from tessera.sources.sinks import list_dirs
 from tessera.sources.tables import load
 
-_VERSION = re.compile(r"^version=(\d+)$")
 TABLE_SCHEMA = ("src bigint, dst bigint, first_added_at timestamp, last_added_at timestamp, "
                 "n_sightings bigint, feeds array<string>")
 
@@ -57,87 +49,47 @@ def summarise(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
         F.array_sort(F.collect_set("feed")).alias("feeds"))
 
 
-def merge(table: DataFrame, updates: DataFrame) -> DataFrame:
-    """Combine two per-edge summaries of disjoint sets of log rows."""
-    t, u = table.alias("t"), updates.alias("u")
-    joined = t.join(u, ["src", "dst"], "full_outer")
+def _stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A partitioned dataset of the table, empty before the first merge."""
+    if not list_dirs(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
 
-    def pick(fn, c):
-        return F.coalesce(fn(F.col(f"t.{c}"), F.col(f"u.{c}")), F.col(f"t.{c}"), F.col(f"u.{c}"))
+def _replace_hours(rows: DataFrame, folder: str) -> None:
+    """Write the hours that ``rows`` holds, leaving all others as they are."""
+    (rows.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(folder))
 
-    return joined.select(
-        "src", "dst",
-        pick(F.least, "first_added_at").alias("first_added_at"),
-        pick(F.greatest, "last_added_at").alias("last_added_at"),
-        (F.coalesce(F.col("t.n_sightings"), F.lit(0)) + F.coalesce(F.col("u.n_sightings"), F.lit(0)))
-        .alias("n_sightings"),
-        F.array_sort(F.array_union(F.coalesce(F.col("t.feeds"), F.array().cast("array<string>")),
-                                   F.coalesce(F.col("u.feeds"), F.array().cast("array<string>"))))
-        .alias("feeds"))
 
+def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table as of its last merge (empty before the first)."""
+    hours = _stored(spark, f"{table_dir}/hours", f"{TABLE_SCHEMA}, batch bigint")
+    return hours.groupBy("src", "dst").agg(
+        F.min("first_added_at").alias("first_added_at"), F.max("last_added_at").alias("last_added_at"),
+        F.sum("n_sightings").alias("n_sightings"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("feeds")))).alias("feeds"))
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    versions = []
-    for name in list_dirs(spark, f"{table_dir}/ledger"):
-        m = _VERSION.match(name)
-        if m and is_complete(spark, f"{table_dir}/ledger/{name}"):
-            versions.append(int(m.group(1)))
-    return sorted(versions)
 
+def upsert_batches(spark: SparkSession, links: DataFrame, table_dir: str, max_hours: int | None = None) -> DataFrame:
+    """Merge every new or changed loaded_at hour of ``links`` into the table, oldest first.
 
-def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table as of its last committed merge (empty before the first)."""
-    versions = committed_versions(spark, table_dir)
-    if not versions:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.parquet(f"{table_dir}/version={versions[-1]:06d}")
-
-
-def merged_batches(spark: SparkSession, table_dir: str) -> set:
-    versions = committed_versions(spark, table_dir)
-    if not versions:
-        return set()
-    ledger = spark.read.parquet(*[f"{table_dir}/ledger/version={v:06d}" for v in versions])
-    return {r["batch"] for r in ledger.select("batch").distinct().collect()}
-
-
-def upsert_batches(spark: SparkSession, links: DataFrame, table_dir: str, hours_per_merge: int = 96,
-                   max_merges: int | None = None) -> DataFrame:
-    """Merge every not yet merged loaded_at hour of ``links`` into the table, in time order.
-
-    The log is scanned once: the rows of all pending hours are summarised
-    per merge group and edge, and written partitioned by group, so each
-    merge reads only its own group's summary.  ``max_merges`` stops after
-    that many merges (a later run continues).  Returns the table after the
-    last merge.
+    ``max_hours`` stops after that many hours (a later run continues).  Returns the
+    table after the merge.
     """
     # Batches are keyed by whole UTC hours since the epoch: integers survive the
     # trip through the driver whatever its local time zone.
     rows = links.withColumn("batch", F.floor(F.unix_micros("loaded_at") / F.lit(MICROS_PER_HOUR)).cast("long"))
     # One row per hour of arrivals: bounded by the time span, not the data volume.
-    hours = sorted(r["batch"] for r in rows.select("batch").distinct().collect())
-    done = merged_batches(spark, table_dir)
-    todo = [h for h in hours if h not in done]
-    if not todo:
-        return read_table(spark, table_dir)
-    groups = [todo[i:i + hours_per_merge] for i in range(0, len(todo), hours_per_merge)]
-    group_of = spark.createDataFrame([(h, g) for g, hs in enumerate(groups) for h in hs],
-                                     "batch long, merge_group int")
-    staging = f"{table_dir}/staging/run={len(done):08d}"
-    pending = rows.join(F.broadcast(group_of), "batch")
-    (summarise(pending, ["merge_group"]).write.mode("overwrite")
-     .partitionBy("merge_group").parquet(staging))
-    versions = committed_versions(spark, table_dir)
-    version = versions[-1] if versions else 0
-    for g, group in enumerate(groups):
-        if max_merges is not None and g >= max_merges:
-            break
-        updates = spark.read.parquet(staging).where(F.col("merge_group") == g).drop("merge_group")
-        table = merge(read_table(spark, table_dir), updates)
-        version += 1
-        table.write.mode("overwrite").parquet(f"{table_dir}/version={version:06d}")
-        spark.createDataFrame([(h,) for h in group], "batch long").coalesce(1) \
-            .write.mode("overwrite").parquet(f"{table_dir}/ledger/version={version:06d}")
+    counts = {r["batch"]: r["n_rows"] for r in rows.groupBy("batch").agg(F.count(F.lit(1)).alias("n_rows")).collect()}
+    ledger = _stored(spark, f"{table_dir}/ledger", "n_rows bigint, batch bigint")
+    merged = {r["batch"]: r["n_rows"] for r in ledger.collect()}
+    todo = sorted(h for h, n in counts.items() if merged.get(h) != n)[:max_hours]
+    if todo:
+        hours = spark.createDataFrame([(h, counts[h]) for h in todo], "batch long, n_rows long")
+        pending = rows.join(F.broadcast(hours.select("batch")), "batch")
+        _replace_hours(summarise(pending, ["batch"]), f"{table_dir}/hours")
+        _replace_hours(hours, f"{table_dir}/ledger")
     return read_table(spark, table_dir)
 
 

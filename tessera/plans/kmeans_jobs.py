@@ -66,6 +66,7 @@ def kmeans_from_centroids(spark: SparkSession, pts: DataFrame, centroids: km.Cen
     if state_dir:
         done = [int(m.group(1)) for name in list_dirs(spark, state_dir)
                 if (m := _ITER_DIR.match(name)) and is_complete(spark, f"{state_dir}/{name}")]
+        done = [t for t in done if t <= iterations]
         if done:
             start = max(done)
             saved = spark.read.parquet(f"{state_dir}/iteration={start:05d}").orderBy("cid").collect()

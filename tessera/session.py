@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "tessera",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs are tuned for.
 
@@ -24,7 +24,6 @@ def build_session(master: str = "local[*]", app_name: str = "tessera",
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -33,6 +32,8 @@ def build_session(master: str = "local[*]", app_name: str = "tessera",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:  # otherwise the cluster's own setting holds
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in (extra or {}).items():

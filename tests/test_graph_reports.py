@@ -86,7 +86,7 @@ def test_heavy_hitters_with_few_counters(spark):
     # One key holds a third of the rows; 20 counters per task must still find it.
     rows = [(7, i) for i in range(3000)] + [(i, i) for i in range(6000)]
     edges = spark.createDataFrame(rows, "src bigint, dst bigint").repartition(6)
-    got = {r["id"]: r["est_out_degree"] for r in approx.heavy_hitters(edges, 0.01, counters=20).collect()}
+    got = {r["id"]: r["est_out_degree"] for r in approx.heavy_hitters(edges, 0.01, tracked=400).collect()}
     assert 7 in got and abs(got[7] - 3001) <= 9000 / 21
 
 
@@ -116,8 +116,9 @@ def test_sampled_histogram_is_exact_at_full_fraction(spark, sf001):
 def test_edge_table_after_all_batches(spark, sf001, duck, scratch):
     links = load(spark, sf001, "links")
     folder = f"{scratch}/edge_table"
-    et.upsert_batches(spark, links, folder, hours_per_merge=200, max_merges=2)
-    table = et.upsert_batches(spark, links, folder, hours_per_merge=200)
+    # The first merge stops early and misses rows that arrive later in hours it merged.
+    et.upsert_batches(spark, links.where("pmod(hash(src, added_at), 3) > 0"), folder, max_hours=300)
+    table = et.upsert_batches(spark, links, folder)
     expected = sql_rows(duck, et.EDGE_TABLE_AFTER_ALL_BATCHES_SQL)
     assert rows_of(table) == expected
     # Merging again changes nothing.

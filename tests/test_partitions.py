@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -222,3 +223,25 @@ def test_label_operators_agree_with_bfs(spark, sf001):
     assert {r["id"]: r["label"] for r in one.join(start.select("id"), "id", "left_semi").collect()} == \
         {r["id"]: r["label"] for r in via_max.collect()}
     assert L.open_triplets(start, edges).where("src_label = -1").count() == 0
+
+
+def test_components_of_random_sparse_graphs(spark):
+    """Many small graphs at once, each in its own range of ids, against union-find."""
+    rng = random.Random(11)
+    edges = [(1, 5), (1, 7)]
+    for g in range(1, 300):
+        n = rng.randint(2, 12)
+        edges += [(100 * g + rng.randrange(n), 100 * g + rng.randrange(n)) for _ in range(rng.randint(1, n))]
+    root = {v: v for e in edges for v in e}
+
+    def find(v):
+        while root[v] != v:
+            v = root[v]
+        return v
+
+    for a, b in edges:
+        low, high = sorted((find(a), find(b)))
+        root[low] = high
+    frame = spark.createDataFrame(edges, "src bigint, dst bigint")
+    vertices = frame.selectExpr("src as id").union(frame.select("dst"))
+    assert {r["id"]: r["component"] for r in weak_components(vertices, frame).collect()} == {v: find(v) for v in root}
