@@ -73,18 +73,10 @@ def _sink(df: DataFrame, checkpoint_dir: str, name: str, mode: str = "append"):
 # ---------------------------------------------------------------- append-only outputs
 
 
-def start_ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str,
-                 dedup_horizon: str = "2 days") -> StreamingQuery:
-    """Append every distinct edge-log row to a Parquet table exactly once.
-
-    Exact repeats share ``loaded_at``, so duplicates are dropped with state
-    keyed by all five columns and bounded by a watermark on the arrival
-    time: keys older than ``dedup_horizon`` behind the newest arrival are
-    forgotten.
-    """
-    distinct = stream.withWatermark("loaded_at", dedup_horizon).dropDuplicates(list(LINK_COLUMNS))
-    return (_sink(distinct, checkpoint_dir, "link_ingest")
-            .format("parquet").option("path", table_dir).start())
+def start_ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Append every distinct edge-log row to a Parquet table exactly once, however late it arrives."""
+    return (_sink(stream, checkpoint_dir, "link_ingest")
+            .foreachBatch(tables.new_rows_writer(table_dir, "loaded_at")).start())
 
 
 def late_links(stream: DataFrame) -> DataFrame:
@@ -113,14 +105,9 @@ def start_point_assign(points: DataFrame, centroids: Sequence[tuple[int, float,
 
 
 def start_out_degree(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Keep ``(id, out_degree)`` up to date.
-
-    The running counts live in the state store; each batch records only the
-    vertices whose degree changed.
-    """
-    counts = _edges(stream).groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
-    return (_sink(counts, checkpoint_dir, "out_degree", "update")
-            .foreachBatch(tables.changelog_writer(table_dir)).start())
+    """Keep ``(id, out_degree)`` up to date; each batch records the edges it adds per vertex."""
+    return (_sink(_edges(stream), checkpoint_dir, "out_degree").foreachBatch(tables.summary_writer(
+        table_dir, lambda edges: edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n")))).start())
 
 
 TRANSITION_SCHEMA = "id long, old_degree long, new_degree long"
@@ -165,66 +152,59 @@ def start_degree_histogram(stream: DataFrame, histogram_dir: str, checkpoint_dir
             .foreachBatch(write).start())
 
 
+def _first_seen(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.min("first_seen").alias("first_seen"))
+
+
 def start_first_seen(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Keep ``(id, first_seen)``: the least ``added_at`` of each endpoint, late rows included."""
-    ends = _edges(stream).select(F.explode(F.array("src", "dst")).alias("id"), "added_at")
-    firsts = ends.groupBy("id").agg(F.min("added_at").alias("first_seen"))
-    return (_sink(firsts, checkpoint_dir, "first_seen", "update")
-            .foreachBatch(tables.changelog_writer(table_dir)).start())
+    ends = _edges(stream).select(F.explode(F.array("src", "dst")).alias("id"), F.col("added_at").alias("first_seen"))
+    return (_sink(ends, checkpoint_dir, "first_seen").foreachBatch(tables.summary_writer(table_dir, _first_seen)).start())
+
+
+def _first_sightings(edges: DataFrame) -> DataFrame:
+    first = edges.groupBy("src", "dst").agg(F.min(F.struct("added_at", "loaded_at", "feed")).alias("r"))
+    return first.select("src", "dst", "r.added_at", "r.loaded_at", "r.feed")
 
 
 def start_dedup_edges(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Keep one row per edge: the sighting with the least (added_at, loaded_at, feed)."""
-    first = _edges(stream).groupBy("src", "dst").agg(
-        F.min(F.struct("added_at", "loaded_at", "feed")).alias("r"))
-    rows = first.select("src", "dst", "r.added_at", "r.loaded_at", "r.feed")
-    return (_sink(rows, checkpoint_dir, "dedup_edges", "update")
-            .foreachBatch(tables.changelog_writer(table_dir)).start())
+    return (_sink(_edges(stream), checkpoint_dir, "dedup_edges")
+            .foreachBatch(tables.summary_writer(table_dir, _first_sightings)).start())
+
+
+def _lag_by_hour(rows: DataFrame) -> DataFrame:
+    lag = whole_seconds_between(F.col("added_at"), F.col("loaded_at"))
+    return rows.groupBy("feed", utc_hour_start(F.col("loaded_at")).alias("load_hour")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max(lag).alias("max_lag_seconds"))
 
 
 def start_feed_lag(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Per feed and load hour: rows received and the worst observation-to-arrival delay.
+    """Per feed and load hour: rows received and the worst observation-to-arrival delay."""
+    return (_sink(stream, checkpoint_dir, "feed_lag")
+            .foreachBatch(tables.summary_writer(table_dir, _lag_by_hour)).start())
 
-    Grouping by an hourly window of the arrival time lets a watermark on it
-    retire the state of closed hours.
-    """
-    lag = whole_seconds_between(F.col("added_at"), F.col("loaded_at"))
-    agg = (stream.withWatermark("loaded_at", "1 hour")
-           .groupBy("feed", F.window("loaded_at", "1 hour").alias("w"))
-           .agg(F.count(F.lit(1)).alias("n_rows"), F.max(lag).alias("max_lag_seconds")))
-    rows = agg.select("feed", F.col("w.start").alias("load_hour"), "n_rows", "max_lag_seconds")
-    return (_sink(rows, checkpoint_dir, "feed_lag", "update")
-            .foreachBatch(tables.changelog_writer(table_dir)).start())
+
+def _counts_by_hour(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(utc_hour_start(F.col("added_at")).alias("window_start"), "src").agg(F.count(F.lit(1)).alias("n"))
 
 
-def start_hourly_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str,
-                        arrival_horizon: str = "1 hour") -> StreamingQuery:
+def start_hourly_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Per hour of observation and source, edges that arrived in time.
 
     An edge counts in its hour only if it arrives at most two hours after
-    the hour ends; later edges are left to :func:`start_late_links`.  Once
-    arrivals pass an hour's end plus two hours no further edge can count for
-    it, so its row is final.
-
-    Counts are kept per (hour, source, hour of arrival).  Arrival time only
-    moves forward, so a watermark on it retires each arrival hour's state
-    once it closes; the partial counts are summed when the table is read.
+    the hour ends; later edges are left to :func:`start_late_links`.
     """
-    on_time = (_edges(stream).where(F.col("loaded_at") <= _deadline(F.col("added_at")))
-               .withWatermark("loaded_at", arrival_horizon))
-    counts = (on_time.groupBy(utc_hour_start(F.col("added_at")).alias("window_start"), "src",
-                              F.window("loaded_at", "1 hour").alias("arrival"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select("window_start", "src", F.col("arrival.start").alias("arrival_hour"), "n"))
-    return (_sink(counts, checkpoint_dir, "hourly_counts", "update")
-            .foreachBatch(tables.changelog_writer(table_dir)).start())
+    on_time = _edges(stream).where(F.col("loaded_at") <= _deadline(F.col("added_at")))
+    return (_sink(on_time, checkpoint_dir, "hourly_counts")
+            .foreachBatch(tables.summary_writer(table_dir, _counts_by_hour)).start())
 
 
 # ---------------------------------------------------------------- reading results
 
 
 def read_out_degree(spark: SparkSession, table_dir: str) -> DataFrame:
-    return tables.latest_by_key(spark, table_dir, ["id"]).select("id", "out_degree")
+    return spark.read.parquet(table_dir).groupBy("id").agg(F.sum("n").alias("out_degree"))
 
 
 def read_histogram(spark: SparkSession, histogram_dir: str) -> DataFrame:
@@ -232,28 +212,28 @@ def read_histogram(spark: SparkSession, histogram_dir: str) -> DataFrame:
 
 
 def read_first_seen(spark: SparkSession, table_dir: str) -> DataFrame:
-    return tables.latest_by_key(spark, table_dir, ["id"]).select("id", "first_seen")
+    return _first_seen(spark.read.parquet(table_dir))
 
 
 def read_dedup_edges(spark: SparkSession, table_dir: str) -> DataFrame:
-    return tables.latest_by_key(spark, table_dir, ["src", "dst"]).select(*LINK_COLUMNS)
+    return _first_sightings(spark.read.parquet(table_dir)).select(*LINK_COLUMNS)
 
 
 def read_feed_lag(spark: SparkSession, table_dir: str) -> DataFrame:
-    return tables.latest_by_key(spark, table_dir, ["feed", "load_hour"]).select(
-        "feed", "load_hour", "n_rows", "max_lag_seconds")
+    return spark.read.parquet(table_dir).groupBy("feed", "load_hour").agg(
+        F.sum("n_rows").alias("n_rows"), F.max("max_lag_seconds").alias("max_lag_seconds"))
 
 
 def read_hourly_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    partial = tables.latest_by_key(spark, table_dir, ["window_start", "src", "arrival_hour"])
-    per_source = partial.groupBy("window_start", "src").agg(F.sum("n").alias("n"))
+    per_source = spark.read.parquet(table_dir).groupBy("window_start", "src").agg(F.sum("n").alias("n"))
     return per_source.groupBy("window_start").agg(
         F.sum("n").cast("bigint").alias("n_edges"), F.count(F.lit(1)).alias("n_sources"))
 
 
 def read_table(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """An append-only table written by the file sink (only committed batches are read)."""
-    return spark.read.schema(schema).parquet(table_dir)
+    """The rows of an append-only table."""
+    stored = spark.read.schema(schema).parquet(table_dir)
+    return stored.drop("batch")
 
 
 

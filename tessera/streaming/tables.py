@@ -1,19 +1,15 @@
 """Result tables kept up to date by micro-batches.
 
-A *changelog table* is a folder with one sub-folder per micro-batch,
-``batch=<id>``, holding the rows that batch changed.  Writing a batch
-overwrites only its own sub-folder, so a batch replayed after a restart
-(same id, same rows) leaves the table unchanged.  Reading the table keeps,
-for each key, the row from the highest batch id.
-
-Streaming aggregations run in update mode, so Spark's checkpointed state
-store holds the running values and each batch only writes the keys it
-changed.
+A table is a folder with one sub-folder per micro-batch, ``batch=<id>``.  Writing
+a batch overwrites only its own sub-folder, so a batch replayed after a restart
+(same id, same rows) leaves the table unchanged.  Most tables hold a summary of
+each batch's own rows (counts, minima), combined on read; these keep no state
+between batches and lose no row that arrives late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,19 +26,32 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
 
 
-def changelog_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that records each batch's changed rows."""
+def summary_writer(table_dir: str, summarise: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores a summary of each batch's own rows.
+
+    Summaries are combined when the table is read, so no state is kept between
+    batches and a row counts however late it arrives.
+    """
     def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, table_dir, batch_id)
+        write_batch(summarise(df), table_dir, batch_id)
     return write
 
 
-def latest_by_key(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The table as of its last batch: for each key, the row written by the highest batch."""
-    df = spark.read.parquet(table_dir)
-    values = [c for c in df.columns if c not in keys and c != "batch"]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
-    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+def new_rows_writer(table_dir: str, time_col: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends the rows no other batch has stored yet.
+
+    Equal rows share ``time_col``, so only stored rows of the batch's days are compared.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        rows, stored = df.distinct(), [i for i in batch_ids(df.sparkSession, table_dir) if i != batch_id]
+        if stored:
+            day = F.to_date(time_col)
+            days = [r["day"] for r in df.select(day.alias("day")).distinct().collect()]  # bounded by the time span
+            before = df.sparkSession.read.parquet(*[batch_path(table_dir, i) for i in stored]).where(day.isin(days)).alias("b")
+            same = [F.col(f"n.{c}").eqNullSafe(F.col(f"b.{c}")) for c in df.columns]
+            rows = rows.alias("n").join(before, same, "left_anti")
+        write_batch(rows, table_dir, batch_id)
+    return write
 
 
 def batch_ids(spark: SparkSession, table_dir: str) -> list[int]:
