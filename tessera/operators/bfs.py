@@ -12,58 +12,55 @@ an anti-join.  A vertex first reached in round r can only hear from
 vertices first reached in round r-1, so "least depth, then largest label"
 is exactly "largest label among the first messages".
 
-After every round the state of all reached vertices ``(id, label, depth)``
-is saved (a Parquet snapshot in a state folder, or a reliable
-checkpoint), so each plan stays one round deep and a stopped run resumes
-from its last saved round.  Only the size of each new frontier, observed
-while the state is written, comes back to the driver.
+Every round saves the vertices that it reached first, ``(id, label, depth)``,
+to a folder of its own, so no round rewrites an earlier one, each plan stays one
+round deep, and a stopped run resumes from its last saved round.  The saved
+rounds together are the state.  Only the size of each new frontier comes back to
+the driver.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.skew import hot_keys, join_isolating_hot_keys
-from tessera.session import ensure_checkpoint_root
+from tessera.operators.skew import hot_keys, join_salting_hot_keys
+from tessera.session import work_dir
 from tessera.sources.sinks import is_complete, list_dirs
 
 # A frontier of at most this many rows is broadcast to the edge scan; a
-# larger one is joined by shuffle, with hub sources split off (see skew.py).
+# larger one is joined by shuffle, with hub sources salted (see skew.py).
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 _ROUND_DIR = re.compile(r"^round=(\d+)$")
 
 
-def _save(df: DataFrame, state_dir: str | None, rnd: int) -> tuple[DataFrame, int]:
-    """Save the state after round ``rnd``; the count of vertices first reached in it is observed.
+STATE_SCHEMA = "id bigint, label bigint, depth int"
 
-    With a state folder the round is a Parquet snapshot there (a later run
-    can resume from it); otherwise it is a reliable checkpoint in the
-    session's checkpoint folder.  Either way one job per round.
-    """
-    obs = Observation(f"round_{rnd}")
-    observed = df.observe(obs, F.sum((F.col("depth") == rnd).cast("long")).alias("n"))
-    if state_dir is None:
-        ensure_checkpoint_root(df.sparkSession)
-        saved = observed.checkpoint(eager=True)
-    else:
-        path = f"{state_dir}/round={rnd:05d}"
-        observed.write.mode("overwrite").parquet(path)
-        saved = df.sparkSession.read.parquet(path)
-    return saved, int(obs.get["n"] or 0)
+
+def _round_path(state_dir: str, rnd: int) -> str:
+    return f"{state_dir}/round={rnd:05d}"
+
+
+def _read_rounds(spark: SparkSession, state_dir: str, rounds: Iterable[int]) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(*[_round_path(state_dir, r) for r in rounds])
 
 
 def saved_rounds(spark: SparkSession, state_dir: str) -> list[int]:
-    """Rounds whose snapshot was completely written, in order."""
-    rounds = []
-    for name in list_dirs(spark, state_dir):
-        m = _ROUND_DIR.match(name)
-        if m and is_complete(spark, f"{state_dir}/{name}"):
-            rounds.append(int(m.group(1)))
-    return sorted(rounds)
+    """Rounds that were completely written, in order, up to the first one that was not."""
+    found = {int(m.group(1)) for name in list_dirs(spark, state_dir)
+             if (m := _ROUND_DIR.match(name)) and is_complete(spark, f"{state_dir}/{name}")}
+    return list(takewhile(found.__contains__, range(len(found))))
+
+
+def saved_state(spark: SparkSession, state_dir: str, max_rounds: int | None = None) -> DataFrame:
+    """The reached vertices ``(id, label, depth)`` that a search's saved rounds hold; no round is run."""
+    rounds = [r for r in saved_rounds(spark, state_dir) if max_rounds is None or r <= max_rounds]
+    return _read_rounds(spark, state_dir, rounds) if rounds else spark.createDataFrame([], STATE_SCHEMA)
 
 
 def prepare_edges(edges: DataFrame) -> DataFrame:
@@ -84,41 +81,35 @@ def multi_source_bfs(edges: DataFrame, seeds: DataFrame, max_rounds: int | None
 
     ``edges`` is ``(src, dst)``; ``seeds`` is ``(id, label)``.  With
     ``max_rounds=None`` the search runs until no new vertex is reached.
-    With ``state_dir`` the state after every round is saved there as
-    Parquet, and a run over a folder that already holds saved rounds resumes
-    after the last of them; without it rounds are checkpointed.
+    A run over a ``state_dir`` that already holds saved rounds resumes after
+    the last of them within ``max_rounds``; by default a fresh folder is used.
     """
     spark = seeds.sparkSession
+    state_dir = state_dir or work_dir(spark, "search")
     pairs = prepare_edges(edges)
     try:
-        done = [r for r in saved_rounds(spark, state_dir) if max_rounds is None or r <= max_rounds] if state_dir else []
-        if done:
-            rnd = done[-1]
-            state = spark.read.parquet(f"{state_dir}/round={rnd:05d}")
-            size = state.where(F.col("depth") == rnd).count()
-        else:
-            seed_state = seeds.select(F.col("id").cast("bigint").alias("id"),
-                                      F.col("label").cast("bigint").alias("label"),
-                                      F.lit(0).alias("depth"))
-            state, size = _save(seed_state, state_dir, 0)
+        done = [r for r in saved_rounds(spark, state_dir) if max_rounds is None or r <= max_rounds]
+        rnd, hot = len(done) - 1, None
+        if not done:
             rnd = 0
-        hot = None
-        while size > 0 and (max_rounds is None or rnd < max_rounds):
-            rnd += 1
-            frontier = state.where(F.col("depth") == rnd - 1).select("id", "label")
+            seeds.select(F.col("id").cast("bigint").alias("id"), F.col("label").cast("bigint").alias("label"),
+                         F.lit(0).alias("depth")).write.mode("overwrite").parquet(_round_path(state_dir, 0))
+        while max_rounds is None or rnd < max_rounds:
+            frontier = _read_rounds(spark, state_dir, [rnd]).select("id", "label")
+            size = frontier.count()
+            if size == 0:
+                break
             if size <= broadcast_rows:
                 # Counted size within the bound: ship the frontier to the edge scan.
                 sent = pairs.join(F.broadcast(frontier), pairs["src"] == frontier["id"])
             else:
-                # Too large to broadcast: shuffle join, with hub sources split off.
                 hot = hot_keys(pairs, "src") if hot is None else hot
-                sent = join_isolating_hot_keys(pairs, frontier, "src", "id", hot=hot)
-            messages = (sent.groupBy(F.col("dst").alias("id"))
-                        .agg(F.max("label").alias("label")))
-            new = (messages.join(state.select("id"), "id", "left_anti")
-                   .select("id", "label", F.lit(rnd).alias("depth")))
-            state, size = _save(state.unionByName(new), state_dir, rnd)
-        return state
+                sent = join_salting_hot_keys(pairs, frontier, "src", "id", hot)
+            rnd += 1
+            reached = _read_rounds(spark, state_dir, range(rnd)).select("id")
+            new = sent.groupBy(F.col("dst").alias("id")).agg(F.max("label").alias("label")).join(reached, "id", "left_anti")
+            new.select("id", "label", F.lit(rnd).alias("depth")).write.mode("overwrite").parquet(_round_path(state_dir, rnd))
+        return _read_rounds(spark, state_dir, range(rnd + 1))
     finally:
         pairs.unpersist()
 

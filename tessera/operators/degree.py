@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import dense_positions
-from tessera.operators.skew import join_isolating_hot_keys
+from tessera.operators.skew import hot_keys, join_salting_hot_keys
+from tessera.session import ensure_checkpoint_root
 
 # Out-degree per source vertex over the edge log (rows with a NULL target are not edges).
 OUT_DEGREE_SQL = """
@@ -173,12 +174,13 @@ def two_hop_walks(edges: DataFrame) -> DataFrame:
 
     walks(u) is the sum of out_degree(x) over u's edges (u, x).  Edges are
     first collapsed to ``(src, dst, multiplicity)`` so that repeated edges
-    meet the degree table once; hub targets are joined to their degree by
-    broadcast so no task receives all edges into a hub.
+    meet the degree table once, and saved, as they are read twice; hub targets
+    are salted so that no task receives all edges into a hub.
     """
+    ensure_checkpoint_root(edges.sparkSession)
     deg = out_degree(edges)
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
-    joined = join_isolating_hot_keys(pairs, deg.withColumnRenamed("out_degree", "d"), "dst", "id")
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")).checkpoint()
+    joined = join_salting_hot_keys(pairs, deg.withColumnRenamed("out_degree", "d"), "dst", "id", hot_keys(pairs, "dst"))
     walks = joined.groupBy("src").agg(F.sum(F.col("m") * F.col("d")).alias("walks"))
     return (deg.join(walks.withColumnRenamed("src", "id"), "id", "left")
             .select("id", "out_degree", F.coalesce("walks", F.lit(0)).cast("bigint").alias("walks")))

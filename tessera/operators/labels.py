@@ -43,22 +43,28 @@ def open_triplets(state: DataFrame, edges: DataFrame) -> DataFrame:
             .join(assigned, "dst", "left_anti").select("src", "dst", "src_label"))
 
 
-def max_label(messages: DataFrame) -> DataFrame:
-    """Merge a vertex's messages by taking the largest label: ``(id, label)``."""
-    return messages.groupBy("id").agg(F.max("label").alias("label"))
+def max_label(triplets: DataFrame) -> DataFrame:
+    """``(id, label, n_triplets)``: each target of open triplets with the largest label sent to it."""
+    return triplets.groupBy(F.col("dst").alias("id")).agg(F.max("src_label").alias("label"), F.count("*").alias("n_triplets"))
 
 
 def nearest_label(candidates: DataFrame) -> DataFrame:
-    """Per vertex the labelled candidate of least depth (largest label on ties), else -1.
+    """Per vertex the labelled candidate of least depth (largest label on ties), else label -1.
 
-    ``candidates`` is ``(id, label, depth)``; unlabelled candidates only make
-    the vertex appear.
+    ``candidates`` is ``(id, label, depth)``; unlabelled ones only make the
+    vertex appear.  Returns ``(id, label, depth, n_candidates, n_labels)``, with
+    ``n_labels`` the distinct labels at the least depth.  Candidates are counted by
+    depth and label first, so a vertex with very many of them gathers few rows.
     """
-    labelled = F.when(F.col("label") != UNASSIGNED, _rank())
-    best = candidates.groupBy("id").agg(F.max(labelled).alias("b"))
-    return best.select("id",
-                       F.coalesce(F.col("b.label"), F.lit(UNASSIGNED)).cast("bigint").alias("label"),
-                       (-F.col("b.neg_depth")).cast("int").alias("depth"))
+    labelled = F.col("label") != UNASSIGNED
+    counted = candidates.groupBy("id", "depth", "label").agg(F.count("*").alias("n"))
+    by_depth = counted.groupBy("id", "depth").agg(F.sum("n").alias("n"), F.max(F.when(labelled, F.col("label"))).alias("label"),
+                                                  F.count_if(labelled).alias("n_labels"))
+    best = by_depth.groupBy("id").agg(
+        F.sum("n").alias("n_candidates"),
+        F.min(F.when(F.col("label").isNotNull(), F.struct("depth", "label", "n_labels"))).alias("b"))
+    return best.select("id", F.coalesce("b.label", F.lit(UNASSIGNED)).cast("bigint").alias("label"), F.col("b.depth").cast("int").alias("depth"),
+                       "n_candidates", F.coalesce("b.n_labels", F.lit(0)).cast("bigint").alias("n_labels"))
 
 
 def _rank() -> Column:

@@ -2,12 +2,11 @@
 
 A shuffle join sends every row of a key to one task.  When a single vertex
 owns a third of the edges, that task does a third of the work.
-:func:`join_isolating_hot_keys` finds the keys that hold at least
-``hot_fraction`` of the big side (exactly, with a partially aggregated count,
-so at most ``1 / hot_fraction`` keys qualify), joins their rows against a
-broadcast of the matching few rows of the other side — each big-side
-partition does its own share of the hot rows — and joins all other keys by an
-ordinary shuffle.
+:func:`hot_keys` finds the keys that hold at least ``hot_fraction`` of the big
+side (exactly, with a partially aggregated count, so at most
+``1 / hot_fraction`` keys qualify).  :func:`join_salting_hot_keys` spreads the
+rows of those keys over many salts and repeats their few lookup rows once a
+salt, so all rows go through one join and the big side is computed once.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_FRACTION = 0.01
+#: Parts that a hot key's rows are spread over; with keys of at least 1%, a part holds under 1% of all rows.
+SALTS = 128
 
 
 def hot_keys(df: DataFrame, key: str, hot_fraction: float = DEFAULT_HOT_FRACTION) -> list:
@@ -38,27 +39,38 @@ def hot_keys(df: DataFrame, key: str, hot_fraction: float = DEFAULT_HOT_FRACTION
     return [r[key] for r in top if r["_n"] >= hot_fraction * rows]
 
 
-def join_isolating_hot_keys(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                            how: str = "inner", hot: list | None = None,
-                            hot_fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
+def salted_rows(df: DataFrame, key: str, hot: list, salts: int = SALTS) -> DataFrame:
+    """``df`` with a ``_salt``: a hash of the row for hot keys, so a repeated task sends it to the same place; else 0."""
+    if not hot:
+        return df.withColumn("_salt", F.lit(0).cast("bigint"))
+    spread = F.pmod(F.xxhash64(*df.columns), F.lit(salts))
+    return df.withColumn("_salt", F.when(F.col(key).isin(hot), spread).otherwise(0).cast("bigint"))
+
+
+def salted_lookup(df: DataFrame, key: str, hot: list, salts: int = SALTS) -> DataFrame:
+    """``df`` with a ``_salt``: rows of hot keys once for every salt, other rows once."""
+    if not hot:
+        return df.withColumn("_salt", F.lit(0).cast("bigint"))
+    every = F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return df.withColumn("_salt", F.explode(every.cast("array<bigint>")))
+
+
+def join_salting_hot_keys(big: DataFrame, small: DataFrame, big_key: str, small_key: str, hot: list,
+                          how: str = "inner") -> DataFrame:
     """Join ``big`` to ``small`` on ``big[big_key] == small[small_key]`` without a hot reducer.
 
-    ``small`` should hold at most a few rows per key (a lookup table such
-    as degrees or labels).  ``how`` is ``inner`` or ``left`` (big side
-    kept).  The result has the columns of ``big`` followed by those of
-    ``small`` other than ``small_key``.  Pass ``hot`` to reuse keys found
-    earlier.
+    ``hot`` lists the keys to spread (see :func:`hot_keys`).  ``small`` should
+    hold at most a few rows per key (a lookup table such as degrees or
+    labels).  ``how`` is ``inner`` or ``left`` (big side kept).  The result has
+    the columns of ``big`` followed by those of ``small`` other than
+    ``small_key``.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    hot = hot_keys(big, big_key, hot_fraction) if hot is None else hot
     lookup = small.withColumnRenamed(small_key, "_join_key")
-    cond = F.col(big_key) == F.col("_join_key")
+    same_key = F.col(big_key) == F.col("_join_key")
     if not hot:
-        return big.join(lookup, cond, how).drop("_join_key")
-    is_hot = F.col(big_key).isin(hot)
-    hot_lookup = F.broadcast(lookup.where(F.col("_join_key").isin(hot)))
-    hot_part = big.where(is_hot).join(hot_lookup, cond, how)
-    cold_part = (big.where(~is_hot | F.col(big_key).isNull())
-                 .join(lookup.where(~F.col("_join_key").isin(hot)), cond, how))
-    return hot_part.unionByName(cold_part).drop("_join_key")
+        return big.join(lookup, same_key, how).drop("_join_key")
+    repeated = salted_lookup(lookup, "_join_key", hot).withColumnRenamed("_salt", "_lookup_salt")
+    joined = salted_rows(big, big_key, hot).join(repeated, same_key & (F.col("_salt") == F.col("_lookup_salt")), how)
+    return joined.drop("_join_key", "_salt", "_lookup_salt")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.timecols import utc_day
 from tessera.operators import degree as deg
+from tessera.operators import pagerank as pr
+from tessera.operators import strong, triangles
 from tessera.sources.tables import load
 
 
@@ -69,3 +71,18 @@ def two_hop_walks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def degree_distribution_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-degree histogram per feed."""
     return deg.degree_distribution_by(_edges(spark, tables_dir, "src", "dst", "feed"), "feed")
+
+
+def pagerank(spark: SparkSession, tables_dir: str, iterations: int = 20) -> DataFrame:
+    """Link importance of every vertex."""
+    return pr.pagerank(_edges(spark, tables_dir), iterations)
+
+
+def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct neighbours and triangles of every vertex."""
+    return triangles.triangle_counts(_edges(spark, tables_dir))
+
+
+def strong_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strongly connected component (named by its largest id) of every vertex."""
+    return strong.strong_components(_edges(spark, tables_dir))

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from tessera.operators import bfs
 from tessera.operators.components import weak_components as components
-from tessera.operators.labels import propagate
-from tessera.operators.skew import join_isolating_hot_keys
+from tessera.operators import labels as L
+from tessera.operators.skew import hot_keys, join_salting_hot_keys
 from tessera.plans.adjacency_jobs import ADJACENCY_TOKENS_SQL
 from tessera.plans.edge_files import VALID_EDGE_LINES_SQL
 from tessera.operators import degree as deg
-from tessera.session import work_dir
+from tessera.session import ensure_checkpoint_root, work_dir
 from tessera.sources import adjacency as A
 from tessera.sources import edges as E
 from tessera.sources.sinks import read_delimited, write_delimited
@@ -101,19 +101,28 @@ def partition_bfs_job(spark: SparkSession, source: str | DataFrame, state_dir: s
     return read_delimited(spark, out_dir, "label bigint, n_vertices bigint", sep="\t")
 
 
+def labelled_edges(lines: DataFrame, state: DataFrame) -> DataFrame:
+    """``(src, dst, m, label, dst_label)``: each distinct edge, its number of entries and its ends' labels.
+
+    The edges are saved first, so finding the hub vertices and the two joins
+    read them without parsing the lines again.
+    """
+    ensure_checkpoint_root(lines.sparkSession)
+    pairs = A.adjacency_to_edges(lines).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")).checkpoint()
+    labels = state.select("id", "label")
+    with_src = join_salting_hot_keys(pairs, labels, "src", "id", hot_keys(pairs, "src"), "left")
+    both = join_salting_hot_keys(with_src, labels.withColumnRenamed("label", "dst_label"), "dst", "id", hot_keys(pairs, "dst"), "left")
+    return both.select("src", "dst", "m", F.coalesce("label", F.lit(-1)).cast("bigint").alias("label"),
+                       F.coalesce("dst_label", F.lit(-1)).cast("bigint").alias("dst_label"))
+
+
 def edge_cut(lines: DataFrame, state: DataFrame) -> DataFrame:
     """Per label: vertices, edges kept inside and edges leaving it.
 
     Every neighbour entry is an edge; endpoints outside ``state`` count as
-    label -1.  Edges are collapsed to ``(src, dst, multiplicity)`` before
-    both endpoint labels are joined on.
+    label -1.
     """
-    pairs = A.adjacency_to_edges(lines).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
-    labels = state.select("id", "label")
-    with_src = join_isolating_hot_keys(pairs, labels.withColumnRenamed("label", "ls"), "src", "id", "left")
-    both = join_isolating_hot_keys(with_src, labels.withColumnRenamed("label", "ld"), "dst", "id", "left")
-    both = both.select(F.coalesce("ls", F.lit(-1)).alias("label"),
-                       F.coalesce("ld", F.lit(-1)).alias("ld"), "m")
+    both = labelled_edges(lines, state).select("label", F.col("dst_label").alias("ld"), "m")
     per_label = both.groupBy("label").agg(
         F.sum(F.when(F.col("label") == F.col("ld"), F.col("m")).otherwise(0)).alias("internal_edges"),
         F.sum(F.when(F.col("label") != F.col("ld"), F.col("m")).otherwise(0)).alias("cut_edges"))
@@ -124,6 +133,33 @@ def edge_cut(lines: DataFrame, state: DataFrame) -> DataFrame:
                     F.coalesce("cut_edges", F.lit(0)).cast("bigint").alias("cut_edges")))
 
 
+def write_partition_files(lines: DataFrame, state: DataFrame, out_dir: str) -> DataFrame:
+    """Every neighbour entry ``(label, src, dst, dst_label)``, written to one folder per label of its source.
+
+    Rows are balanced by label before the write, so a small cluster gets one
+    file and a large one several.
+    """
+    entries = labelled_edges(lines, state).select("label", "src", "dst", "dst_label", F.explode(F.sequence(F.lit(1), "m")))
+    entries.select("label", "src", "dst", "dst_label").hint("rebalance", "label").write.partitionBy("label").parquet(out_dir)
+    stored = lines.sparkSession.read.schema("label bigint, src bigint, dst bigint, dst_label bigint").parquet(out_dir)
+    return stored.select("label", "src", "dst", "dst_label")
+
+
+def label_arrivals(edges: DataFrame, seeds: DataFrame, supersteps: int) -> DataFrame:
+    """``(id, superstep, label, n_open_edges)`` of every vertex that takes a label in a superstep.
+
+    An edge is open while its source has a label and its target has none.  Targets
+    of open edges take the largest label among them and keep it.
+    """
+    ensure_checkpoint_root(edges.sparkSession)
+    kept = edges.checkpoint()
+    state = seeds.select("id", F.lit(0).alias("superstep"), F.col("id").alias("label"), F.lit(0).cast("bigint").alias("n_open_edges"))
+    for step in range(1, supersteps + 1):
+        new = L.max_label(L.open_triplets(state, kept)).select("id", F.lit(step).alias("superstep"), "label", F.col("n_triplets").alias("n_open_edges"))
+        state = state.unionByName(new).checkpoint()
+    return state.where("superstep > 0")
+
+
 def degree_by_cluster(lines: DataFrame, state: DataFrame) -> DataFrame:
     """``(label, degree, n_vertices)``: out-degree histogram within each cluster."""
     degrees = deg.out_degree(A.adjacency_to_edges(lines), "degree")
@@ -161,6 +197,36 @@ def partition_bfs_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partition_listed_or_reached(lines, A.first_k_listed(lines, 10), 8)
 
 
+def partition_restart_state(spark: SparkSession, tables_dir: str, stop_after: int = 4) -> DataFrame:
+    """Per-vertex state of a partition run stopped after a round, rebuilt from its saved rounds alone."""
+    lines, state_dir = _adjacency(spark, tables_dir), work_dir(spark, "partition_restart_state")
+    bfs.multi_source_bfs(A.adjacency_to_edges(lines), seed_frame(A.first_k_listed(lines, 10)), stop_after, state_dir)
+    saved = bfs.saved_state(spark, state_dir)
+    vertices = A.listed_vertices(lines).select("id").unionByName(saved.select("id")).distinct()
+    return bfs.label_vertices(vertices, saved)
+
+
+def partition_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The graph's edges in one folder per cluster of the 8-round BFS partition."""
+    lines = _adjacency(spark, tables_dir)
+    state = partition_listed_or_reached(lines, A.first_k_listed(lines, 10), 8)
+    return write_partition_files(lines, state, work_dir(spark, "partition_files"))
+
+
+def nearest_label(spark: SparkSession, tables_dir: str, rounds: int = 8) -> DataFrame:
+    """The last merge of the BFS partition: own states and sent labels, merged to the nearest."""
+    lines = _adjacency(spark, tables_dir)
+    before = partition_listed_or_reached(lines, A.first_k_listed(lines, 10), rounds - 1)
+    merged = L.nearest_label(L.label_candidates(before, L.send_labels(before, A.adjacency_to_edges(lines))))
+    return merged.select("id", "label", "depth", "n_candidates", "n_labels")
+
+
+def max_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each vertex gets its label in the label spread from the 5 lowest ids, and from how many edges."""
+    edges = A.adjacency_to_edges(_adjacency(spark, tables_dir))
+    return label_arrivals(edges, lowest_ids(deg.vertex_set(edges), 5), 5)
+
+
 def partition_one_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster sizes after one round of label spreading from the first 10 seeds."""
     lines = _adjacency(spark, tables_dir)
@@ -193,7 +259,7 @@ def propagate_labels(spark: SparkSession, tables_dir: str, k: int = 5, rounds: i
     listed are dropped, so this equals the listed-vertices preset.
     """
     lines = _adjacency(spark, tables_dir)
-    state = propagate(seed_labels(lines, k), A.adjacency_to_edges(lines), max_rounds=rounds)
+    state = L.propagate(seed_labels(lines, k), A.adjacency_to_edges(lines), max_rounds=rounds)
     return bfs.cluster_sizes(state)
 
 
@@ -363,6 +429,31 @@ SELECT s.label, coalesce(d.degree, 0) AS degree, count(*) AS n_vertices
 FROM state s LEFT JOIN deg d USING (id) GROUP BY s.label, coalesce(d.degree, 0)""")
 
 
+# Per-vertex state after 4 of the partition's rounds.
+STOPPED_PARTITION_STATE_SQL = _bfs_sql(_FIRST_SEEDS.format(k=10), _ALL_ENTRIES, _LISTED_OR_REACHED, 4,
+                                       "SELECT id, label, depth FROM state")
+
+# Every neighbour entry with the 8-round partition's labels of its ends.
+LABELLED_ENTRIES_SQL = _bfs_sql(_FIRST_SEEDS.format(k=10), _ALL_ENTRIES, _LISTED_OR_REACHED, 8, """
+SELECT coalesce(a.label, -1) AS label, en.src, en.dst, coalesce(b.label, -1) AS dst_label
+FROM entries en LEFT JOIN state a ON a.id = en.src LEFT JOIN state b ON b.id = en.dst""")
+
+# States after 7 rounds and the labels sent in the eighth, merged to the nearest label.
+NEAREST_LABEL_SQL = _bfs_sql(_FIRST_SEEDS.format(k=10), _ALL_ENTRIES, _LISTED_OR_REACHED, 7, """,
+cand AS (SELECT id, label, depth FROM state UNION ALL
+         SELECT en.dst, s.label, s.depth + 1 FROM entries en JOIN state s ON s.id = en.src WHERE s.label <> -1),
+best AS (SELECT id, count(*) AS n_candidates, min(depth) FILTER (WHERE label <> -1) AS depth FROM cand GROUP BY id)
+SELECT b.id, coalesce(max(c.label), -1) AS label, b.depth, b.n_candidates, count(DISTINCT c.label) AS n_labels
+FROM best b LEFT JOIN cand c ON c.id = b.id AND c.depth = b.depth AND c.label <> -1
+GROUP BY b.id, b.depth, b.n_candidates""")
+
+# Superstep, label and open edges of every vertex labelled from the 5 lowest ids in 5 supersteps.
+LABEL_ARRIVALS_SQL = _bfs_sql(_LOWEST_5, _ALL_ENTRIES, _ENDPOINTS, 5, """
+SELECT b.id, b.depth AS superstep, b.label, count(*) AS n_open_edges
+FROM state b JOIN entries en ON en.dst = b.id JOIN state a ON a.id = en.src AND a.depth = b.depth - 1
+WHERE b.depth > 0 GROUP BY b.id, b.depth, b.label""")
+
+
 def _unbounded_bfs_sql(seeds: str, vertices: str | None, select: str,
                        source: str = _ADJACENCY_SOURCE) -> str:
     """A search with no round limit: a keyed recursive query that stops when no vertex is new."""

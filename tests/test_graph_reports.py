@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of, sql_rows
 from tessera.operators import approx
 from tessera.operators import degree as deg
-from tessera.operators.skew import hot_keys, join_isolating_hot_keys
+from tessera.operators.pagerank import pagerank
+from tessera.operators.skew import hot_keys, join_salting_hot_keys
+from tessera.operators.triangles import TRIANGLE_COUNTS_SQL
 from tessera.plans import approx_reports as ar
 from tessera.plans import edge_table as et
 from tessera.plans import graph_reports as gr
@@ -130,9 +133,10 @@ def test_hot_key_join_matches_plain_join(spark):
     big = spark.createDataFrame([(0, i) for i in range(300)] + [(i % 50, i) for i in range(600)] + [(None, 1)],
                                 "k bigint, v bigint")
     small = spark.createDataFrame([(i, i * 10) for i in range(0, 40)], "key bigint, w bigint")
-    assert 0 in hot_keys(big, "k", 0.05)
+    hot = hot_keys(big, "k", 0.05)
+    assert 0 in hot
     for how in ("inner", "left"):
-        got = rows_of(join_isolating_hot_keys(big, small, "k", "key", how, hot_fraction=0.05))
+        got = rows_of(join_salting_hot_keys(big, small, "k", "key", hot, how))
         plain = rows_of(big.join(small, big["k"] == small["key"], how).drop("key"))
         assert got == plain
 
@@ -149,3 +153,24 @@ def test_stream_reference_sql_matches_batch_forms(spark, sf001, duck, name):
             F.min("added_at").alias("first_seen")),
     }
     assert rows_of(batch[name]) == sql_rows(duck, getattr(jobs, name))
+
+
+def test_triangles_match_reference_sql(spark, sf001, duck):
+    assert rows_of(gr.triangle_counts(spark, sf001)) == sql_rows(duck, TRIANGLE_COUNTS_SQL)
+
+
+def test_pagerank_matches_numpy(spark):
+    # Vertex 4 has no way out, 0 receives most links, and one edge is repeated.
+    edges = [(i, 0) for i in range(1, 60)] + [(0, 1), (0, 4), (1, 1), (1, 2), (1, 2)]
+    edges = [e for e in edges if e[0] != 4]
+    ids = sorted({v for e in edges for v in e})
+    m = np.zeros((len(ids), len(ids)))
+    for s, d in set(edges):
+        m[ids.index(d), ids.index(s)] = 1
+    out = m.sum(axis=0)
+    m[:, out == 0], out[out == 0] = 1, len(ids)
+    rank = np.full(len(ids), 1 / len(ids))
+    for _ in range(20):
+        rank = 0.15 / len(ids) + 0.85 * (m / out) @ rank
+    got = dict(map(tuple, pagerank(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()))
+    assert np.allclose([got[i] for i in ids], rank, rtol=1e-9) and abs(sum(got.values()) - 1) < 1e-9

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import os
 import random
 
 import pytest
@@ -12,6 +13,7 @@ from conftest import lines_frame, rows_of, sql_rows
 from tessera.operators import bfs
 from tessera.operators import labels as L
 from tessera.operators.components import weak_components
+from tessera.operators.strong import strong_components
 from tessera.plans import adjacency_jobs as aj
 from tessera.plans import partitions as P
 from tessera.plans.edge_files import as_lines
@@ -183,6 +185,10 @@ def test_components_of_chains_and_isolated_vertices(spark):
     (P.hop_distances, P.HOP_DISTANCES_SQL),
     (P.hub_hop_distances, P.HUB_HOP_DISTANCES_SQL),
     (P.weak_components, P.WEAK_COMPONENTS_SQL),
+    (P.partition_restart_state, P.STOPPED_PARTITION_STATE_SQL),
+    (P.partition_files, P.LABELLED_ENTRIES_SQL),
+    (P.nearest_label, P.NEAREST_LABEL_SQL),
+    (P.max_label, P.LABEL_ARRIVALS_SQL),
     (aj.read_adjacency, aj.ADJACENCY_LISTS_SQL),
     (aj.export_edge_list, aj.EXPORTED_EDGE_LINES_SQL),
 ])
@@ -219,10 +225,9 @@ def test_label_operators_agree_with_bfs(spark, sf001):
     assert {r["id"]: (r["label"], r["depth"]) for r in spread.collect()} == expected
     # One round by pieces: send, union with own state, nearest label.
     one = L.nearest_label(L.label_candidates(start, L.send_labels(start, edges)))
-    via_max = L.update_labels(start, L.max_label(L.send_labels(start, edges)).withColumn("depth", F.lit(1)))
+    via_max = L.update_labels(start, L.max_label(L.open_triplets(start, edges)).withColumn("depth", F.lit(1)))
     assert {r["id"]: r["label"] for r in one.join(start.select("id"), "id", "left_semi").collect()} == \
         {r["id"]: r["label"] for r in via_max.collect()}
-    assert L.open_triplets(start, edges).where("src_label = -1").count() == 0
 
 
 def test_components_of_random_sparse_graphs(spark):
@@ -245,3 +250,33 @@ def test_components_of_random_sparse_graphs(spark):
     frame = spark.createDataFrame(edges, "src bigint, dst bigint")
     vertices = frame.selectExpr("src as id").union(frame.select("dst"))
     assert {r["id"]: r["component"] for r in weak_components(vertices, frame).collect()} == {v: find(v) for v in root}
+
+
+def test_open_triplets_lead_from_labelled_to_unlabelled_vertices(spark):
+    state = spark.createDataFrame([(1, 1), (2, 2), (3, -1), (4, -1)], "id bigint, label bigint")
+    edges = spark.createDataFrame([(1, 3), (1, 3), (2, 3), (1, 2), (3, 4), (4, 1)], "src bigint, dst bigint")
+    assert rows_of(L.open_triplets(state, edges).select("src", "dst", "src_label")) == [(1, 3, 1), (1, 3, 1), (2, 3, 2)]
+
+
+def test_long_searches_stay_narrow_and_resume_within_their_limit(spark, scratch):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(40)], "src bigint, dst bigint")
+    seed = spark.createDataFrame([(0, 0)], "id bigint, label bigint")
+    state = bfs.multi_source_bfs(chain, seed, None, f"{scratch}/rounds")
+    assert rows_of(state.select("id", "depth")) == [(i, i) for i in range(41)]
+    # A later round holds only its own vertices, and a lower limit ignores the later rounds.
+    assert spark.read.parquet(f"{scratch}/rounds/round=00030").count() == 1
+    assert bfs.multi_source_bfs(chain, seed, 2, f"{scratch}/rounds").agg(F.max("depth")).first()[0] == 2
+    os.remove(f"{scratch}/rounds/round=00005/_SUCCESS")  # a round that a stop left unfinished
+    assert bfs.saved_state(spark, f"{scratch}/rounds").agg(F.max("depth")).first()[0] == 4
+
+
+def test_strong_components_match_reachability(spark):
+    """Many small graphs at once, each in its own range of ids, against pairwise reachability."""
+    rng, edges = random.Random(5), [(1, 2), (2, 3), (3, 1), (3, 4), (5, 5)]
+    for g in range(1, 120):
+        n = rng.randint(2, 9)
+        edges += [(100 * g + rng.randrange(n), 100 * g + rng.randrange(n)) for _ in range(rng.randint(1, 2 * n))]
+    reach = {v: set(python_bfs([e for e in edges if e[0] // 100 == v // 100], [v], None)) for e in edges for v in e}
+    frame = spark.createDataFrame(edges, "src bigint, dst bigint")
+    assert {r["id"]: r["component"] for r in strong_components(frame).collect()} == \
+        {v: max(w for w in reach[v] if v in reach[w]) for v in reach}
