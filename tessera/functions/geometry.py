@@ -1,15 +1,8 @@
-"""Distance and nearest-centroid assignment for 2-D points.
+"""Nearest-centroid assignment for 2-D points.
 
-Centroid sets are small (k rows, fixed by the caller, never grown by the
-data), so they travel with the plan as literals and each point finds its
-nearest centroid with no join at all.
-
-For a handful of centroids the comparison is one built-in expression that
-runs inside whole-stage code generation.  For larger sets that expression
-would exceed the JVM's method-size limit and fall back to interpretation,
-so the assignment switches to Arrow batches scored with NumPy: an n-by-k
-distance matrix per batch.  Both paths compute ``sqrt(dx*dx + dy*dy)``
-with the same IEEE operations and break ties toward the lowest cid.
+Centroid sets are small (k rows, fixed by the caller, never grown by the data), so
+they travel with the plan and each point finds its nearest centroid with no join.
+Arrow batches of points are scored with NumPy, as an n-by-k distance matrix.
 """
 
 from __future__ import annotations
@@ -18,62 +11,20 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-# Up to this many centroids the assignment is one generated-code expression;
-# above it, Arrow batches are scored with NumPy.
-INLINE_CENTROID_LIMIT = 12
-
-
-def euclidean(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    """Euclidean distance, computed as sqrt(dx*dx + dy*dy)."""
-    dx = x1 - x2
-    dy = y1 - y2
-    return F.sqrt(dx * dx + dy * dy)
-
-
-def nearest_centroid(x: Column, y: Column, centroids: Sequence[tuple[int, float, float]]) -> Column:
-    """Struct (distance, cid) of the centroid nearest to (x, y).
-
-    Ties on distance go to the lowest cid because structs compare field by
-    field.  ``centroids`` is a list of (cid, x, y) collected from a bounded
-    centroid set.
-    """
-    if not centroids:
-        raise ValueError("no centroids")
-    if len(centroids) <= INLINE_CENTROID_LIMIT:
-        cands = [
-            F.struct(euclidean(x, y, F.lit(float(cx)), F.lit(float(cy))).alias("distance"),
-                     F.lit(int(cid)).alias("cid"))
-            for cid, cx, cy in centroids
-        ]
-        return cands[0] if len(cands) == 1 else F.least(*cands)
-    arr = F.array(*[
-        F.struct(F.lit(int(cid)).alias("cid"), F.lit(float(cx)).alias("cx"), F.lit(float(cy)).alias("cy"))
-        for cid, cx, cy in centroids
-    ])
-    dists = F.transform(arr, lambda c: F.struct(
-        euclidean(x, y, c["cx"], c["cy"]).alias("distance"), c["cid"].alias("cid")))
-    return F.array_min(dists)
-
 
 def assign_nearest(points: DataFrame, centroids: Sequence[tuple[int, float, float]],
                    x: str = "x", y: str = "y") -> DataFrame:
     """``points`` plus ``cid`` and ``distance`` of the nearest centroid (ties: lowest cid).
 
-    ``points`` must not hold NULL coordinates.
+    The distance is ``sqrt(dx*dx + dy*dy)``.  ``points`` must not hold NULL
+    coordinates.
     """
     cents = sorted((int(c), float(cx), float(cy)) for c, cx, cy in centroids)
     if not cents:
         raise ValueError("no centroids")
-    if len(cents) <= INLINE_CENTROID_LIMIT:
-        near = nearest_centroid(F.col(x), F.col(y), cents)
-        return (points.drop("cid", "distance").withColumn("_near", near)
-                .withColumn("cid", F.col("_near.cid").cast("int"))
-                .withColumn("distance", F.col("_near.distance"))
-                .drop("_near"))
     cids = np.array([c for c, _, _ in cents], dtype=np.int32)
     cxs = np.array([v for _, v, _ in cents], dtype=np.float64)
     cys = np.array([v for _, _, v in cents], dtype=np.float64)

@@ -18,11 +18,6 @@ def strip_spaces(token: Column) -> Column:
     return F.trim(token)
 
 
-def is_int64_token(token: Column) -> Column:
-    """True when an already-trimmed token is a base-10 integer within signed 64 bits."""
-    return token.rlike(INT_TOKEN_PATTERN) & token.try_cast("bigint").isNotNull()
-
-
 def parse_int64(token: Column) -> Column:
     """Trim spaces and parse a base-10 signed 64-bit integer; NULL when it is not one.
 

@@ -1,11 +1,10 @@
 """Lloyd's k-means on 2-D points ``(x, y)``.
 
-Centroids are a small, caller-bounded list ``(cid, x, y)``.  Each iteration
-inlines them into one projection (see
-:func:`tessera.functions.geometry.nearest_centroid`), so assignment needs
-no join, and the new centroids are a ``groupBy(cid)`` whose partial sums
+Centroids are a small, caller-bounded list ``(cid, x, y)`` that travels with
+each iteration's plan (see :func:`tessera.functions.geometry.assign_nearest`), so
+assignment needs no join, and the new centroids are a ``groupBy(cid)`` whose partial sums
 leave each task as at most k rows.  Only those k rows come back to the
-driver to form the next iteration's literals.  Points are persisted for
+driver to form the next iteration's list.  Points are persisted for
 the iterations; a lost executor's blocks are recomputed from the scan.
 
 Ties in distance go to the lowest cid; a centroid that receives no point
@@ -17,12 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import assign_nearest
-from tessera.session import ensure_checkpoint_root
 
 Centroids = list[tuple[int, float, float]]
 
@@ -121,54 +120,62 @@ def cluster_spread(points: DataFrame, centroids: Centroids) -> DataFrame:
                                 F.max("distance").alias("max_distance")))
 
 
-def plus_plus_seeds(points: DataFrame, k: int, seed: int = 0, checkpoint_every: int = 10) -> Centroids:
-    """k initial centroids by the k-means++ rule.
+def _sampled_candidates(points: DataFrame, chosen: list[tuple[float, float]], n: int, seed: int) -> list[tuple[float, float]]:
+    """About n points, each drawn with a chance proportional to its squared distance to the nearest chosen one.
 
-    The first centroid is a uniformly drawn point; each next one is drawn
-    with probability proportional to its squared distance to the nearest
-    chosen centroid.  A draw gives every point the key ``-ln(u) / w`` (u
-    uniform, w its weight) and takes the smallest, which samples exactly
-    proportionally to w (Efraimidis-Spirakis).
-
-    Each step is one distributed pass: it folds the newest centroid into
-    every point's squared distance ``d2``, keeps that state (persisted, with
-    a reliable checkpoint every ``checkpoint_every`` steps to keep lineage
-    short), and observes the next draw (the point of least key) in the same
-    pass.
+    Every point gets the key ``-ln(u) / w`` (u uniform, w its weight); the n
+    smallest keys are such a sample without replacement (Efraimidis-Spirakis).
     """
-    spark = points.sparkSession
-    ensure_checkpoint_root(spark)
-    pts = spread(usable_points(points).select("x", "y"))
+    far = assign(points, [(i, x, y) for i, (x, y) in enumerate(chosen)]).where("distance > 0")
+    key = -F.log(1 - F.rand(seed)) / F.col("distance") / F.col("distance")
+    rows = far.select("x", "y", key.alias("key")).orderBy("key").limit(n).collect()
+    return [(r["x"], r["y"]) for r in rows]
+
+
+def _weighted_plus_plus(candidates: np.ndarray, weights: np.ndarray, k: int, seed: int, trials: int = 8) -> np.ndarray:
+    """k of the candidates by the k-means++ rule; each draw keeps the best of a few trials."""
+    rng = np.random.default_rng(seed)
+
+    def squared(i) -> np.ndarray:
+        return np.minimum(((candidates[None] - candidates[np.atleast_1d(i)][:, None]) ** 2).sum(axis=2), 1e300)
+
+    picks = [int(rng.choice(len(candidates), p=weights / weights.sum()))]
+    left = squared(picks[0])[0]
+    while len(picks) < k:
+        pull = left / left.max() * weights
+        drawn = rng.choice(len(candidates), trials, p=pull / pull.sum())
+        after = np.minimum(left, squared(drawn))
+        best = int(np.argmin((after / left.max()) @ weights))
+        picks.append(int(drawn[best]))
+        left = after[best]
+    return candidates[picks]
+
+
+def parallel_seeds(points: DataFrame, k: int, seed: int = 0, rounds: int = 5) -> Centroids:
+    """k initial centroids by k-means|| seeding; fewer only if there are fewer distinct points.
+
+    From one point drawn uniformly, each of a few passes adds ``2 * k`` candidates
+    drawn by their squared distance to the candidates so far.  One more pass
+    weighs every candidate by the points nearest to it, and the k-means++ rule
+    picks k of them.  The number of passes does not depend on k.  Points with a
+    coordinate that is missing or not finite take no part.
+    """
+    finite = [F.abs(F.col(c)) < float("inf") for c in ("x", "y")]  # NaN is the largest value
+    pts = spread(usable_points(points).where(finite[0] & finite[1]).select((F.col("x") + 0.0).alias("x"), (F.col("y") + 0.0).alias("y")))
     try:
-        first = pts.select("x", "y", F.rand(seed * 1_000_003).alias("key")).orderBy("key").limit(1).collect()
-        if not first:
-            return []
-        chosen: Centroids = [(0, float(first[0]["x"]), float(first[0]["y"]))]
-        state = pts.withColumn("d2", F.lit(float("inf")))
-        kept: list[DataFrame] = []
-        for t in range(1, k):
-            _, cx, cy = chosen[-1]
-            dx, dy = F.col("x") - F.lit(cx), F.col("y") - F.lit(cy)
-            d2 = F.least(F.col("d2"), dx * dx + dy * dy)
-            step = state.select("x", "y", d2.alias("d2"))
-            u = F.rand(seed * 1_000_003 + t)
-            keyed = step.withColumn("key", F.when(F.col("d2") > 0, -F.log(u) / F.col("d2")))
-            draw = Observation(f"plus_plus_{t}")
-            observed = keyed.observe(draw, F.min_by(F.struct("x", "y"), F.col("key")).alias("next"))
-            if t % checkpoint_every == 0:
-                state = observed.select("x", "y", "d2").checkpoint(eager=True)
-            else:
-                state = observed.select("x", "y", "d2").persist(StorageLevel.MEMORY_AND_DISK)
-                state.count()
-            for old in kept:
-                old.unpersist()
-            kept = [state]
-            nxt = draw.get["next"]
-            if nxt is None:
-                break
-            chosen.append((t, float(nxt["x"]), float(nxt["y"])))
-        for old in kept:
-            old.unpersist()
-        return chosen
+        first = pts.select("x", "y", F.rand(seed).alias("key")).orderBy("key").limit(1).collect()
+        chosen = [(r["x"], r["y"]) for r in first]
+        for t in range(1, rounds + 1 if chosen else 0):
+            chosen = list(dict.fromkeys(chosen + _sampled_candidates(pts, chosen, 2 * k, seed + t)))
+        if chosen and len(chosen) < k:  # few distinct points: take those that are still missing
+            numbered = [(i, x, y) for i, (x, y) in enumerate(chosen)]
+            rest = assign(pts, numbered).where("distance > 0").select("x", "y").distinct().limit(k - len(chosen)).collect()
+            chosen += [(r["x"], r["y"]) for r in rest]
+        if len(chosen) > k:
+            numbered = [(i, x, y) for i, (x, y) in enumerate(chosen)]
+            near = {r["cid"]: r["count"] for r in assign(pts, numbered).groupBy("cid").count().collect()}
+            weights = np.array([near.get(i, 0) for i in range(len(chosen))], float)
+            chosen = _weighted_plus_plus(np.array(chosen), weights, k, seed).tolist()
+        return [(i, float(x), float(y)) for i, (x, y) in enumerate(chosen)]
     finally:
         pts.unpersist()

@@ -156,3 +156,18 @@ def sampled_product(m: DataFrame, n: DataFrame, fraction: float, seed: int = 0)
     nk = n.where(keep(F.col("i")))
     return (multiply(mk, nk)
             .select("i", "j", (F.col("value") / F.lit(fraction)).alias("value")))
+
+
+def column_similarity(cells: DataFrame) -> DataFrame:
+    """``(col_a, col_b, similarity)``: cosine of every two columns with a non-zero cell in a common row.
+
+    Repeated coordinates add up first.  NULL, NaN and infinite values are ignored.
+    """
+    finite = F.abs(F.col("value")) < float("inf")  # NaN is the largest value
+    summed = sum_cells(cells.where(finite)).where("value <> 0").select("i", "j", "value")
+    norms = summed.groupBy("j").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+    scaled = summed.join(norms, "j").select("i", "j", (F.col("value") / F.col("norm")).alias("value"))
+    left = scaled.select("i", F.col("j").alias("col_a"), F.col("value").alias("a"))
+    right = scaled.select("i", F.col("j").alias("col_b"), F.col("value").alias("b"))
+    return (left.join(right, "i").where("col_a < col_b").groupBy("col_a", "col_b")
+            .agg(F.sum(F.col("a") * F.col("b")).alias("similarity")))

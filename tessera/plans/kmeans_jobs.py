@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tessera.operators import kmeans as km
 from tessera.session import work_dir
+from tessera.sources.coordinates import read_point_lines
 from tessera.sources.sinks import is_complete, list_dirs, write_delimited
 from tessera.sources.tables import SCHEMAS, load
+from tessera.sources.text import read_text_lines
 
 RESULT_SCHEMA = "cid int, x double, y double, n_points bigint"
 _ITER_DIR = re.compile(r"^iteration=(\d+)$")
@@ -39,6 +41,11 @@ def read_points(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     return spark.read.schema(SCHEMAS["points"]).parquet(source)
 
 
+def read_point_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(x, y)`` of every line of ``x,y`` text files; a line that does not parse fails the read."""
+    return read_point_lines(read_text_lines(spark, path)).select("x", "y")
+
+
 def read_centroid_sets(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
@@ -153,13 +160,18 @@ def kmeans_cluster_spread(spark: SparkSession, tables_dir: str, set_name: str =
 
 def kmeans_plus_plus(spark: SparkSession, tables_dir: str, k: int = 100, seed: int = 1,
                      iterations: int = 5) -> DataFrame:
-    """Five Lloyd iterations from k centroids drawn by the k-means++ rule."""
+    """Five Lloyd iterations from k centroids drawn by the k-means++ rule over candidates of a few passes."""
     pts = load(spark, tables_dir, "points")
-    seeds = km.plus_plus_seeds(pts, k, seed)
+    seeds = km.parallel_seeds(pts, k, seed)
     _, stats, _ = km.lloyd(pts, seeds, iterations)
     return _result(spark, stats)
 
 
+def kmeans_parallel_seeds(spark: SparkSession, tables_dir: str, k: int = 100, seed: int = 1) -> DataFrame:
+    """k initial centroids in a number of passes that does not grow with k."""
+    return spark.createDataFrame(km.parallel_seeds(load(spark, tables_dir, "points"), k, seed), "cid int, x double, y double")
+
+
 def approx_kmeans_sample(spark: SparkSession, tables_dir: str, set_name: str = "grid",
                          fraction: float = 0.1, seed: int = 3) -> DataFrame:
     """Five Lloyd iterations on a 10% sample; cluster sizes then counted over all points."""
@@ -206,3 +218,6 @@ KMEANS_ASSIGNMENTS_SQL = _lloyd_sql(5, "SELECT point_id, best.cid AS cid FROM a5
 
 # Each point's nearest 'grid' centroid id (the streaming assignment's answer).
 POINT_ASSIGNMENTS_SQL = _lloyd_sql(1, "SELECT point_id, best.cid AS cid FROM a1")
+
+# Coordinate pairs of the points that have both.
+STORED_POINTS_SQL = "SELECT x, y FROM points WHERE x IS NOT NULL AND y IS NOT NULL"

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parse import comma_fields, parse_int64
 
-# A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A decimal number (optional sign, digits with an optional fraction, optional exponent), NaN or an infinity.
+DECIMAL_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
+
+#: A centroid file with more lines than this is taken for a mistake.
+MOST_CENTROIDS = 100_000
 
 
 def parse_double(token: Column) -> Column:
@@ -55,7 +58,10 @@ def read_point_lines(lines: DataFrame, on_bad: str = "error") -> DataFrame:
 def read_centroid_lines(lines: DataFrame) -> list[tuple[int, float, float]]:
     """An initial centroid list from ``x,y`` lines: cid numbers the lines in order from 0.
 
-    A centroid list is a short, caller-provided file; it is collected.
+    A centroid list is a short, caller-provided file; it is collected, and one of
+    more than ``MOST_CENTROIDS`` lines is refused.
     """
-    rows = read_point_lines(lines).orderBy("path", "line_no").collect()
+    rows = read_point_lines(lines).orderBy("path", "line_no").limit(MOST_CENTROIDS + 1).collect()
+    if len(rows) > MOST_CENTROIDS:
+        raise ValueError(f"more than {MOST_CENTROIDS} centroids")
     return [(i, float(r["x"]), float(r["y"])) for i, r in enumerate(rows)]

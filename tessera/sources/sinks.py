@@ -21,11 +21,6 @@ def as_text(c: str | Column) -> Column:
     return col.cast("string")
 
 
-def delimited_line(columns: Sequence[str | Column], sep: str = ",") -> Column:
-    """``c1<sep>c2...`` as one string column."""
-    return F.concat_ws(sep, *[as_text(c) for c in columns])
-
-
 def styled_line(columns: Sequence[str | Column], style: str) -> Column:
     """A result row rendered in one of the supported text layouts.
 

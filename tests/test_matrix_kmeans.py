@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 
 from conftest import rows_of, sql_rows
-from tessera.functions import geometry
 from tessera.operators import kmeans as km
 from tessera.operators import matrix as mx
 from tessera.plans import kmeans_jobs as kj
@@ -106,18 +105,54 @@ def test_coinciding_centroids_lower_cid_wins(spark, sf001):
     assert km.assign(pts, twin).where("cid = 1").count() == 0
 
 
-def test_inline_and_batch_assignment_agree(spark, sf001):
-    pts = km.usable_points(load(spark, sf001, "points"))
-    grid = kj.centroid_set(load(spark, sf001, "centroid_sets"), "grid")
-    small = grid[:geometry.INLINE_CENTROID_LIMIT]
-    inline = rows_of(km.assign(pts, small).select("point_id", "cid", "distance"))
-    original = geometry.INLINE_CENTROID_LIMIT
-    geometry.INLINE_CENTROID_LIMIT = 0
-    try:
-        batched = rows_of(km.assign(pts, small).select("point_id", "cid", "distance"))
-    finally:
-        geometry.INLINE_CENTROID_LIMIT = original
-    assert inline == batched
+def numpy_lloyd(xy, cents, iterations, tolerance=None):
+    """(cids, centroids, assignment, iterations run); empty clusters are dropped, ties go to the lowest cid."""
+    cid, c = np.array([i for i, _, _ in cents]), np.array([[x, y] for _, x, y in cents])
+    for t in range(1, iterations + 1):
+        best = np.argmin(np.hypot(xy[:, None, 0] - c[None, :, 0], xy[:, None, 1] - c[None, :, 1]), axis=1)
+        keep = np.unique(best)
+        moved = np.array([xy[best == k].mean(axis=0) for k in keep])
+        still = np.abs(moved - c[keep]).max() <= tolerance if tolerance is not None else False
+        cid, c, best = cid[keep], moved, np.searchsorted(keep, best)
+        if still:
+            break
+    return cid, c, best, t
+
+
+def points_and_set(spark, folder, name):
+    xy = load(spark, folder, "points").toPandas().dropna(subset=["x", "y"])[["x", "y"]].to_numpy()
+    return xy, kj.centroid_set(load(spark, folder, "centroid_sets"), name)
+
+
+def test_until_converged_matches_numpy(spark, sf001):
+    xy, cents = points_and_set(spark, sf001, "five")
+    cid, c, best, n = numpy_lloyd(xy, cents, 100, 1e-9)
+    got = kj.kmeans_until_converged(spark, sf001, "five").orderBy("cid").collect()
+    assert [r["cid"] for r in got] == cid.tolist() and {r["iterations"] for r in got} == {n}
+    assert np.allclose([[r["x"], r["y"]] for r in got], c, atol=1e-9)
+    assert [r["n_points"] for r in got] == np.bincount(best).tolist()
+
+
+def test_cluster_spread_matches_numpy(spark, sf001):
+    xy, cents = points_and_set(spark, sf001, "five")
+    cid, c, _, _ = numpy_lloyd(xy, cents, 5)
+    distance = np.hypot(xy[:, None, 0] - c[None, :, 0], xy[:, None, 1] - c[None, :, 1])
+    best, least = distance.argmin(axis=1), distance.min(axis=1)
+    for r in kj.kmeans_cluster_spread(spark, sf001, "five").collect():
+        own = least[best == cid.tolist().index(r["cid"])]
+        assert r["n_points"] == len(own)
+        assert np.allclose([r["mean_distance"], r["max_distance"]], [own.mean(), own.max()], atol=1e-9)
+
+
+def test_sampled_kmeans_covers_all_points_at_little_more_cost(spark, sf001):
+    xy, cents = points_and_set(spark, sf001, "five")
+
+    def cost(c):
+        return np.square(np.hypot(xy[:, None, 0] - c[None, :, 0], xy[:, None, 1] - c[None, :, 1]).min(axis=1)).sum()
+
+    got = kj.approx_kmeans_sample(spark, sf001, "five").collect()
+    assert sum(r["n_points"] for r in got) == len(xy)
+    assert cost(np.array([[r["x"], r["y"]] for r in got])) <= 1.1 * cost(numpy_lloyd(xy, cents, 5)[1])
 
 
 def test_kmeans_matches_numpy_lloyd(spark, sf001):
@@ -161,16 +196,52 @@ def test_assignments_agree_with_final_sizes(spark, sf001):
     assert counts == sizes
 
 
-def test_plus_plus_gives_k_distinct_seeds(spark, sf001):
-    seeds = km.plus_plus_seeds(load(spark, sf001, "points"), 12, seed=5)
-    assert len(seeds) == 12 and len({(x, y) for _, x, y in seeds}) == 12
+def test_parallel_seeds_cost_no_more_than_sequential_ones(spark, sf001):
+    xy, _ = points_and_set(spark, sf001, "five")
+    k, rng, costs = 100, np.random.default_rng(0), []
+    for _ in range(3):
+        left = np.square(xy - xy[rng.integers(len(xy))]).sum(axis=1)
+        for _ in range(k - 1):
+            left = np.minimum(left, np.square(xy - xy[rng.choice(len(xy), p=left / left.sum())]).sum(axis=1))
+        costs.append(left.sum())
+    seeds = np.array([(x, y) for _, x, y in km.parallel_seeds(load(spark, sf001, "points"), k, seed=1)])
+    assert len(np.unique(seeds, axis=0)) == k
+    assert set(map(tuple, seeds)) <= set(map(tuple, xy))
+    assert np.square(xy[:, None] - seeds[None]).sum(axis=2).min(axis=1).sum() <= 1.1 * np.mean(costs)
 
 
-def test_plus_plus_draws_far_points_by_weight(spark):
-    # 500 points near the origin and one far away: after a near first draw the
-    # far point carries almost all the squared-distance weight.
-    rows = [(i, (i % 10) / 100.0, (i // 10) / 100.0) for i in range(500)] + [(999, 1000.0, 1000.0)]
+def test_parallel_seeds_draw_far_points_and_every_distinct_one(spark):
+    # 500 points near the origin, one far away and one without a place.
+    rows = [(i, (i % 10) / 100.0, (i // 10) / 100.0) for i in range(500)] + [(998, float("nan"), 1.0), (999, 1000.0, 1000.0)]
     pts = spark.createDataFrame(rows, "point_id bigint, x double, y double")
-    for seed in range(3):
-        seeds = km.plus_plus_seeds(pts, 2, seed=seed)
-        assert (1000.0, 1000.0) in [(x, y) for _, x, y in seeds]
+    assert (1000.0, 1000.0) in [(x, y) for _, x, y in km.parallel_seeds(pts, 2, seed=1)]
+    few = pts.where("point_id < 3 or point_id = 999")
+    assert len(km.parallel_seeds(few.union(few), 100)) == 4
+    assert km.parallel_seeds(pts.where("point_id < 0"), 5) == []
+
+
+def test_column_similarity_matches_numpy(spark):
+    rows = [(0, 0, 1.0), (0, 1, 2.0), (1, 0, 3.0), (1, 1, 1.0), (1, 1, -2.0), (2, 2, 5.0), (2, 1, 0.0), (0, 3, float("nan")), (3, 2, 1.0), (3, 3, 4.0)]
+    m = np.zeros((4, 4))
+    for i, j, v in rows:
+        m[i, j] += 0 if np.isnan(v) else v
+    got = {(r["col_a"], r["col_b"]): r["similarity"] for r in mx.column_similarity(cells(spark, rows)).collect()}
+    assert set(got) == {(0, 1), (2, 3)}
+    for (a, b), value in got.items():
+        assert np.isclose(value, m[:, a] @ m[:, b] / np.linalg.norm(m[:, a]) / np.linalg.norm(m[:, b]))
+
+
+def test_text_operands_and_points_read_back(spark, scratch):
+    os.makedirs(f"{scratch}/m")
+    os.makedirs(f"{scratch}/p")
+    with open(f"{scratch}/m/a.txt", "w") as f:
+        f.write("1,2,0.1\n1,2,0.1,more\n-3,4,1.0E-300\n5,6,-Infinity\n")
+    with open(f"{scratch}/p/a.txt", "w") as f:
+        f.write("1.5,2\n1.5,2\n")
+    read = mj.read_matrix_files(spark, f"{scratch}/m", f"{scratch}/m")
+    assert rows_of(read.where("matrix = 'M'").drop("matrix")) == [(-3, 4, 1e-300), (1, 2, 0.1), (1, 2, 0.1), (5, 6, float("-inf"))]
+    assert rows_of(kj.read_point_files(spark, f"{scratch}/p")) == [(1.5, 2.0), (1.5, 2.0)]
+    with open(f"{scratch}/p/b.txt", "w") as f:
+        f.write("1.5,two\n")
+    with pytest.raises(Exception, match="unparsable line"):
+        kj.read_point_files(spark, f"{scratch}/p").collect()
