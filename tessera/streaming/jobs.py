@@ -15,14 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.geometry import assign_nearest
-from tessera.functions.timecols import utc_hour_start, whole_seconds_between
+from tessera.functions.timecols import utc_day, utc_hour_start, whole_seconds_between
 from tessera.sources.tables import SCHEMAS
 from tessera.streaming import tables
 
@@ -110,46 +108,26 @@ def start_out_degree(stream: DataFrame, table_dir: str, checkpoint_dir: str) ->
         table_dir, lambda edges: edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n")))).start())
 
 
-TRANSITION_SCHEMA = "id long, old_degree long, new_degree long"
+TRANSITION_SCHEMA = "batch_day date, id bigint, old_degree bigint, new_degree bigint"
 
 
-def _degree_transitions(key, batches, state):
-    """Per vertex and micro-batch: its out-degree before and after the batch."""
-    n = sum(len(b) for b in batches)
-    old = state.get[0] if state.exists else 0
-    state.update((old + n,))
-    yield pd.DataFrame({"id": [key[0]], "old_degree": [old], "new_degree": [old + n]})
+def start_degree_transitions(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """After every micro-batch, write each vertex whose out-degree changed: arrival day, old and new degree.
 
-
-def start_degree_histogram(stream: DataFrame, histogram_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Keep the out-degree histogram up to date, replacing its table after every micro-batch.
-
-    Each vertex's degree is kept in the state store; a batch emits one
-    ``(old, new)`` transition per vertex it touched, so the histogram moves
-    by -1 at the old degree and +1 at the new one.  Work per batch is
-    proportional to the vertices touched, and the histogram (one row per
-    degree value) is small.
+    A vertex's old degree is the largest new one that earlier batches stored for
+    it.  A batch that holds several arrival days gives a row for each.
     """
-    transitions = (_edges(stream).select(F.col("src").alias("id")).groupBy("id")
-                   .applyInPandasWithState(_degree_transitions, TRANSITION_SCHEMA, "degree long",
-                                           "update", GroupStateTimeout.NoTimeout))
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        deltas = (df.select(F.explode(F.array(
-            F.struct(F.col("old_degree").alias("degree"), F.lit(-1).alias("d")),
-            F.struct(F.col("new_degree").alias("degree"), F.lit(1).alias("d")))).alias("t"))
-            .select("t.*").where(F.col("degree") > 0))
-        previous = [d for d in tables.batch_ids(spark, histogram_dir) if d < batch_id]
-        current = deltas.select("degree", F.col("d").cast("bigint").alias("n_vertices"))
-        if previous:
-            current = tables.read_batch(spark, histogram_dir, max(previous)).unionByName(current)
-        hist = (current.groupBy("degree").agg(F.sum("n_vertices").alias("n_vertices"))
-                .where(F.col("n_vertices") > 0))
-        tables.write_batch(hist.coalesce(1), histogram_dir, batch_id)
-
-    return (_sink(transitions, checkpoint_dir, "degree_histogram", "update")
-            .foreachBatch(write).start())
+    def write(edges: DataFrame, batch_id: int) -> None:
+        spark = edges.sparkSession
+        added = edges.groupBy(F.col("src").alias("id"), utc_day(F.col("loaded_at")).alias("batch_day")).agg(F.count("*").alias("n"))
+        earlier = [tables.batch_path(table_dir, i) for i in tables.batch_ids(spark, table_dir) if i < batch_id]
+        stored = spark.read.schema(TRANSITION_SCHEMA).parquet(*earlier) if earlier else spark.createDataFrame([], TRANSITION_SCHEMA)
+        before = stored.groupBy("id").agg(F.max("new_degree").alias("before"))
+        so_far = F.sum("n").over(Window.partitionBy("id").orderBy("batch_day")) + F.coalesce("before", F.lit(0))
+        moved = added.join(before, "id", "left").withColumn("new_degree", so_far)
+        tables.write_batch(moved.select("batch_day", "id", (F.col("new_degree") - F.col("n")).alias("old_degree"), "new_degree"), table_dir, batch_id)
+
+    return _sink(_edges(stream), checkpoint_dir, "degree_transitions").foreachBatch(write).start()
 
 
 def _first_seen(rows: DataFrame) -> DataFrame:
@@ -207,8 +185,16 @@ def read_out_degree(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).groupBy("id").agg(F.sum("n").alias("out_degree"))
 
 
-def read_histogram(spark: SparkSession, histogram_dir: str) -> DataFrame:
-    return tables.last_batch(spark, histogram_dir).select("degree", "n_vertices")
+def read_degree_transitions(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_table(spark, table_dir, TRANSITION_SCHEMA)
+
+
+def read_histogram(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The out-degree histogram that the stored transitions lead to: each moves a vertex from its old degree to the new one."""
+    moves = F.explode(F.array(F.struct(F.col("old_degree").alias("degree"), F.lit(-1).alias("n")),
+                              F.struct(F.col("new_degree").alias("degree"), F.lit(1).alias("n")))).alias("m")
+    moved = read_degree_transitions(spark, table_dir).select(moves).where("m.degree > 0")
+    return moved.groupBy("m.degree").agg(F.sum("m.n").alias("n_vertices")).where("n_vertices > 0")
 
 
 def read_first_seen(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -277,6 +263,14 @@ SELECT src, dst, r.added_at, r.loaded_at, r.feed FROM (
   FROM links WHERE dst IS NOT NULL GROUP BY src, dst)
 """
 
+# Per UTC arrival day and source: its out-degree before and after the day.
+DEGREE_TRANSITIONS_SQL = """
+WITH d AS (SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS batch_day, src AS id, count(*) AS n
+           FROM links WHERE dst IS NOT NULL GROUP BY ALL),
+t AS (SELECT *, CAST(sum(n) OVER (PARTITION BY id ORDER BY batch_day) AS BIGINT) AS new_degree FROM d)
+SELECT batch_day, id, new_degree - n AS old_degree, new_degree FROM t
+"""
+
 # Per feed and arrival hour: rows and the largest observation-to-arrival delay.
 FEED_LAG_SQL = f"""
 SELECT feed, to_timestamp((epoch_us(loaded_at) // {_HOUR_US}) * 3600) AS load_hour, count(*) AS n_rows,

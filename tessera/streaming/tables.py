@@ -57,15 +57,3 @@ def new_rows_writer(table_dir: str, time_col: str) -> Callable[[DataFrame, int],
 def batch_ids(spark: SparkSession, table_dir: str) -> list[int]:
     """Ids of the batches written to a table, in order."""
     return sorted(int(d[len("batch="):]) for d in list_dirs(spark, table_dir) if d.startswith("batch="))
-
-
-def read_batch(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(batch_path(table_dir, batch_id))
-
-
-def last_batch(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The rows of the highest batch of a table that is replaced whole by every batch."""
-    ids = batch_ids(spark, table_dir)
-    if not ids:
-        raise FileNotFoundError(f"no batches under {table_dir}")
-    return read_batch(spark, table_dir, ids[-1])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import rows_of, sql_rows
-from tessera.operators.degree import OUT_DEGREE_SQL
+from tessera.operators.degree import LINK_DEGREE_HISTOGRAM_SQL, OUT_DEGREE_SQL
 from tessera.sources.tables import load
 from tessera.streaming import jobs
 
@@ -28,3 +28,13 @@ def test_a_stale_file_loses_nothing(spark, sf001, duck, scratch, start, read, sq
         links.where(part).repartition(3).write.mode("append").parquet(f"{scratch}/in")
         jobs.run_all([start(jobs.link_stream(spark, f"{scratch}/in", 2), f"{scratch}/table", f"{scratch}/checkpoint")])
     assert rows_of(read(spark, f"{scratch}/table")) == sql_rows(duck, sql)
+
+
+def test_degree_transitions_across_a_restart(spark, sf001, duck, scratch):
+    links = load(spark, sf001, "links")
+    cut = links.selectExpr("CAST(percentile_approx(unix_seconds(loaded_at), 0.5) / 86400 AS BIGINT) * 86400").first()[0]
+    for part in (f"unix_seconds(loaded_at) < {cut}", f"unix_seconds(loaded_at) >= {cut}"):
+        links.where(part).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        jobs.run_all([jobs.start_degree_transitions(jobs.link_stream(spark, f"{scratch}/in"), f"{scratch}/table", f"{scratch}/checkpoint")])
+    assert rows_of(jobs.read_degree_transitions(spark, f"{scratch}/table")) == sql_rows(duck, jobs.DEGREE_TRANSITIONS_SQL)
+    assert rows_of(jobs.read_histogram(spark, f"{scratch}/table")) == sql_rows(duck, LINK_DEGREE_HISTOGRAM_SQL)
