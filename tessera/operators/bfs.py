@@ -76,11 +76,12 @@ def prepare_edges(edges: DataFrame) -> DataFrame:
 
 def multi_source_bfs(edges: DataFrame, seeds: DataFrame, max_rounds: int | None = None,
                      state_dir: str | None = None,
-                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS, within: DataFrame | None = None) -> DataFrame:
     """Reached vertices ``(id, label, depth)`` of a multi-source BFS.
 
     ``edges`` is ``(src, dst)``; ``seeds`` is ``(id, label)``.  With
     ``max_rounds=None`` the search runs until no new vertex is reached.
+    With ``within``, a frame ``(id)``, only its vertices can be reached.
     A run over a ``state_dir`` that already holds saved rounds resumes after
     the last of them within ``max_rounds``; by default a fresh folder is used.
     """
@@ -108,6 +109,8 @@ def multi_source_bfs(edges: DataFrame, seeds: DataFrame, max_rounds: int | None
             rnd += 1
             reached = _read_rounds(spark, state_dir, range(rnd)).select("id")
             new = sent.groupBy(F.col("dst").alias("id")).agg(F.max("label").alias("label")).join(reached, "id", "left_anti")
+            if within is not None:  # after the merge, so a hub target is one row
+                new = new.join(within.select("id"), "id", "left_semi")
             new.select("id", "label", F.lit(rnd).alias("depth")).write.mode("overwrite").parquet(_round_path(state_dir, rnd))
         return _read_rounds(spark, state_dir, range(rnd + 1))
     finally:

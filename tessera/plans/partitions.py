@@ -70,9 +70,9 @@ def partition_listed_or_reached(lines: DataFrame, seeds: DataFrame, rounds: int
 
 def partition_listed(lines: DataFrame, seeds: DataFrame, rounds: int) -> DataFrame:
     """Per-vertex state over listed vertices only; hops use edges into listed vertices."""
-    listed = A.listed_vertices(lines).select("id")
-    edges = A.adjacency_to_edges(lines).join(listed.withColumnRenamed("id", "dst"), "dst", "left_semi")
-    reached = bfs.multi_source_bfs(edges, seed_frame(seeds), rounds)
+    ensure_checkpoint_root(lines.sparkSession)
+    listed = A.listed_vertices(lines).select("id").checkpoint()
+    reached = bfs.multi_source_bfs(A.adjacency_to_edges(lines), seed_frame(seeds), rounds, within=listed)
     return bfs.label_vertices(listed, reached)
 
 
