@@ -13,6 +13,11 @@ that can have a copy are sorted, and each for a whole stretch of windows:
    keeps common prefix lengths and never compares a known prefix again.
 3. Equal suffixes repeat the earliest of them in full.  Suffixes that share an
    anchor but are not equal are compared window by window.
+
+A string that is the anchor of very many places, such as a short line before ever
+other text, would gather all their suffixes in one task.  The windows of such
+anchors travel as hashes instead, spread by hash, and of equal windows in a run
+only the earliest.
 """
 
 from __future__ import annotations
@@ -31,6 +36,13 @@ from tessera.llm.textbytes import RangeHasher, Texts, byte_range_hashes, text_sl
 #: Anchors, and suffixes, that a task holds before it sends a run.
 RUN_ANCHORS = 2_000_000
 RUN_SUFFIXES = 400_000
+#: Hashes of windows with a common anchor that a task holds before it sends them.
+RUN_WINDOWS = 2_000_000
+#: An anchor string with this many places is common.  Tasks report those with a few places in a run.
+COMMON_PLACES = 10_000
+REPORTED_PLACES = 8
+#: No more common anchors than this are kept, the most frequent ones.
+MOST_COMMON = 100_000
 _CHUNK = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
 
@@ -141,6 +153,31 @@ def front_decode(data: bytes) -> tuple[list[bytes], list[int]]:
     return strings, shared
 
 
+def _common_anchors(rows: DataFrame, window: int, gram: int) -> np.ndarray:
+    """Sorted hashes of the anchor strings with so many places that one task should not compare them all."""
+
+    def report(held: list) -> pa.RecordBatch:
+        hashes, counts = np.unique(np.concatenate(held), return_counts=True)
+        often = counts >= REPORTED_PLACES
+        return pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(counts[often])], ["anchor", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting = [], 0
+        for batch in batches:
+            for texts in text_slices(batch.column(0)):
+                held.append(find_anchors(texts, window, gram)[3])
+                waiting += len(held[-1])
+                if waiting >= RUN_ANCHORS:
+                    yield report(held)
+                    held, waiting = [], 0
+        if held:
+            yield report(held)
+
+    counts = rows.select("text").mapInArrow(count, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
+    common = counts.where(F.col("n") >= COMMON_PLACES).orderBy(F.desc("n")).limit(MOST_COMMON).collect()
+    return np.sort(np.array([r["anchor"] for r in common], np.int64).view(np.uint64))
+
+
 def _repeated_anchors(rows: DataFrame, window: int, gram: int, parts: int) -> DataFrame:
     """(id, spans): places of anchors whose string occurs more than once in the corpus."""
 
@@ -213,6 +250,13 @@ def _partial_copies(strings: list[bytes], ids: np.ndarray, starts: np.ndarray, a
     return np.repeat(ids[shared], n)[later], (np.repeat(starts[shared], n) + offset)[later]
 
 
+def _windows_of(texts: Texts, first: np.ndarray, last: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, first byte) of every window of some stretches."""
+    n = last - first + 1
+    place = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+    return RangeHasher(texts.data).hashes(place, window), place
+
+
 def repeated_spans(docs: DataFrame, window: int, gram: int, id_col: str, text_col: str) -> DataFrame:
     """(id, spans): the bytes of each document that lie in a window which also starts earlier."""
     parts = parcels.partitions(docs.sparkSession)
@@ -233,12 +277,35 @@ def repeated_spans(docs: DataFrame, window: int, gram: int, id_col: str, text_co
         yield parcels.parcels(part, ids[order], starts[order], anchors[order].astype(np.uint16), asks=True,
                               extra=lambda items: (items, front_code([strings[i] for i in order[items].tolist()])))
 
+    def earliest_windows(held: list) -> tuple[pa.RecordBatch, tuple]:
+        """The windows that repeat an earlier one, bound for their documents, and (hashes, ids, starts) of the others."""
+        hashes, ids, starts = map(np.concatenate, zip(*held))
+        order = np.lexsort((starts, ids, hashes))
+        hashes, ids, starts = hashes[order], ids[order], starts[order]
+        first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+        return home(ids[~first], starts[~first], np.ones(np.sum(~first), np.int64)), (hashes[first], ids[first], starts[first])
+
+    def send_windows(held: list) -> Iterator[pa.RecordBatch]:
+        again, (hashes, ids, starts) = earliest_windows(held)
+        yield again
+        yield parcels.parcels(parcels.part_of(hashes, parts), ids, starts, hashes, asks=True)
+
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings, held = [], []
+        strings, held, windows, waiting = [], [], [], 0
         for batch in batches:
             row_ids, spans = batch.column(0).to_numpy(), batch.column(2).to_pylist()
             for texts in text_slices(batch.column(1)):
                 anchor, first, last, hashes = _open_suffixes(texts, spans[texts.first_row:texts.first_row + len(texts)], window, gram)
+                spread = np.isin(hashes, common.value)
+                if spread.any():
+                    found, place = _windows_of(texts, first[spread], last[spread], window)
+                    row = np.searchsorted(texts.bounds, place, "right") - 1
+                    windows.append((found, row_ids[texts.first_row + row], place - texts.bounds[row]))
+                    waiting += len(found)
+                    if waiting >= RUN_WINDOWS:
+                        yield from send_windows(windows)
+                        windows, waiting = [], 0
+                    anchor, first, last, hashes = anchor[~spread], first[~spread], last[~spread], hashes[~spread]
                 row = np.searchsorted(texts.bounds, first, "right") - 1
                 data = texts.data.tobytes()
                 strings += [data[a:b] for a, b in zip(first.tolist(), (last + window).tolist())]
@@ -248,8 +315,14 @@ def repeated_spans(docs: DataFrame, window: int, gram: int, id_col: str, text_co
                     strings, held = [], []
         if strings:
             yield from send(strings, held)
+        if windows:
+            yield from send_windows(windows)
 
     def settle(asked: list[dict]) -> Iterator[pa.RecordBatch]:
+        windows = [(hashes, ids, starts) for ids, starts, hashes in (parcels.opened(row, np.uint64) for row in asked if row["extra"] is None)]
+        if windows:
+            yield earliest_windows(windows)[0]
+        asked = [row for row in asked if row["extra"] is not None]
         if not asked:
             return
         runs = [front_decode(row["extra"]) for row in asked]
@@ -272,6 +345,7 @@ def repeated_spans(docs: DataFrame, window: int, gram: int, id_col: str, text_co
         found_ids, found = _partial_copies([flat[i] for i in one.tolist()], ids[one], starts[one], anchors[one], window, gram)
         yield home(found_ids, found, np.ones(len(found), np.int64))
 
+    common = docs.sparkSession.sparkContext.broadcast(_common_anchors(rows, window, gram))
     anchored = rows.join(_repeated_anchors(rows, window, gram, parts), "id")
     return parcels.gather_spans(parcels.exchange(anchored.mapInArrow(sort_suffixes, parcels.COLUMNS), settle, parts), parts)
 

@@ -115,6 +115,34 @@ def test_repeated_bytes(docs, texts):
     assert {r["doc_id"]: r["text"] for r in left.collect()} == {i: None if texts[i] is None else t.decode(errors="ignore") for i, t in expected.items()}
 
 
+def brute_kept(texts: list[str]) -> dict[int, bytes]:
+    seen, kept = set(), {}
+    for i, text in enumerate(texts):
+        data, gone = text.encode(), np.zeros(len(text.encode()), bool)
+        for k in range(len(data) - 99):
+            gone[k:k + 100] |= data[k:k + 100] in seen
+            seen.add(data[k:k + 100])
+        kept[i] = np.frombuffer(data, np.uint8)[~gone].tobytes()
+    return kept
+
+
+def test_a_common_line_is_compared_in_many_tasks(spark, monkeypatch):
+    # Made-up texts: one line before ever other text, and a few whole copies.
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(list("abcdefgh "), 90)) + "\nread more about this on our pages and tell all your friends\n"
+             + "".join(rng.choice(list("abcdefgh "), 90)) for _ in range(400)]
+    texts += texts[:20]
+    sent, exchange = [], suffixes.parcels.exchange
+    monkeypatch.setattr(suffixes.parcels, "exchange", lambda items, *more: sent.append(items) or exchange(items, *more))
+    monkeypatch.setattr(suffixes, "COMMON_PLACES", 50, raising=False)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r["doc_id"]: bytes(r["kept"]) for r in suffixes.remove_repeated_text(frame).collect()} == brute_kept(texts)
+    size = {}
+    for r in sent[-1].where("asks").collect():
+        size[r["part"]] = size.get(r["part"], 0) + len(r["marks"])
+    assert max(size.values()) < 0.3 * sum(size.values())
+
+
 def test_merge_of_front_coded_runs():
     rng = np.random.default_rng(1)
     runs = [sorted(bytes(rng.integers(97, 99, int(n))) for n in rng.integers(0, 12, size)) for size in (40, 1, 17, 60, 5)]
