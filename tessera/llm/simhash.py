@@ -174,8 +174,15 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
                      text_col: str = "text") -> DataFrame:
     """The documents without near duplicates of smaller id, with all their columns.
 
-    Rows that share an id count as one document, and rows without an id stay.
+    Rows that share an id count as one document, of which the row with the longest
+    text stays.  Rows without an id all stay.
     """
     found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
     dropped = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    kept = docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    several = found.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col)
+    if several.isEmpty():
+        return kept
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length(text_col), F.col(text_col)))
+    once = kept.join(several, id_col, "left_semi").groupBy(id_col).agg(longest.alias("row")).select("row.*")
+    return kept.join(several, id_col, "left_anti").select(*docs.columns).union(once)

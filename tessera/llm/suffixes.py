@@ -246,8 +246,18 @@ def _partial_copies(strings: list[bytes], ids: np.ndarray, starts: np.ndarray, a
     place = np.repeat(np.cumsum(sizes) - sizes, n) + offset
     hashes = byte_range_hashes(np.frombuffer(b"".join(chosen), np.uint8), place, place + window)
     order = np.argsort(hashes, kind="stable")
-    later = order[1:][hashes[order[1:]] == hashes[order[:-1]]]
-    return np.repeat(ids[shared], n)[later], (np.repeat(starts[shared], n) + offset)[later]
+    ids, starts, hashes = np.repeat(ids[shared], n)[order], (np.repeat(starts[shared], n) + offset)[order], hashes[order]
+    later = _elsewhere(np.concatenate([[True], hashes[1:] != hashes[:-1]]), ids, starts)
+    return ids[later], starts[later]
+
+
+def _elsewhere(first: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which items of groups lie at another place than the first of their group.
+
+    A row that is there twice has every place twice, and is no copy of itself.
+    """
+    lead = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
+    return (ids != ids[lead]) | (starts != starts[lead])
 
 
 def _windows_of(texts: Texts, first: np.ndarray, last: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -271,7 +281,7 @@ def repeated_spans(docs: DataFrame, window: int, gram: int, id_col: str, text_co
         place = np.lexsort((starts, ids)).tolist()
         order = np.array(sorted(place, key=strings.__getitem__), np.int64)
         known = np.array([False, *(strings[a] == strings[b] for a, b in zip(order.tolist(), order[1:].tolist()))])
-        again, order = order[known], order[~known]
+        again, order = order[_elsewhere(~known, ids[order], starts[order])], order[~known]
         yield home(ids[again], starts[again], np.array([len(strings[i]) for i in again.tolist()], np.int64) - window + 1)
         part = parcels.part_of(hashes[order], parts)
         yield parcels.parcels(part, ids[order], starts[order], anchors[order].astype(np.uint16), asks=True,
@@ -283,7 +293,8 @@ def repeated_spans(docs: DataFrame, window: int, gram: int, id_col: str, text_co
         order = np.lexsort((starts, ids, hashes))
         hashes, ids, starts = hashes[order], ids[order], starts[order]
         first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-        return home(ids[~first], starts[~first], np.ones(np.sum(~first), np.int64)), (hashes[first], ids[first], starts[first])
+        again = _elsewhere(first, ids, starts)
+        return home(ids[again], starts[again], np.ones(np.sum(again), np.int64)), (hashes[first], ids[first], starts[first])
 
     def send_windows(held: list) -> Iterator[pa.RecordBatch]:
         again, (hashes, ids, starts) = earliest_windows(held)
@@ -339,7 +350,7 @@ def repeated_spans(docs: DataFrame, window: int, gram: int, id_col: str, text_co
         rank = np.lexsort((starts[order], ids[order], group))
         order, earliest = order[rank], np.concatenate([[True], np.diff(group[rank]) != 0])
         flat = [s for strings, _ in runs for s in strings]
-        again = order[~earliest]
+        again = order[_elsewhere(earliest, ids[order], starts[order])]
         yield home(ids[again], starts[again], np.array([len(flat[i]) for i in again.tolist()], np.int64) - window + 1)
         one = order[earliest]
         found_ids, found = _partial_copies([flat[i] for i in one.tolist()], ids[one], starts[one], anchors[one], window, gram)
@@ -359,7 +370,8 @@ def remove_repeated_text(docs: DataFrame, window: int = 100, gram: int = 30, id_
     left.  Returns the id, ``n_bytes``, ``removed`` (the maximal removed byte
     intervals, end excluded) and ``kept`` (the remaining bytes; a cut may split a
     character).  A null text is empty.  Rows with a null id stay whole and are
-    nobody's copies; ids are expected to be unique.
+    nobody's copies.  A row that is there twice counts as one document and is cut
+    alike both times; different texts are expected to have different ids.
     """
     found = repeated_spans(docs, window, gram, id_col, text_col)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).join(found, "id", "left")

@@ -237,3 +237,16 @@ def test_null_and_repeated_ids(spark):
         assert sorted(str(r["doc_id"]) for r in frame.collect()) == ["1", "1", "2", "None"]
     kept = {r["doc_id"]: hashlib.sha256(r["text"].encode()).hexdigest() for r in repeats.remove_repeated_windows(rows).collect()}
     assert kept[None] == kept[1] != kept[2]
+
+
+def test_a_row_loaded_twice_keeps_its_text(spark):
+    # Made-up texts, each stored twice, in other partitions; the last is also a copy under another id.
+    rng = np.random.default_rng(9)
+    texts = ["".join(rng.choice(list("abcdefgh "), 400)) for _ in range(6)]
+    rows = [*enumerate(texts), *enumerate(texts), (6, texts[5]), (None, texts[0]), (None, texts[0])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    for partitions in (1, 5):
+        left = suffixes.drop_repeated_text(frame.repartition(partitions)).collect()
+        assert sorted((str(r["doc_id"]), r["text"]) for r in left) == sorted((str(i), "" if i == 6 else t) for i, t in rows)
+    once = simhash.keep_one_of_each(frame).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in once) == sorted([*((str(i), t) for i, t in enumerate(texts)), *[("None", texts[0])] * 2])
