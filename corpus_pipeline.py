@@ -17,7 +17,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def language_id(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a clear language, learned from the labelled ones."""
+    """Drop documents without a clear language, learned from the labelled ones; without any label all stay."""
     return languages.keep_identified(docs, languages.fit(docs))
 
 

@@ -215,7 +215,12 @@ def _guarded(column: pa.Array, model: LanguageModel, penalty: float) -> tuple[np
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5, text_col: str = "text",
                     penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """The documents with a clear language, with all their columns and in one pass over the table."""
+    """The documents with a clear language, with all their columns and in one pass over the table.
+
+    A model that knows no language, as from a table without labels, rejects nothing.
+    """
+    if not model.languages:
+        return docs
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -212,6 +212,11 @@ def test_languages_and_spans(spark):
     assert 0.6 < found[0]["score"] < 0.9 and found[3]["score"] == 0
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    frame = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert languages.keep_identified(frame, languages.fit(frame)).collect() == frame.collect()
+
+
 def test_sampled_pieces_round_trip(docs, texts):
     def encode(frame, seed):
         return {r["doc_id"]: r["piece_ids"] for r in pieces.encode_sampled(frame, MODEL, seed).collect()}
