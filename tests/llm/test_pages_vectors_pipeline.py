@@ -18,6 +18,15 @@ def test_page_markup():
     assert [b for b, _ in pages.page_blocks(source)] == ["A & B", "One two three four", "i1", "i2", "tail <x>"]
 
 
+def test_class_names_do_not_drop_articles():
+    for wrapper in ("site-content has-sidebar", "layout no-sidebar", "social", "search"):
+        for own in ("post category-social", "social"):
+            source = f"""<div class="{wrapper}"><article class="{own}"><p>Text<div class="share-buttons">Share</div>
+                <div id="comments"><article class="comment">Me too</article></div></article></div><div class="sidebar">s</div>"""
+            assert pages.page_blocks(source) == [("Text", True)], (wrapper, own)
+    assert pages.page_blocks('<div class="layout no-sidebar"><p>Text</p><div class="a sidebar">s</div></div>') == [("Text", False)]
+
+
 def test_host_boilerplate_goes_and_articles_stay(spark):
     body = [f"<div>{MENU}</div><p>only page {i} says this</p>" for i in range(4)]
     marked = "".join(f"<article><p>{MENU}</p></article>" for _ in range(1))
