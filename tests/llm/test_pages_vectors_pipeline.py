@@ -37,6 +37,16 @@ def test_host_boilerplate_goes_and_articles_stay(spark):
     assert pages.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_near_copies_of_a_page_keep_their_text():
+    # Made-up pages of one host: a notice in four versions, and others with the same menu.
+    rng = np.random.default_rng(6)
+    notice = [f"{' '.join(f'w{i}' for i in range(40))} on day {day} {' '.join(f'v{i}' for i in range(40))}" for day in range(4)]
+    texts = notice + [" ".join(f"u{i}" for i in rng.integers(0, 10 ** 6, 60)) for _ in range(3)]
+    blocks = [b for t in texts for b in (MENU, t)]
+    block, covered = pages.repeated_words(blocks, np.repeat(np.arange(len(texts)), 2))
+    assert (covered == (block % 2 == 0)).all()
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [rng.normal(size=8).tolist() for _ in range(300)]
