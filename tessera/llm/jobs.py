@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import languages, packing, pages, pieces, quality, repeats, simhash, suffixes, tokens, topk
+from tessera.llm import codes, languages, packing, pages, pieces, quality, repeats, simhash, suffixes, tokens, topk, whitening
 from tessera.sources.tables import load
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -52,6 +52,16 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topk.search(load(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored vector on its 32 strongest components, each with variance one."""
+    return whitening.whiten(load(spark, tables_dir, "embeddings"), components=32, scale=64)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of 16 bytes for every stored vector, with its error and that of its label."""
+    return codes.compress(load(spark, tables_dir, "embeddings"), parts=16, entries=64, rounds=2, scale=256)
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint over four-word shingles, and its group within 4 differing bits."""
     found = simhash.near_duplicates(load(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
