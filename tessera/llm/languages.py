@@ -8,6 +8,7 @@ document's language is the one that holds most of its letters.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +30,7 @@ SCRIPT_NAMES = list(dict.fromkeys(name for name, _, _ in SCRIPTS))
 BINS = 1 << 16
 SWITCH_PENALTY = 12.0
 RULED_OUT = -50.0
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -210,7 +211,17 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
 def _guarded(column: pa.Array, model: LanguageModel, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     if not model.languages:
         return np.full(len(column), -1), np.zeros(len(column))
-    return _predict(column, model, penalty)
+    found = _predict(column, model, penalty)
+    release_memory()
+    return found
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system; Python workers live on after their task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5, text_col: str = "text",
