@@ -105,7 +105,31 @@ def start_point_assign(points: DataFrame, centroids: Sequence[tuple[int, float,
 def start_out_degree(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Keep ``(id, out_degree)`` up to date; each batch records the edges it adds per vertex."""
     return (_sink(_edges(stream), checkpoint_dir, "out_degree").foreachBatch(tables.summary_writer(
-        table_dir, lambda edges: edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n")))).start())
+        table_dir, lambda edges: edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n")), _add_counts)).start())
+
+
+def _add_counts(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+ACTIVITY_SCHEMA = "id bigint, n_batches bigint, n_edges bigint, first_added_at timestamp, last_added_at timestamp"
+
+
+def _activity(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("src").alias("id")).agg(F.lit(1).cast("bigint").alias("n_batches"), F.count("*").alias("n_edges"),
+                                                       F.min("added_at").alias("first_added_at"), F.max("added_at").alias("last_added_at"))
+
+
+def combine_activity(summaries: DataFrame) -> DataFrame:
+    """One row per vertex from any number of summaries of its activity."""
+    return summaries.groupBy("id").agg(F.sum("n_batches").alias("n_batches"), F.sum("n_edges").alias("n_edges"),
+                                       F.min("first_added_at").alias("first_added_at"), F.max("last_added_at").alias("last_added_at"))
+
+
+def start_activity(stream: DataFrame, table_dir: str, checkpoint_dir: str, compact_every: int = tables.COMPACT_EVERY) -> StreamingQuery:
+    """Summarise each batch's edges per source vertex, and merge the summaries into a base as they pile up."""
+    return (_sink(_edges(stream), checkpoint_dir, "activity")
+            .foreachBatch(tables.summary_writer(table_dir, _activity, combine_activity, compact_every)).start())
 
 
 TRANSITION_SCHEMA = "batch_day date, id bigint, old_degree bigint, new_degree bigint"
@@ -118,7 +142,7 @@ def start_degree_transitions(stream: DataFrame, table_dir: str, checkpoint_dir:
     it.  A batch that holds several arrival days gives a row for each.
     """
     def write(edges: DataFrame, batch_id: int) -> None:
-        spark = edges.sparkSession
+        spark = tables.batch_session(edges)
         added = edges.groupBy(F.col("src").alias("id"), utc_day(F.col("loaded_at")).alias("batch_day")).agg(F.count("*").alias("n"))
         earlier = [tables.batch_path(table_dir, i) for i in tables.batch_ids(spark, table_dir) if i < batch_id]
         stored = spark.read.schema(TRANSITION_SCHEMA).parquet(*earlier) if earlier else spark.createDataFrame([], TRANSITION_SCHEMA)
@@ -137,7 +161,7 @@ def _first_seen(rows: DataFrame) -> DataFrame:
 def start_first_seen(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Keep ``(id, first_seen)``: the least ``added_at`` of each endpoint, late rows included."""
     ends = _edges(stream).select(F.explode(F.array("src", "dst")).alias("id"), F.col("added_at").alias("first_seen"))
-    return (_sink(ends, checkpoint_dir, "first_seen").foreachBatch(tables.summary_writer(table_dir, _first_seen)).start())
+    return (_sink(ends, checkpoint_dir, "first_seen").foreachBatch(tables.summary_writer(table_dir, _first_seen, _first_seen)).start())
 
 
 def _first_sightings(edges: DataFrame) -> DataFrame:
@@ -148,7 +172,7 @@ def _first_sightings(edges: DataFrame) -> DataFrame:
 def start_dedup_edges(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Keep one row per edge: the sighting with the least (added_at, loaded_at, feed)."""
     return (_sink(_edges(stream), checkpoint_dir, "dedup_edges")
-            .foreachBatch(tables.summary_writer(table_dir, _first_sightings)).start())
+            .foreachBatch(tables.summary_writer(table_dir, _first_sightings, _first_sightings)).start())
 
 
 def _lag_by_hour(rows: DataFrame) -> DataFrame:
@@ -182,7 +206,18 @@ def start_hourly_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str)
 
 
 def read_out_degree(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).groupBy("id").agg(F.sum("n").alias("out_degree"))
+    return _add_counts(tables.read_summaries(spark, table_dir)).withColumnRenamed("n", "out_degree")
+
+
+def read_activity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per source vertex: batches that list it, edges, first and last observation; the same whatever has been merged."""
+    return combine_activity(tables.read_summaries(spark, table_dir, ACTIVITY_SCHEMA))
+
+
+def read_merged_activity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Merge what is left after the stream has ended, and return the base as it is stored."""
+    tables.compact(spark, table_dir, combine_activity)
+    return tables.read_summaries(spark, table_dir, ACTIVITY_SCHEMA)
 
 
 def read_degree_transitions(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -198,11 +233,11 @@ def read_histogram(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def read_first_seen(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _first_seen(spark.read.parquet(table_dir))
+    return _first_seen(tables.read_summaries(spark, table_dir))
 
 
 def read_dedup_edges(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _first_sightings(spark.read.parquet(table_dir)).select(*LINK_COLUMNS)
+    return _first_sightings(tables.read_summaries(spark, table_dir)).select(*LINK_COLUMNS)
 
 
 def read_feed_lag(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -271,6 +306,13 @@ t AS (SELECT *, CAST(sum(n) OVER (PARTITION BY id ORDER BY batch_day) AS BIGINT)
 SELECT batch_day, id, new_degree - n AS old_degree, new_degree FROM t
 """
 
+# Per source: arrival days with an edge, edges, and their least and greatest observation time.
+SOURCE_ACTIVITY_SQL = """
+SELECT src AS id, count(DISTINCT CAST(timezone('UTC', loaded_at) AS DATE)) AS n_batches, count(*) AS n_edges,
+       min(added_at) AS first_added_at, max(added_at) AS last_added_at
+FROM links WHERE dst IS NOT NULL GROUP BY src
+"""
+
 # Per feed and arrival hour: rows and the largest observation-to-arrival delay.
 FEED_LAG_SQL = f"""
 SELECT feed, to_timestamp((epoch_us(loaded_at) // {_HOUR_US}) * 3600) AS load_hour, count(*) AS n_rows,
