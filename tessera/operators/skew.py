@@ -74,3 +74,27 @@ def join_salting_hot_keys(big: DataFrame, small: DataFrame, big_key: str, small_
     repeated = salted_lookup(lookup, "_join_key", hot).withColumnRenamed("_salt", "_lookup_salt")
     joined = salted_rows(big, big_key, hot).join(repeated, same_key & (F.col("_salt") == F.col("_lookup_salt")), how)
     return joined.drop("_join_key", "_salt", "_lookup_salt")
+
+
+#: A lookup side of at most this many counted rows is sent to all tasks.
+BROADCAST_ROWS = 1_000_000
+
+
+class EdgeJoin:
+    """Joins of one stored edge table with lookup rows whose number is known.
+
+    Few rows are broadcast; more are joined by shuffle, with the edges' hot keys
+    salted.  Hot keys are looked for once a key, and only if a join needs them.
+    """
+
+    def __init__(self, edges: DataFrame, broadcast_rows: int | None = None):
+        self.edges, self.limit, self.hot = edges, BROADCAST_ROWS if broadcast_rows is None else broadcast_rows, {}
+
+    def __call__(self, lookup: DataFrame, edge_key: str, lookup_key: str, rows: int) -> DataFrame:
+        """The edges that have a lookup row, with its other columns."""
+        if rows <= self.limit:
+            lookup = lookup.withColumnRenamed(lookup_key, "_join_key")
+            return self.edges.join(F.broadcast(lookup), F.col(edge_key) == F.col("_join_key")).drop("_join_key")
+        if edge_key not in self.hot:
+            self.hot[edge_key] = hot_keys(self.edges, edge_key)
+        return join_salting_hot_keys(self.edges, lookup, edge_key, lookup_key, self.hot[edge_key])

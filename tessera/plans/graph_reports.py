@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.timecols import utc_day
 from tessera.operators import degree as deg
 from tessera.operators import pagerank as pr
-from tessera.operators import strong, triangles
+from tessera.operators import arrival, cores, neighbourhoods, strong, triangles
 from tessera.sources.tables import load
 
 
@@ -86,3 +86,19 @@ def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def strong_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strongly connected component (named by its largest id) of every vertex."""
     return strong.strong_components(_edges(spark, tables_dir))
+
+
+def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-core number of every vertex, to find the dense centre of the graph."""
+    return cores.core_numbers(_edges(spark, tables_dir))
+
+
+def earliest_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When something that starts with the busiest source's first edge can reach each vertex."""
+    edges = _edges(spark, tables_dir, "src", "dst", "added_at").withColumnRenamed("added_at", "at")
+    return arrival.earliest_arrival(edges, arrival.first_departure(edges))
+
+
+def neighbourhood_function(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of vertex pairs within 0, 1, 2, ... hops."""
+    return neighbourhoods.neighbourhood_function(_edges(spark, tables_dir))
