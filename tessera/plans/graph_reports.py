@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tessera.functions.timecols import utc_day
 from tessera.operators import degree as deg
 from tessera.operators import pagerank as pr
-from tessera.operators import arrival, cores, neighbourhoods, strong, triangles
+from tessera.operators import arrival, betweenness, cores, neighbourhoods, strong, triangles
+from tessera.sources.adjacency import lowest_hash_vertices
 from tessera.sources.tables import load
 
 
@@ -102,3 +103,9 @@ def earliest_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 def neighbourhood_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of vertex pairs within 0, 1, 2, ... hops."""
     return neighbourhoods.neighbourhood_function(_edges(spark, tables_dir))
+
+
+def sampled_betweenness(spark: SparkSession, tables_dir: str, k: int = 20, salt: str = "0") -> DataFrame:
+    """How many shortest paths pass through each vertex, estimated from ``k`` sources chosen by a salted hash."""
+    edges = _edges(spark, tables_dir)
+    return betweenness.betweenness(edges, lowest_hash_vertices(deg.vertex_set(edges), k, salt))

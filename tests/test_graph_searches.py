@@ -9,8 +9,10 @@ import pytest
 
 from conftest import rows_of
 from tessera.operators.arrival import earliest_arrival, first_departure
+from tessera.operators.betweenness import betweenness
 from tessera.operators.cores import core_numbers
 from tessera.operators.neighbourhoods import neighbourhood_function
+from tessera.plans import vertex_layout
 
 EDGES = "src bigint, dst bigint"
 
@@ -88,3 +90,55 @@ def test_neighbourhood_sizes(spark, broadcast_rows):
     assert [t for t, _ in found] == list(range(len(found))) and len(found) <= len(exact)
     assert all(abs(n - exact[t]) <= 0.05 * exact[t] for t, n in found) and found[-1][1] > 0.95 * exact[-1]
     assert neighbourhood_function(spark.createDataFrame([], EDGES)).count() == 0
+
+
+def shares_of_paths(edges, sources):
+    """Betweenness by listing every shortest path."""
+    out = {}
+    for a, b in set(edges):
+        out.setdefault(a, set()).add(b)
+    vertices = {v for e in edges for v in e}
+    total = dict.fromkeys(vertices, 0.0)
+    for s in sources:
+        paths, level = {s: [[s]]}, {s: [[s]]}
+        while level:
+            nxt = {}
+            for v, own in level.items():
+                for w in out.get(v, ()):
+                    if w not in paths:
+                        nxt.setdefault(w, []).extend(p + [w] for p in own)
+            paths |= nxt
+            level = nxt
+        for t, own in paths.items():
+            for path in own:
+                for v in path[1:-1]:
+                    total[v] += len(vertices) / len(sources) / len(own)
+    return total
+
+
+@pytest.mark.parametrize("broadcast_rows, share", [(None, 1), (-1, 4)])
+def test_betweenness_matches_listed_paths(spark, broadcast_rows, share):
+    edges = random_edges(4, 40, 70)
+    sources = sorted({v for e in edges for v in e})[::share]
+    found = betweenness(spark.createDataFrame(edges, EDGES), spark.createDataFrame([(s,) for s in sources], "id bigint"), broadcast_rows)
+    assert dict(rows_of(found)) == pytest.approx(shares_of_paths(edges, sources))
+    assert betweenness(spark.createDataFrame([], EDGES), spark.createDataFrame([], "id bigint")).count() == 0
+
+
+def test_tables_by_vertex_join_in_place(spark, scratch):
+    edges = spark.createDataFrame(random_edges(5, 50, 200), EDGES)
+    stored = vertex_layout.store_graph(edges, scratch, buckets=4)
+    before = [rows_of(t) for t in stored]
+    for again in (False, True):
+        stored = vertex_layout.store_graph(edges, scratch, buckets=4) if again else stored
+        plan = vertex_layout.with_source_degree(*stored)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "SortMergeJoin" in plan
+        assert [rows_of(t) for t in stored] == before
+    # A session that does not know the tables finds them by their folder.
+    for table in (vertex_layout.EDGE_TABLE, vertex_layout.DEGREE_TABLE):
+        spark.sql(f"DROP TABLE {table}")
+    opened = vertex_layout.open_graph(spark.newSession(), scratch, buckets=4)
+    assert [rows_of(t) for t in opened] == before
+    assert "Exchange" not in vertex_layout.with_source_degree(*opened)._jdf.queryExecution().executedPlan().toString()
+    for table in (vertex_layout.EDGE_TABLE, vertex_layout.DEGREE_TABLE):
+        spark.sql(f"DROP TABLE {table}")
