@@ -11,6 +11,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import density
 from tessera.operators import kmeans as km
 from tessera.session import work_dir
 from tessera.sources.coordinates import read_point_lines
@@ -184,6 +185,11 @@ def approx_kmeans_sample(spark: SparkSession, tables_dir: str, set_name: str = "
         "cid", "x", "y", F.coalesce("n_points", F.lit(0)).cast("bigint").alias("n_points"))
 
 
+def density_clusters(spark: SparkSession, tables_dir: str, radius: float = 1.0, min_points: int = 5) -> DataFrame:
+    """Groups of points of any shape with ``min_points`` or more within ``radius``, and the outliers."""
+    return density.density_clusters(load(spark, tables_dir, "points"), radius, min_points)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _lloyd_sql(iterations: int, select: str, set_name: str = "grid") -> str:
