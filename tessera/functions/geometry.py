@@ -2,7 +2,7 @@
 
 Centroid sets are small (k rows, fixed by the caller, never grown by the data), so
 they travel with the plan and each point finds its nearest centroid with no join.
-Arrow batches of points are scored with NumPy, as an n-by-k distance matrix.
+Arrow batches of points are scored with NumPy, in slices of bounded size however many centroids there are.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 
+#: Distances that one slice of points takes at most, unless there are more centroids than this.
+SLICE_DISTANCES = 1 << 20
+
+
 def assign_nearest(points: DataFrame, centroids: Sequence[tuple[int, float, float]],
                    x: str = "x", y: str = "y") -> DataFrame:
     """``points`` plus ``cid`` and ``distance`` of the nearest centroid (ties: lowest cid).
@@ -28,16 +32,20 @@ def assign_nearest(points: DataFrame, centroids: Sequence[tuple[int, float, floa
     cids = np.array([c for c, _, _ in cents], dtype=np.int32)
     cxs = np.array([v for _, v, _ in cents], dtype=np.float64)
     cys = np.array([v for _, _, v in cents], dtype=np.float64)
+    step = max(1, SLICE_DISTANCES // len(cents))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            dx = b[x].to_numpy(dtype=np.float64)[:, None] - cxs
-            dy = b[y].to_numpy(dtype=np.float64)[:, None] - cys
-            dist = np.sqrt(dx * dx + dy * dy)
-            best = np.argmin(dist, axis=1)  # first minimum: the lowest cid
+            px, py = b[x].to_numpy(dtype=np.float64), b[y].to_numpy(dtype=np.float64)
+            best, distance = np.zeros(len(b), np.int64), np.zeros(len(b))
+            for i in range(0, len(b), step):
+                dx, dy = px[i:i + step, None] - cxs, py[i:i + step, None] - cys
+                dist = np.sqrt(dx * dx + dy * dy)
+                best[i:i + step] = np.argmin(dist, axis=1)  # first minimum: the lowest cid
+                distance[i:i + step] = dist.min(axis=1)
             b = b.copy()
             b["cid"] = cids[best]
-            b["distance"] = dist[np.arange(len(best)), best]
+            b["distance"] = distance
             yield b
 
     base = points.drop("cid", "distance")

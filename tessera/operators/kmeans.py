@@ -38,7 +38,9 @@ def collect_centroids(centroid_df: DataFrame) -> Centroids:
 
 
 def assign(points: DataFrame, centroids: Sequence[tuple[int, float, float]]) -> DataFrame:
-    """Add ``cid`` and ``distance`` of each point's nearest centroid."""
+    """Add ``cid`` and ``distance`` of each point's nearest centroid; without centroids no point has one, and none is returned."""
+    if not centroids:
+        return points.limit(0).withColumns({"cid": F.lit(0), "distance": F.lit(0.0)})
     return assign_nearest(points, centroids)
 
 
@@ -102,14 +104,14 @@ def lloyd(points: DataFrame, centroids: Centroids, iterations: int = 5,
 
 
 def cost_by_iteration(points: DataFrame, centroids: Centroids, iterations: int = 5) -> list[tuple[int, float, int]]:
-    """``(iteration, cost, n_clusters)``: assignment cost before each move."""
+    """``(iteration, cost, n_clusters)``: assignment cost before each move; 0 in every iteration if no point is usable."""
     out: list[tuple[int, float, int]] = []
 
     def record(t: int, stats: list[dict]) -> None:
         out.append((t, float(sum(s["cost"] for s in stats)), len(stats)))
 
     lloyd(points, centroids, iterations, on_iteration=record)
-    return out
+    return out + [(t, 0.0, 0) for t in range(len(out) + 1, iterations + 1)]
 
 
 def cluster_spread(points: DataFrame, centroids: Centroids) -> DataFrame:

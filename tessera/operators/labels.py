@@ -78,13 +78,11 @@ def label_candidates(state: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def update_labels(state: DataFrame, merged: DataFrame) -> DataFrame:
-    """Only an unassigned vertex takes its merged message; messages to unknown ids are dropped."""
+    """Only an unassigned vertex takes its merged message; messages to unknown ids are dropped, other columns stay."""
     m = merged.select("id", F.col("label").alias("m_label"), F.col("depth").alias("m_depth"))
-    joined = state.join(m, "id", "left")
     take = (F.col("label") == UNASSIGNED) & F.col("m_label").isNotNull()
-    return joined.select("id",
-                         F.when(take, F.col("m_label")).otherwise(F.col("label")).alias("label"),
-                         F.when(take, F.col("m_depth")).otherwise(F.col("depth")).alias("depth"))
+    return state.join(m, "id", "left").withColumns({"label": F.when(take, F.col("m_label")).otherwise(F.col("label")),
+                                                    "depth": F.when(take, F.col("m_depth")).otherwise(F.col("depth"))}).drop("m_label", "m_depth")
 
 
 def propagate(state: DataFrame, edges: DataFrame,
@@ -96,20 +94,22 @@ def propagate(state: DataFrame, edges: DataFrame,
 
     Defaults spread labels: messages carry ``(label, depth + 1)``, merge keeps
     the largest label per vertex at the least depth, and update lets only
-    unassigned vertices take a label.  The state is checkpointed every round
-    and only the number of changed vertices reaches the driver.
+    unassigned vertices take a label.  ``send`` gets the vertices that changed their label in
+    the last round, at first all that have one; ``update`` must keep the columns it
+    does not know.  Edges are stored once, the state every round, and only the
+    answer whether any vertex changed reaches the driver.
     """
     ensure_checkpoint_root(state.sparkSession)
     merge = merge or _merge_least_depth_largest_label
-    current = state.select("id", "label", "depth").checkpoint(eager=True)
+    stored = edges.select("src", "dst").checkpoint(eager=True)
+    current = state.select("id", "label", "depth", (F.col("label") != UNASSIGNED).alias("changed")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        nxt = update(current, merge(send(current, edges))).checkpoint(eager=True)
-        n_changed = (nxt.join(current.select("id", F.col("label").alias("_old")), "id")
-                     .where(~F.col("label").eqNullSafe(F.col("_old"))).count())
-        current = nxt
-        if n_changed == 0:
+        messages = send(current.where("changed").drop("changed"), stored)
+        moved = update(current.withColumn("before", F.col("label")), merge(messages))
+        current = moved.select("id", "label", "depth", (~F.col("label").eqNullSafe(F.col("before"))).alias("changed")).checkpoint(eager=True)
+        if not current.where("changed").take(1):
             break
-    return current
+    return current.drop("changed")
 
 
 def _merge_least_depth_largest_label(messages: DataFrame) -> DataFrame:

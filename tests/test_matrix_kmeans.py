@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from conftest import rows_of, sql_rows
+from tessera.functions import geometry
 from tessera.operators import kmeans as km
 from tessera.operators import matrix as mx
+from tessera.operators import singular
 from tessera.plans import kmeans_jobs as kj
 from tessera.plans import matrix_jobs as mj
 from tessera.sources.tables import load
@@ -245,3 +247,45 @@ def test_text_operands_and_points_read_back(spark, scratch):
         f.write("1.5,two\n")
     with pytest.raises(Exception, match="unparsable line"):
         kj.read_point_files(spark, f"{scratch}/p").collect()
+
+
+def test_reports_without_usable_points(spark, sf001, scratch):
+    spark.createDataFrame([(1, None, 1.0), (2, 2.0, None)], "point_id bigint, x double, y double").write.parquet(f"{scratch}/points.parquet")
+    load(spark, sf001, "centroid_sets").write.parquet(f"{scratch}/centroid_sets.parquet")
+    assert kj.kmeans_assignments(spark, scratch).collect() == []
+    assert kj.kmeans_cluster_spread(spark, scratch).collect() == []
+    assert kj.approx_kmeans_sample(spark, scratch).collect() == []
+    assert rows_of(kj.kmeans_cost_by_iteration(spark, scratch)) == [(t, 0.0, 0) for t in range(1, 6)]
+
+
+def test_many_centroids_are_scored_in_slices(spark, monkeypatch):
+    points = spark.createDataFrame([(i, i / 7, -i / 3) for i in range(50)], "point_id bigint, x double, y double")
+    centroids = [(c, c / 2, -c) for c in range(40)]
+    whole = rows_of(geometry.assign_nearest(points, centroids))
+    monkeypatch.setattr(geometry, "SLICE_DISTANCES", 100)
+    assert rows_of(geometry.assign_nearest(points, centroids)) == whole
+
+
+def test_singular_triples_match_numpy(spark):
+    rng = np.random.default_rng(8)
+    dense = rng.normal(size=(60, 25)) * (rng.random((60, 25)) < 0.3) * np.geomspace(1, 30, 25)
+    cells = [(int(i) * 7, int(j) - 3, float(dense[i, j]) / 2) for i, j in zip(*np.nonzero(dense))] * 2  # each in two entries
+    cells += [(0, 0, None), (1, 1, float("nan")), (2, 2, float("inf"))]
+    values, left, right = singular.top_singular(spark.createDataFrame(cells, "i bigint, j bigint, value double"), 5)
+    expected = np.linalg.svd(dense, compute_uv=False)
+    assert [r for r, _ in values] == [1, 2, 3, 4, 5] and np.allclose([v for _, v in values], expected[:5], rtol=1e-9)
+    u, v = np.zeros((60, 5)), np.zeros((25, 5))
+    for r in left.collect():
+        u[r["i"] // 7, r["rank"] - 1] = r["value"]
+    for r in right.collect():
+        v[r["j"] + 3, r["rank"] - 1] = r["value"]
+    assert np.allclose(dense @ v, u * expected[:5], atol=1e-6) and np.allclose(u.T @ u, np.eye(5), atol=1e-7) and np.allclose(v.T @ v, np.eye(5), atol=1e-7)
+
+
+@pytest.mark.parametrize("matrix, expected", [
+    ([(0, 0, 3.0), (1, 1, 3.0), (2, 2, 1.0)], [3.0, 3.0, 1.0]), ([(5, 9, -2.0)], [2.0]),
+    ([(i, j, 1.0) for i in range(6) for j in range(4)], [24 ** 0.5]), ([(0, 0, 1.0), (0, 0, -1.0)], []), ([], [])])
+def test_singular_values_of_small_matrices(spark, matrix, expected):
+    values, left, right = singular.top_singular(spark.createDataFrame(matrix, "i bigint, j bigint, value double"), 10)
+    assert np.allclose([v for _, v in values], expected) and len(values) == len(expected)
+    assert left.select("rank").distinct().count() == right.select("rank").distinct().count() == len(expected)
