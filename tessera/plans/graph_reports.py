@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.timecols import utc_day
 from tessera.operators import degree as deg
+from tessera.operators import communities as groups
 from tessera.operators import pagerank as pr
 from tessera.operators import arrival, betweenness, cores, neighbourhoods, strong, triangles
 from tessera.sources.adjacency import lowest_hash_vertices
@@ -109,3 +110,8 @@ def sampled_betweenness(spark: SparkSession, tables_dir: str, k: int = 20, salt:
     """How many shortest paths pass through each vertex, estimated from ``k`` sources chosen by a salted hash."""
     edges = _edges(spark, tables_dir)
     return betweenness.betweenness(edges, lowest_hash_vertices(deg.vertex_set(edges), k, salt))
+
+
+def communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The community of every vertex: a group with many edges inside and few to others."""
+    return groups.communities(_edges(spark, tables_dir))

@@ -10,6 +10,7 @@ import pytest
 from conftest import rows_of
 from tessera.operators.arrival import earliest_arrival, first_departure
 from tessera.operators.betweenness import betweenness
+from tessera.operators.communities import communities
 from tessera.operators.cores import core_numbers
 from tessera.operators.neighbourhoods import neighbourhood_function
 from tessera.plans import vertex_layout
@@ -142,3 +143,16 @@ def test_tables_by_vertex_join_in_place(spark, scratch):
     assert "Exchange" not in vertex_layout.with_source_degree(*opened)._jdf.queryExecution().executedPlan().toString()
     for table in (vertex_layout.EDGE_TABLE, vertex_layout.DEGREE_TABLE):
         spark.sql(f"DROP TABLE {table}")
+
+
+@pytest.mark.parametrize("broadcast_rows", [None, -1])
+def test_planted_communities_are_found(spark, broadcast_rows):
+    rng = random.Random(6)
+    groups = [range(g * 100, g * 100 + 15) for g in range(4)]
+    edges = [(a, b) for g in groups for a in g for b in g if a < b and rng.random() < 0.6]
+    edges += [(groups[i][3], groups[(i + 1) % 4][7]) for i in range(4)] + [(900, 900)] + edges[:9]
+    edges += [(800, 801), (802, 803)]  # pairs apart from all others
+    found = dict(rows_of(communities(spark.createDataFrame(edges, EDGES), broadcast_rows)))
+    assert found == {v: g[-1] for g in groups for v in g} | {900: 900, 800: 801, 801: 801, 802: 803, 803: 803}
+    if broadcast_rows is None:
+        assert rows_of(communities(spark.createDataFrame([(5, 5)], EDGES))) == [(5, 5)]
