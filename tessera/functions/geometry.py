@@ -41,8 +41,8 @@ def assign_nearest(points: DataFrame, centroids: Sequence[tuple[int, float, floa
             for i in range(0, len(b), step):
                 dx, dy = px[i:i + step, None] - cxs, py[i:i + step, None] - cys
                 dist = np.sqrt(dx * dx + dy * dy)
-                best[i:i + step] = np.argmin(dist, axis=1)  # first minimum: the lowest cid
-                distance[i:i + step] = dist.min(axis=1)
+                nearest = np.argmin(dist, axis=1)  # first minimum: the lowest cid
+                best[i:i + step], distance[i:i + step] = nearest, dist[np.arange(len(nearest)), nearest]
             b = b.copy()
             b["cid"] = cids[best]
             b["distance"] = distance

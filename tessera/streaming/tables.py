@@ -64,15 +64,18 @@ def summary_writer(table_dir: str, summarise: Callable[[DataFrame], DataFrame],
 def new_rows_writer(table_dir: str, time_col: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that appends the rows no other batch has stored yet.
 
-    Equal rows share ``time_col``, so only stored rows of the batch's days are compared.
+    Equal rows share ``time_col``, so only stored rows between the batch's first and last
+    time are compared.  The scan skips all others by their statistics, so the
+    cost of a batch does not grow with the table.
     """
     def write(df: DataFrame, batch_id: int) -> None:
         spark = batch_session(df)
         rows, stored = df.distinct(), [i for i in batch_ids(spark, table_dir) if i != batch_id]
         if stored:
-            day = F.to_date(time_col)
-            days = [r["day"] for r in df.select(day.alias("day")).distinct().collect()]  # bounded by the time span
-            before = spark.read.parquet(*[batch_path(table_dir, i) for i in stored]).where(day.isin(days)).alias("b")
+            time = F.unix_micros(time_col)
+            span = df.agg(F.min(time).alias("first"), F.max(time).alias("last")).first()
+            within = F.col(time_col).between(*[F.timestamp_micros(F.lit(t).cast("long")) for t in span])
+            before = spark.read.parquet(*[batch_path(table_dir, i) for i in stored]).where(within | F.col(time_col).isNull()).alias("b")
             same = [F.col(f"n.{c}").eqNullSafe(F.col(f"b.{c}")) for c in df.columns]
             rows = rows.alias("n").join(before, same, "left_anti")
         write_batch(rows, table_dir, batch_id)
