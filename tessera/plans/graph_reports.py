@@ -15,7 +15,7 @@ from tessera.functions.timecols import utc_day
 from tessera.operators import degree as deg
 from tessera.operators import communities as groups
 from tessera.operators import pagerank as pr
-from tessera.operators import arrival, betweenness, cores, neighbourhoods, strong, triangles
+from tessera.operators import arrival, betweenness, cores, neighbourhoods, strong, suggestions, triangles
 from tessera.sources.adjacency import lowest_hash_vertices
 from tessera.sources.tables import load
 
@@ -115,3 +115,8 @@ def sampled_betweenness(spark: SparkSession, tables_dir: str, k: int = 20, salt:
 def communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The community of every vertex: a group with many edges inside and few to others."""
     return groups.communities(_edges(spark, tables_dir))
+
+
+def link_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """New targets for each vertex, taken from the targets of its targets."""
+    return suggestions.link_suggestions(_edges(spark, tables_dir), k)

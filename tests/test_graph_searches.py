@@ -7,13 +7,14 @@ import random
 
 import pytest
 
-from conftest import rows_of
+from conftest import rows_of, sql_rows
 from tessera.operators.arrival import earliest_arrival, first_departure
 from tessera.operators.betweenness import betweenness
 from tessera.operators.communities import communities
 from tessera.operators.cores import core_numbers
 from tessera.operators.neighbourhoods import neighbourhood_function
-from tessera.plans import vertex_layout
+from tessera.operators.suggestions import LINK_SUGGESTIONS_SQL, link_suggestions
+from tessera.plans import graph_reports, vertex_layout
 
 EDGES = "src bigint, dst bigint"
 
@@ -156,3 +157,26 @@ def test_planted_communities_are_found(spark, broadcast_rows):
     assert found == {v: g[-1] for g in groups for v in g} | {900: 900, 800: 801, 801: 801, 802: 803, 803: 803}
     if broadcast_rows is None:
         assert rows_of(communities(spark.createDataFrame([(5, 5)], EDGES))) == [(5, 5)]
+
+
+def without_rounding(rows):
+    return [(*r[:-1], round(r[-1], 9)) for r in rows]
+
+
+def test_link_suggestions_match_reference_sql(spark, sf001, duck):
+    assert without_rounding(rows_of(graph_reports.link_suggestions(spark, sf001))) == without_rounding(sql_rows(duck, LINK_SUGGESTIONS_SQL))
+
+
+def test_link_suggestions_of_small_graphs(spark):
+    edges = random_edges(4, 40, 90)
+    targets = {v: {b for a, b in edges if a == v != b} for e in edges for v in e}
+    expected = []
+    for u in targets:
+        via = {}
+        for x in targets[u]:
+            for v in targets[x] - targets[u] - {u}:
+                via.setdefault(v, []).append(1 / len(targets[x]))
+        best = sorted(via, key=lambda v: (-round(sum(via[v]), 9), v))[:3]
+        expected += [(u, r, v, len(via[v]), round(sum(via[v]), 9)) for r, v in enumerate(best, 1)]
+    assert without_rounding(rows_of(link_suggestions(spark.createDataFrame(edges, EDGES), 3))) == sorted(expected)
+    assert rows_of(link_suggestions(spark.createDataFrame([], EDGES))) == []

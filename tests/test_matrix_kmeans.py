@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from conftest import rows_of, sql_rows
+from conftest import lines_frame, rows_of, sql_rows
 from tessera.functions import geometry
 from tessera.operators import kmeans as km
 from tessera.operators import matrix as mx
@@ -289,3 +289,12 @@ def test_singular_values_of_small_matrices(spark, matrix, expected):
     values, left, right = singular.top_singular(spark.createDataFrame(matrix, "i bigint, j bigint, value double"), 10)
     assert np.allclose([v for _, v in values], expected) and len(values) == len(expected)
     assert left.select("rank").distinct().count() == right.select("rank").distinct().count() == len(expected)
+
+
+def test_edge_lines_become_a_matrix(spark, sf001, duck, scratch):
+    assert rows_of(mj.graph_to_matrix(spark, sf001)) == sql_rows(duck, mj.ADJACENCY_MATRIX_SQL)
+    lines = lines_frame(spark, ["7,-2", "7,-2,x", "", "src,dst", "9, 9\r", "-2,7"])
+    assert rows_of(mj.edges_to_matrix_job(spark, lines, scratch)) == [(0, 1, 1.0), (1, 0, 2.0), (2, 2, 1.0)]
+    assert rows_of(spark.read.parquet(f"{scratch}/vertices")) == [(-2, 0), (7, 1), (9, 2)]
+    assert [r[1] for r in rows_of(spark.read.parquet(f"{scratch}/quarantine"))] == [3, 4]
+    assert rows_of(mj.edges_to_matrix_job(spark, lines.limit(0), f"{scratch}/none")) == []
