@@ -37,14 +37,65 @@ def test_host_boilerplate_goes_and_articles_stay(spark):
     assert pages.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
-def test_near_copies_of_a_page_keep_their_text():
+def random_words(rng, n):
+    return " ".join(f"u{i}" for i in rng.integers(0, 10 ** 6, n))
+
+
+def texts_of(spark, rows):
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(7)
+    return sorted((r["page_id"], r["text"]) for r in pages.extract_text(table).collect())
+
+
+def test_near_copies_of_a_page_keep_their_text(spark):
     # Made-up pages of one host: a notice in four versions, and others with the same menu.
     rng = np.random.default_rng(6)
     notice = [f"{' '.join(f'w{i}' for i in range(40))} on day {day} {' '.join(f'v{i}' for i in range(40))}" for day in range(4)]
-    texts = notice + [" ".join(f"u{i}" for i in rng.integers(0, 10 ** 6, 60)) for _ in range(3)]
-    blocks = [b for t in texts for b in (MENU, t)]
-    block, covered = pages.repeated_words(blocks, np.repeat(np.arange(len(texts)), 2))
-    assert (covered == (block % 2 == 0)).all()
+    texts = notice + [random_words(rng, 60) for _ in range(3)]
+    rows = [(i, "http://a.example/", f"<div>{MENU}</div><p>{t}</p>") for i, t in enumerate(texts)]
+    assert texts_of(spark, rows) == list(enumerate(texts))
+
+
+def test_boilerplate_does_not_depend_on_the_size_of_a_host(spark):
+    """Made-up pages: the same notice on 12 of them goes from all 12, whether the host has 40 pages or 3,000."""
+    rng = np.random.default_rng(8)
+    texts = [random_words(rng, 50) for _ in range(3000)]
+    notice = random_words(rng, 20)
+    for n in (40, 3000):
+        rows = [(i, "http://a.example/", f"<p>{t}</p>" + (f"<p>{notice}</p>" if i % (n // 10) < 1 or i < 3 else "")) for i, t in enumerate(texts[:n])]
+        assert sum(notice in h for _, _, h in rows) == 12
+        assert texts_of(spark, rows) == list(enumerate(texts[:n]))
+
+
+def test_repeated_strings_match_brute_force(spark):
+    """Made-up pages: what is removed are the words in strings of 8 that stand on 3 or more different pages of a host."""
+    rng = np.random.default_rng(9)
+    passages = [random_words(rng, n) for n in (7, 8, 9, 15, 30)]
+    rows = []
+    for i in range(60):
+        parts = [random_words(rng, 40)] + [passages[j] for j in rng.permutation(5)[:2]] + [random_words(rng, 40)]
+        rows.append((i % 50, f"http://{'ab'[i % 2]}.example/{i}", f"<p>{' '.join(parts)}</p>"))  # ten ids stand for two pages
+    held = {}
+    for _, url, h in rows:
+        words = h[3:-4].split()
+        for at in range(len(words) - 7):
+            held.setdefault((url[7], *words[at:at + 8]), set()).add(h)
+    expected = []
+    for page, url, h in rows:
+        words = h[3:-4].split()
+        gone = {at + k for at in range(len(words) - 7) if len(held[(url[7], *words[at:at + 8])]) > 2 for k in range(8)}
+        expected.append((page, " ".join(w for k, w in enumerate(words) if k not in gone)))
+    assert texts_of(spark, rows) == sorted(expected)
+
+
+def test_odd_pages(spark):
+    """Null and repeated ids, copies, a very long page and columns named like those used inside."""
+    long_text = " ".join(f"w{i}" for i in range(200_000))
+    rows = [(None, "http://a.example/", "<p>a</p>"), (None, None, "<p>b</p>"), (1, "http://a.example/", f"<p>{long_text}</p>")]
+    rows += [(2, "http://a.example/", f"<p>{MENU}</p>")] * 5
+    table = spark.createDataFrame([(*r, 1, "x", [1]) for r in rows], "page_id long, url string, html string, host int, text string, content array<int>")
+    found = pages.extract_text(table)
+    assert found.columns == ["page_id", "url", "text", "n_chars"]
+    assert sorted(r["text"] for r in found.collect()) == sorted(["a", "b", long_text] + [MENU] * 5)
 
 
 def test_search_matches_brute_force(spark):
