@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import parcels
+from tessera.llm.rowkeys import key_by_text
 from tessera.llm.textbytes import find_words, range_hashes, text_slices, window_starts, word_hashes
 
 #: Windows a task holds before it sends them.
@@ -82,11 +83,14 @@ def remove_repeated_windows(docs: DataFrame, size: int = 50, id_col: str = "doc_
     Returns the id, ``n_words``, ``n_removed``, ``removed`` (the maximal removed
     intervals of word numbers, end excluded) and ``text`` (the kept words, joined
     by one space).  Windows are judged on the input, not on what is left.  A null
-    text has no words.  Rows with a null id stay whole and are nobody's copies;
-    rows that share an id count as one document.
+    text has no words.  Rows with a null id stay whole and are nobody's copies.
+    Equal rows count as one document; different texts that share an id are different
+    documents, in a fixed order.
     """
-    found = repeated_windows(docs, size, id_col, text_col)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).join(found, "id", "left")
+    docs, key = key_by_text(docs, id_col, text_col)
+    found = repeated_windows(docs, size, key, text_col).withColumnRenamed("id", "found_id")
+    rows = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), F.col(key).cast("long").alias("key"))
+            .join(found, F.col("key") == F.col("found_id"), "left").select("id", "text", "spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.rowkeys import key_by_text
 from tessera.operators.components import weak_components
 from tessera.session import work_dir
 
@@ -174,15 +175,17 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
                      text_col: str = "text") -> DataFrame:
     """The documents without near duplicates of smaller id, with all their columns.
 
-    Rows that share an id count as one document, of which the row with the longest
-    text stays.  Rows without an id all stay.
+    Of equal rows one stays.  Different texts that share an id are judged like texts
+    of different ids.  Rows without an id all stay.
     """
-    found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col)).distinct()
-    kept = docs.join(dropped, id_col, "left_anti").select(*docs.columns)
-    several = found.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col)
+    columns = docs.columns
+    docs, key = key_by_text(docs, id_col, text_col)
+    found = near_duplicates(docs, shingle_words, max_bits, key, text_col)
+    dropped = found.where(F.col(key) != F.col("component_id")).select(F.col(key)).distinct()
+    kept = docs.join(dropped, key, "left_anti").select(*docs.columns)
+    several = found.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
     if several.isEmpty():
-        return kept
-    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length(text_col), F.col(text_col)))
-    once = kept.join(several, id_col, "left_semi").groupBy(id_col).agg(longest.alias("row")).select("row.*")
-    return kept.join(several, id_col, "left_anti").select(*docs.columns).union(once)
+        return kept.select(*columns)
+    one = F.max_by(F.struct(*columns), F.array(*(F.col(c).cast("string") for c in columns)))
+    once = kept.join(several, key, "left_semi").groupBy(key).agg(one.alias("row")).select("row.*")
+    return kept.join(several, key, "left_anti").select(*columns).union(once)

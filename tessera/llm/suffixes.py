@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import parcels
+from tessera.llm.rowkeys import key_by_text
 from tessera.llm.textbytes import RangeHasher, Texts, byte_range_hashes, text_slices
 
 #: Anchors, and suffixes, that a task holds before it sends a run.
@@ -371,10 +372,13 @@ def remove_repeated_text(docs: DataFrame, window: int = 100, gram: int = 30, id_
     intervals, end excluded) and ``kept`` (the remaining bytes; a cut may split a
     character).  A null text is empty.  Rows with a null id stay whole and are
     nobody's copies.  A row that is there twice counts as one document and is cut
-    alike both times; different texts are expected to have different ids.
+    alike both times; different texts that share an id are different documents, in a
+    fixed order.
     """
-    found = repeated_spans(docs, window, gram, id_col, text_col)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).join(found, "id", "left")
+    docs, key = key_by_text(docs, id_col, text_col)
+    found = repeated_spans(docs, window, gram, key, text_col).withColumnRenamed("id", "found_id")
+    rows = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), F.col(key).cast("long").alias("key"))
+            .join(found, F.col("key") == F.col("found_id"), "left").select("id", "text", "spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -400,10 +404,12 @@ def drop_repeated_text(docs: DataFrame, window: int = 100, gram: int = 30, id_co
     A character that a cut splits goes with it.  Null texts stay null, and a text
     of which nothing is left is empty.
     """
+    columns, schema = docs.columns, docs.schema
+    docs, key = key_by_text(docs, id_col, text_col)
     names = {c.lower() for c in docs.columns}
     own_id, own_spans = (next(n for n in (f"{stem}_{i}" for i in range(len(names) + 1)) if n not in names) for stem in ("span_id", "span_list"))
-    found = repeated_spans(docs, window, gram, id_col, text_col).toDF(own_id, own_spans)
-    at, schema = docs.columns.index(text_col), docs.schema
+    found = repeated_spans(docs, window, gram, key, text_col).toDF(own_id, own_spans)
+    at = columns.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -416,5 +422,5 @@ def drop_repeated_text(docs: DataFrame, window: int = 100, gram: int = 30, id_co
             columns = [pa.array(left, texts.type) if i == at else batch.column(i) for i in range(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
 
-    joined = docs.join(found, docs[id_col].cast("long") == found[own_id], "left").drop(own_id)
+    joined = docs.join(found, docs[key].cast("long") == found[own_id], "left").select(*columns, own_spans)
     return joined.mapInArrow(cut, schema)

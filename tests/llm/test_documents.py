@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tessera.llm import languages, packing, pieces, quality, repeats, simhash, suffixes, tokens
 
@@ -255,3 +256,18 @@ def test_a_row_loaded_twice_keeps_its_text(spark):
         assert sorted((str(r["doc_id"]), r["text"]) for r in left) == sorted((str(i), "" if i == 6 else t) for i, t in rows)
     once = simhash.keep_one_of_each(frame).collect()
     assert sorted((str(r["doc_id"]), r["text"]) for r in once) == sorted([*((str(i), t) for i, t in enumerate(texts)), *[("None", texts[0])] * 2])
+
+
+def test_different_texts_under_one_id_are_different_documents(spark):
+    # Made-up texts: id 1 stands for three, of which one repeats the text of id 0.
+    rng = np.random.default_rng(10)
+    texts = [" ".join("".join(rng.choice(list("abcdefgh"), 6)) for _ in range(60)) for _ in range(4)]
+    rows = [(0, texts[0], 1), (1, texts[0], 2), (1, texts[1], 3), (1, texts[2], 4), (2, texts[3], 5), (None, texts[1], 6)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, row_key int").repartition(3)
+    kept = sorted((str(i), t) for i, t, n in rows if n != 2)
+    for cut in (repeats.remove_repeated_windows(frame).select("doc_id", "text"),
+                suffixes.remove_repeated_text(frame).select("doc_id", F.col("kept").cast("string")), suffixes.drop_repeated_text(frame).drop("row_key")):
+        assert sorted((str(i), t) for i, t in cut.collect()) == sorted([*kept, ("1", "")])
+    once = simhash.keep_one_of_each(frame)
+    assert once.columns == frame.columns
+    assert sorted((str(r["doc_id"]), r["text"]) for r in once.collect()) == kept
