@@ -2,8 +2,8 @@
 
 Centroids are a small, caller-bounded list ``(cid, x, y)`` that travels with
 each iteration's plan (see :func:`tessera.functions.geometry.assign_nearest`), so
-assignment needs no join, and the new centroids are a ``groupBy(cid)`` whose partial sums
-leave each task as at most k rows.  Only those k rows come back to the
+assignment needs no join, and each task adds up its points by centroid, so at most k rows
+leave it.  Only those k rows come back to the
 driver to form the next iteration's list.  Points are persisted for
 the iterations; a lost executor's blocks are recomputed from the scan.
 
@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.geometry import assign_nearest
+from tessera.functions.geometry import assign_nearest, cluster_sums, pack_points
 
 Centroids = list[tuple[int, float, float]]
 
@@ -44,8 +44,8 @@ def assign(points: DataFrame, centroids: Sequence[tuple[int, float, float]]) ->
     return assign_nearest(points, centroids)
 
 
-def spread(points: DataFrame) -> DataFrame:
-    """Points persisted for repeated passes, over at least the cluster's parallelism.
+def spread(points: DataFrame, packed: bool = False) -> DataFrame:
+    """Points persisted for repeated passes, ``packed`` if asked for, over at least the cluster's parallelism.
 
     A scan with fewer input partitions than the cluster has cores is
     spread round-robin once; a scan that is already wider keeps its layout.
@@ -53,7 +53,7 @@ def spread(points: DataFrame) -> DataFrame:
     parallelism = points.sparkSession.sparkContext.defaultParallelism
     if points.rdd.getNumPartitions() < parallelism:
         points = points.repartition(parallelism)
-    return points.persist(StorageLevel.MEMORY_AND_DISK)
+    return (pack_points(points) if packed else points).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def centroid_means(assigned: DataFrame) -> DataFrame:
@@ -64,10 +64,11 @@ def centroid_means(assigned: DataFrame) -> DataFrame:
         F.sum(F.col("distance") * F.col("distance")).alias("cost"))
 
 
-def lloyd_step(points: DataFrame, centroids: Centroids) -> list[dict]:
-    """One iteration: returns per surviving centroid its new position, size and cost."""
-    rows = centroid_means(assign(points, centroids)).orderBy("cid").collect()
-    return [r.asDict() for r in rows]
+def lloyd_step(packed: DataFrame, centroids: Centroids) -> list[dict]:
+    """One iteration over packed points: returns per surviving centroid its new position, size and cost."""
+    sums = cluster_sums(packed, centroids)
+    means = [(F.col(f"sum_{c}") / F.col("n_points")).alias(c) for c in ("x", "y")]
+    return [r.asDict() for r in sums.select("cid", *means, "n_points", "cost").orderBy("cid").collect()]
 
 
 def lloyd(points: DataFrame, centroids: Centroids, iterations: int = 5,
@@ -82,7 +83,7 @@ def lloyd(points: DataFrame, centroids: Centroids, iterations: int = 5,
     ``on_iteration(t, stats)`` is called after every iteration (for
     saving progress); ``start_iteration`` numbers a resumed run.
     """
-    pts = spread(usable_points(points).select("x", "y"))
+    pts = spread(usable_points(points).select("x", "y"), packed=True)
     try:
         current = list(centroids)
         stats: list[dict] = []

@@ -266,6 +266,19 @@ def test_many_centroids_are_scored_in_slices(spark, monkeypatch):
     assert rows_of(geometry.assign_nearest(points, centroids)) == whole
 
 
+@pytest.mark.parametrize("n, digits", [(1, 1), (7, 0), (60, 0), (300, 2)])
+def test_nearest_centroids_equal_all_comparisons_at_less_work(n, digits):
+    rng = np.random.default_rng(n)
+    (cx, cy), (x, y) = (rng.normal(size=(2, n)) * 50).round(digits), (rng.normal(size=(2, 3000)) * 90).round(digits)
+    x[:3], y[3] = [np.nan, np.inf, -np.inf], 1e200
+    with np.errstate(all="ignore"):
+        nearest = geometry.NearestCentroid(cx, cy)
+        best, distance = nearest(x, y)
+        every = np.sqrt((x[:, None] - cx) ** 2 + (y[:, None] - cy) ** 2)
+    assert np.array_equal(best, every.argmin(axis=1)) and np.array_equal(distance, every[np.arange(3000), best], equal_nan=True)
+    assert n < 60 or nearest.counts.mean() < n / 3
+
+
 def test_singular_triples_match_numpy(spark):
     rng = np.random.default_rng(8)
     dense = rng.normal(size=(60, 25)) * (rng.random((60, 25)) < 0.3) * np.geomspace(1, 30, 25)
