@@ -8,6 +8,7 @@ import random
 import pytest
 
 from conftest import rows_of, sql_rows
+from tessera.operators import cores
 from tessera.operators.arrival import earliest_arrival, first_departure
 from tessera.operators.betweenness import betweenness
 from tessera.operators.communities import communities
@@ -51,6 +52,15 @@ def test_core_numbers_match_peeling(spark, broadcast_rows):
     assert core_numbers(spark.createDataFrame([], EDGES)).count() == 0
 
 
+def test_core_rounds_skip_vertices_that_a_change_cannot_lower(spark, monkeypatch):
+    """A path wears away from its loose end; the dense group at its other end keeps its estimates."""
+    seen, h_index = [], cores.h_index
+    monkeypatch.setattr(cores, "h_index", lambda values: seen.append(values.count()) or h_index(values))
+    edges = [(a, b) for a in range(12) for b in range(a)] + [(i, i + 1) for i in range(11, 17)]
+    assert rows_of(core_numbers(spark.createDataFrame(edges, EDGES))) == sorted(peeled(edges).items())
+    assert len(seen) > 4 and max(seen[2:]) <= 4
+
+
 @pytest.mark.parametrize("broadcast_rows", [None, -1])
 def test_arrival_follows_the_order_of_time(spark, broadcast_rows):
     rng, day = random.Random(2), dt.datetime(2026, 3, 1)
