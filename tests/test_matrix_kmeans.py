@@ -295,6 +295,24 @@ def test_singular_triples_match_numpy(spark):
     assert np.allclose(dense @ v, u * expected[:5], atol=1e-6) and np.allclose(u.T @ u, np.eye(5), atol=1e-7) and np.allclose(v.T @ v, np.eye(5), atol=1e-7)
 
 
+def _stored_bytes(spark):
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(root) for name in names)
+
+
+def test_singular_vectors_store_the_basis_of_the_shorter_side_only(spark, monkeypatch):
+    monkeypatch.setattr(singular, "LEAST_PART_CELLS", 1_000, raising=False)  # several parts
+    rng, dense = np.random.default_rng(3), np.zeros((30, 4000))
+    dense[rng.integers(30, size=8000), np.arange(8000) % 4000] = rng.normal(size=8000)
+    cells = spark.createDataFrame([(int(i), int(j), float(dense[i, j])) for i, j in zip(*np.nonzero(dense))], "i bigint, j bigint, value double")
+    expected = np.linalg.svd(dense, compute_uv=False)[:10]
+    for frame in (cells, cells.selectExpr("j AS i", "i AS j", "value")):
+        before = _stored_bytes(spark)
+        values, _, _ = singular.top_singular(frame, 10)
+        assert np.allclose([v for _, v in values], expected, rtol=1e-9)
+        assert _stored_bytes(spark) - before < 1_500_000
+
+
 @pytest.mark.parametrize("matrix, expected", [
     ([(0, 0, 3.0), (1, 1, 3.0), (2, 2, 1.0)], [3.0, 3.0, 1.0]), ([(5, 9, -2.0)], [2.0]),
     ([(i, j, 1.0) for i in range(6) for j in range(4)], [24 ** 0.5]), ([(0, 0, 1.0), (0, 0, -1.0)], []), ([], [])])
