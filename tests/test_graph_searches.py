@@ -8,7 +8,7 @@ import random
 import pytest
 
 from conftest import rows_of, sql_rows
-from tessera.operators import cores
+from tessera.operators import cores, suggestions
 from tessera.operators.arrival import earliest_arrival, first_departure
 from tessera.operators.betweenness import betweenness
 from tessera.operators.communities import communities
@@ -177,6 +177,13 @@ def test_link_suggestions_match_reference_sql(spark, sf001, duck):
     assert without_rounding(rows_of(graph_reports.link_suggestions(spark, sf001))) == without_rounding(sql_rows(duck, LINK_SUGGESTIONS_SQL))
 
 
+def test_link_suggestions_do_not_depend_on_how_paths_are_cut(spark, sf001, duck, monkeypatch):
+    for size in ("LEAST_TASK_PATHS", "PATHS_AT_ONCE"):
+        monkeypatch.setattr(suggestions, size, 1_000, raising=False)
+    # Scores are equal to the last digit, in whatever order the paths are added up.
+    assert rows_of(graph_reports.link_suggestions(spark, sf001)) == sql_rows(duck, LINK_SUGGESTIONS_SQL)
+
+
 def test_link_suggestions_of_small_graphs(spark):
     edges = random_edges(4, 40, 90)
     targets = {v: {b for a, b in edges if a == v != b} for e in edges for v in e}
