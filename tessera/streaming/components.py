@@ -33,11 +33,13 @@ def changed_components(known: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` of each vertex that is new with ``edges`` or gets another component by them.
 
     ``known`` is ``(id, component)`` for the vertices so far, ``edges`` is ``(src, dst)``.
-    The result names a component by its largest vertex.
+    The result names a component by its largest vertex.  ``known`` may hold a vertex's
+    earlier components too, so stored changes need no merging first: the largest is the latest.
     """
     ensure_checkpoint_root(edges.sparkSession)
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct().join(known, "id", "left")
-    ends = ends.select("id", F.coalesce("component", "id").alias("name"), F.col("component").isNull().alias("is_new")).checkpoint(eager=True)
+    ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct().checkpoint(eager=True)
+    met = known.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "id").groupBy("id").agg(F.max("component").alias("component"))
+    ends = ids.join(met, "id", "left").select("id", F.coalesce("component", "id").alias("name"), F.col("component").isNull().alias("is_new")).checkpoint(eager=True)
     # A component's name stands for all its vertices, so edges within one component drop out.
     for end in ("src", "dst"):
         edges = edges.join(ends.select(F.col("id").alias(end), F.col("name").alias(f"{end}_name")), end)
@@ -45,25 +47,27 @@ def changed_components(known: DataFrame, edges: DataFrame) -> DataFrame:
     found = weak_components(ends.select(F.col("name").alias("id")), linked).checkpoint(eager=True)
     new = found.join(ends.where("is_new").select("id"), "id", "left_semi")
     renamed = found.where("id != component").join(ends.where("is_new").select("id"), "id", "left_anti").select(F.col("id").alias("old"), F.col("component").alias("now"))
+    # A vertex stays with the one that its component was named by, so whoever ever had a name that is still in use has it now.
     if renamed.count() <= BROADCAST_ROWS:
         moved = known.join(F.broadcast(renamed), F.col("component") == F.col("old"))
     else:
         moved = join_salting_hot_keys(known, renamed, "component", "old", hot_keys(known, "component"))
-    return new.unionByName(moved.select("id", F.col("now").alias("component")))
+    return new.unionByName(moved.select("id", F.col("now").alias("component")).distinct())
 
 
 def start_components(stream: DataFrame, table_dir: str, checkpoint_dir: str, compact_every: int = tables.COMPACT_EVERY) -> StreamingQuery:
     """After every micro-batch of the edge log, write the vertices that are new or changed their component.
 
     Rows carry the batch's last UTC day of arrival.  Stored changes are merged as they
-    pile up, so a batch reads each vertex about once, and no earlier edge.
+    pile up, so a batch reads each vertex about once, and no earlier edge.  It only shuffles
+    rows of vertices that its own edges touch or rename.
     """
     def write(edges: DataFrame, batch_id: int) -> None:
         spark = tables.batch_session(edges)
         edges = edges.select("src", "dst", utc_day(F.col("loaded_at")).alias("day")).persist()
         try:
             day = edges.agg(F.max("day")).first()[0]
-            known = latest(tables.read_summaries(spark, table_dir, SCHEMA, before=batch_id)).select("id", "component")
+            known = tables.read_summaries(spark, table_dir, SCHEMA, before=batch_id).select("id", "component")
             changed = changed_components(known, edges.select("src", "dst").distinct())
             tables.write_batch(changed.select(F.lit(day).cast("date").alias("batch_day"), "id", "component"), table_dir, batch_id)
         finally:

@@ -76,3 +76,11 @@ def test_components_follow_the_growing_log(spark, scratch, monkeypatch, broadcas
             jobs.run_all([components.start_components(jobs.link_stream(spark, f"{scratch}/in", 1), f"{scratch}/table", f"{scratch}/checkpoint", compact_every=2)])
     assert rows_of(components.read_changes(spark, f"{scratch}/table")) == sorted(expected)
     assert tables.live_parts(spark, f"{scratch}/table")[0] is not None
+
+
+def test_stored_changes_need_no_merging_before_a_batch(spark):
+    """Vertices keep the rows of earlier components: 1 to 5 were joined step by step, 8 and 9 at once."""
+    known = [(1, 1), (2, 2), (1, 2), (5, 5), (1, 5), (2, 5), (8, 9), (9, 9), (3, 3)]
+    edges = spark.createDataFrame([(1, 8), (3, 3), (4, 6), (2, 5)], "src bigint, dst bigint")
+    found = components.changed_components(spark.createDataFrame(known, "id bigint, component bigint"), edges)
+    assert rows_of(found) == [(1, 9), (2, 9), (4, 6), (5, 9), (6, 6)]
