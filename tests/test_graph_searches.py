@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
 
@@ -14,8 +15,10 @@ from tessera.operators.betweenness import betweenness
 from tessera.operators.communities import communities
 from tessera.operators.cores import core_numbers
 from tessera.operators.neighbourhoods import neighbourhood_function
+from tessera.operators.skew import EdgeJoin
 from tessera.operators.suggestions import LINK_SUGGESTIONS_SQL, link_suggestions
 from tessera.plans import graph_reports, vertex_layout
+from tessera.session import checkpoint_root
 
 EDGES = "src bigint, dst bigint"
 
@@ -104,6 +107,29 @@ def test_neighbourhood_sizes(spark, broadcast_rows):
     assert neighbourhood_function(spark.createDataFrame([], EDGES)).count() == 0
 
 
+def test_neighbourhood_sizes_take_little_room(spark):
+    edges = random_edges(8, 3000, 12000)
+    exact, root = pairs_within(edges), Path(checkpoint_root(spark).removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    before = stored()
+    found = rows_of(neighbourhood_function(spark.createDataFrame(edges, EDGES)))
+    assert stored() - before < 1000 * len(exact) * 3001
+    assert found[:2] == [(0, exact[0]), (1, exact[1])] and len(found) <= len(exact)
+    assert all(abs(n - exact[t]) <= 0.05 * exact[t] for t, n in found) and found[-1][1] > 0.95 * exact[-1]
+
+
+def test_kept_edges_are_not_shuffled_again(spark):
+    edges = spark.createDataFrame(random_edges(9, 300, 600), EDGES).distinct().checkpoint()
+    lookup = spark.createDataFrame([(v, 2 * v) for v in range(0, 300, 3)], "id bigint, twice bigint")
+    plain = rows_of(EdgeJoin(edges, -1)(lookup, "src", "id", 100))
+    with EdgeJoin(edges, -1) as join:
+        joined = join(lookup, "src", "id", 100)
+        assert join.hot["src"] and rows_of(joined) == plain
+        planned = join(lookup, "src", "id", 100)._jdf.queryExecution().executedPlan().toString()
+        assert planned.count("ENSURE_REQUIREMENTS") == 1  # the lookup rows
+    assert rows_of(joined) == plain
+
+
 def shares_of_paths(edges, sources):
     """Betweenness by listing every shortest path."""
     out = {}
