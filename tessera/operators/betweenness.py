@@ -3,35 +3,51 @@
 A search forward from all sources at once counts shortest paths; a pass backward over
 its stored levels adds up how much each vertex contributes to those beyond it (Brandes,
 "A faster algorithm for betweenness centrality", 2001).  No path is ever listed.
+
+Sources are taken in groups of up to ``GROUP``.  A vertex has one row for each group that
+reaches it, with a column for each source, so an edge carries one row for them all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.degree import vertex_set
-from tessera.operators.skew import EdgeJoin
+from tessera.operators.ranking import dense_positions
+from tessera.operators.skew import BROADCAST_ROWS, EdgeJoin
 from tessera.session import ensure_checkpoint_root, work_dir
+from tessera.sources.sinks import snapshot_stage
+
+GROUP = 20
+
 
-_LEVEL = "source bigint, id bigint, paths double"
+def _any(columns: list[str]) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(c) != 0 for c in columns])
 
 
-def shortest_path_levels(join: EdgeJoin, sources: DataFrame, folder: str) -> list[tuple[str, int]]:
-    """Store, for each distance from 0 on, the vertices at it with their source and number of shortest paths; (path, rows) of each."""
-    spark, levels = sources.sparkSession, []
-    new = sources.select(F.col("id").alias("source"), "id", F.lit(1.0).alias("paths"))
+def shortest_path_levels(join: EdgeJoin, sources: DataFrame, width: int, folder: str) -> list[tuple[DataFrame, int]]:
+    """For each distance from 0 on, the vertices at it with their number of shortest paths from each source, and the count of rows.
+
+    ``sources`` is ``(part, id, place)``: a source's group, and its place there, below ``width``.
+    A stored step also has the vertices found before, with the sources that ``reached`` them as bits.
+    """
+    paths, levels, no_bits = [f"paths{i}" for i in range(width)], [], F.lit(0).cast("bigint")
+    step = sources.select("part", "id", F.expr("shiftleft(1L, place)").alias("reached"), *[F.when(F.col("place") == i, 1.0).otherwise(0.0).alias(p) for i, p in enumerate(paths)])
     while True:
-        path = f"{folder}/level={len(levels):05d}"
-        new.write.parquet(path)
-        latest = spark.read.schema(_LEVEL).parquet(path)
+        step = snapshot_stage(step, f"{folder}/level={len(levels):05d}")
+        latest = step.where(_any(paths)).select("part", "id", *paths)
         rows = latest.count()
         if not rows:
             return levels
-        levels.append((path, rows))
-        reached = spark.read.schema(_LEVEL).parquet(*[p for p, _ in levels]).select("source", F.col("id").alias("dst"))
-        ways = join(latest, "src", "id", rows).groupBy("source", "dst").agg(F.sum("paths").alias("paths"))
-        new = ways.join(reached, ["source", "dst"], "left_anti").select("source", F.col("dst").alias("id"), "paths")
+        levels.append((latest, rows))
+        ways = join(latest, "src", "id", rows).groupBy("part", F.col("dst").alias("id")).agg(*[F.sum(p).alias(p) for p in paths])
+        both = step.select("part", "id", "reached").join(ways, ["part", "id"], "full").withColumn("reached", F.coalesce("reached", no_bits))
+        first = [F.when(F.col("reached").bitwiseAND(F.lit(1 << i)) == 0, F.coalesce(p, F.lit(0.0))).otherwise(0.0).alias(p) for i, p in enumerate(paths)]
+        found = reduce(Column.bitwiseOR, [F.when(F.col(p) > 0, F.lit(1 << i).cast("bigint")).otherwise(no_bits) for i, p in enumerate(paths)])
+        step = both.select("part", "id", F.col("reached").bitwiseOR(found).alias("reached"), *first)
 
 
 def betweenness(edges: DataFrame, sources: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
@@ -43,25 +59,29 @@ def betweenness(edges: DataFrame, sources: DataFrame, broadcast_rows: int | None
     """
     spark = edges.sparkSession
     ensure_checkpoint_root(spark)
-    join = EdgeJoin(edges.select("src", "dst").where("src != dst").distinct().checkpoint(eager=True), broadcast_rows)
+    pairs = edges.select("src", "dst").where("src != dst").distinct().checkpoint(eager=True)
     vertices = vertex_set(edges).checkpoint(eager=True)
     folder = work_dir(spark, "betweenness")
-    levels = shortest_path_levels(join, sources, folder)
-    beyond, shares = None, []
-    for path, rows in reversed(levels[1:]):
-        level = spark.read.schema(_LEVEL).parquet(path)
-        if beyond is None:
-            own = level.withColumn("share", F.lit(0.0))
-        else:
-            # Each shortest path to a vertex beyond carries an equal part of that vertex and of all that lies behind it.
-            parts = join(beyond.select("source", "id", ((1 + F.col("share")) / F.col("paths")).alias("part")), "dst", "id", rows_beyond)
-            sent = parts.groupBy("source", F.col("src").alias("id")).agg(F.sum("part").alias("part"))
-            own = level.join(sent, ["source", "id"], "left").select("source", "id", "paths", F.coalesce(F.col("paths") * F.col("part"), F.lit(0.0)).alias("share"))
-        shares.append(f"{folder}/share={len(shares):05d}")
-        own.write.parquet(shares[-1])
-        beyond, rows_beyond = spark.read.parquet(shares[-1]), rows
-    scale = vertices.count() / max(1, levels[0][1] if levels else 0)
-    if not shares:
+    sources = dense_positions(sources.select("id").distinct(), [F.col("id")], "place").checkpoint(eager=True)
+    n_sources = sources.count()
+    if not n_sources:
+        return vertices.select("id", F.lit(0.0).alias("betweenness"))
+    width = min(GROUP, n_sources)
+    paths, shares, parts = ([f"{kind}{i}" for i in range(width)] for kind in ("paths", "share", "part_of"))
+    placed = sources.select("id", F.floor((F.col("place") - 1) / width).alias("part"), ((F.col("place") - 1) % width).cast("int").alias("place"))
+    beyond, stored = None, []
+    with EdgeJoin(pairs, BROADCAST_ROWS // 8 if broadcast_rows is None else broadcast_rows) as join:
+        for level, rows in reversed(shortest_path_levels(join, placed, width, folder)[1:]):
+            if beyond is None:
+                own = level.select("*", *[F.lit(0.0).alias(s) for s in shares])
+            else:
+                # Each shortest path to a vertex beyond carries an equal part of that vertex and of all that lies behind it.
+                sent = beyond.select("part", "id", *[F.when(F.col(p) > 0, (1 + F.col(s)) / F.col(p)).otherwise(0.0).alias(x) for p, s, x in zip(paths, shares, parts)])
+                back = join(sent, "dst", "id", rows_beyond).groupBy("part", F.col("src").alias("id")).agg(*[F.sum(x).alias(x) for x in parts])
+                own = level.join(back, ["part", "id"], "left").select("part", "id", *paths, *[(F.col(p) * F.coalesce(x, F.lit(0.0))).alias(s) for p, s, x in zip(paths, shares, parts)])
+            stored.append(f"{folder}/share={len(stored):05d}")
+            beyond, rows_beyond = snapshot_stage(own, stored[-1]), rows
+    if not stored:
         return vertices.select("id", F.lit(0.0).alias("betweenness"))
-    total = spark.read.parquet(*shares).groupBy("id").agg(F.sum("share").alias("share"))
-    return vertices.join(total, "id", "left").select("id", F.coalesce(F.col("share") * scale, F.lit(0.0)).alias("betweenness"))
+    total = spark.read.schema(beyond.schema).parquet(*stored).groupBy("id").agg(F.sum(reduce(Column.__add__, map(F.col, shares))).alias("share"))
+    return vertices.join(total, "id", "left").select("id", F.coalesce(F.col("share") * (vertices.count() / n_sources), F.lit(0.0)).alias("betweenness"))

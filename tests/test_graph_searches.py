@@ -163,6 +163,16 @@ def test_betweenness_matches_listed_paths(spark, broadcast_rows, share):
     assert betweenness(spark.createDataFrame([], EDGES), spark.createDataFrame([], "id bigint")).count() == 0
 
 
+def test_betweenness_stores_one_row_for_all_sources(spark):
+    edges = random_edges(10, 60, 500)
+    folders = lambda: set(Path(checkpoint_root(spark).removeprefix("file:")).glob("tessera/betweenness-*"))
+    before = folders()
+    betweenness(spark.createDataFrame(edges, EDGES), spark.createDataFrame([(s,) for s in range(20)], "id bigint"))
+    (folder,) = folders() - before
+    for stored in folder.glob("share=*"):
+        assert spark.read.parquet(str(stored)).count() <= len({v for e in edges for v in e})
+
+
 def test_tables_by_vertex_join_in_place(spark, scratch):
     edges = spark.createDataFrame(random_edges(5, 50, 200), EDGES)
     stored = vertex_layout.store_graph(edges, scratch, buckets=4)
