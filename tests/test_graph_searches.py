@@ -7,12 +7,13 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import rows_of, sql_rows
 from tessera.operators import cores, suggestions
 from tessera.operators.arrival import earliest_arrival, first_departure
 from tessera.operators.betweenness import betweenness
-from tessera.operators.communities import communities
+from tessera.operators.communities import _choices, communities
 from tessera.operators.cores import core_numbers
 from tessera.operators.neighbourhoods import neighbourhood_function
 from tessera.operators.skew import EdgeJoin
@@ -205,6 +206,17 @@ def test_planted_communities_are_found(spark, broadcast_rows):
         assert rows_of(communities(spark.createDataFrame([(5, 5)], EDGES))) == [(5, 5)]
 
 
+def test_weighing_communities_reads_edges_once(spark):
+    both = [(a, b) for x, y in random_edges(11, 60, 200) for a, b in ((x, y), (y, x)) if a != b]
+    pairs = spark.createDataFrame(both, "a bigint, b bigint").distinct().withColumn("w", F.lit(1.0)).checkpoint()
+    nodes = pairs.groupBy(F.col("a").alias("id")).agg(F.sum("w").alias("degree")).withColumn("community", F.col("id")).checkpoint()
+    read = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda w: (read.add(1), w)[1], "double").asNondeterministic()
+    join = lambda *args: EdgeJoin(pairs, -1)(*args).withColumn("w", count("w"))
+    _choices(join, nodes, nodes.count(), float(pairs.count()), -1).collect()
+    assert read.value == pairs.count()
+
+
 def without_rounding(rows):
     return [(*r[:-1], round(r[-1], 9)) for r in rows]
 
