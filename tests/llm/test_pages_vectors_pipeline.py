@@ -87,6 +87,39 @@ def test_repeated_strings_match_brute_force(spark):
     assert texts_of(spark, rows) == sorted(expected)
 
 
+def test_sorted_suffixes_give_the_longest_repeated_strings():
+    """Made-up suffixes of one-letter words: each string of 8 or more on 3 pages is found once, whole, whatever follows it."""
+    def code(text):
+        return b"".join(ord(c).to_bytes(8) for c in text)
+
+    menu = "abcdefghijkl"
+    suffixes = [(1, 5, code(menu), 0, 2), (1, 5, code(menu + "mn"), 0, 3), (1, 5, code(menu + "xy"), 0, 1), (2, 5, code("bcdefghi"), 0, 2)]
+    assert list(pages.repeated_strings(suffixes)) == [(5, code(menu + "mn")[8 * 5:]), (5, code(menu))]
+    # Two of these three suffixes are from one page.
+    assert list(pages.repeated_strings([(1, 5, code(menu), 0, 1), (1, 5, code(menu + "m"), 0, 1), (1, 5, code(menu + "n"), 12, 1)])) == []
+
+
+def test_repetitive_text_matches_brute_force(spark):
+    """Made-up pages of few different words, whose repeated strings overlap, contain each other and occur twice on a page."""
+    rng = np.random.default_rng(12)
+    passages = [" ".join(rng.choice(["a", "b"], n)) for n in (9, 12, 20)] + ["a " * 14 + "b", "a b " * 8 + "a"]
+    rows = []
+    for i in range(40):
+        parts = [t for j in rng.integers(0, 5, 3) for t in (passages[j], random_words(rng, 60))]
+        rows.append((i, "http://a.example/", f"<p>{' '.join(parts)}</p>"))
+    held = {}
+    for page, _, h in rows:
+        words = h[3:-4].split()
+        for at in range(len(words) - 7):
+            held.setdefault(tuple(words[at:at + 8]), set()).add(page)
+    expected = []
+    for page, _, h in rows:
+        words = h[3:-4].split()
+        gone = {at + k for at in range(len(words) - 7) if len(held[tuple(words[at:at + 8])]) > 2 for k in range(8)}
+        expected.append((page, " ".join(w for k, w in enumerate(words) if k not in gone)))
+    assert texts_of(spark, rows) == expected
+
+
 def test_odd_pages(spark):
     """Null and repeated ids, copies, a very long page and columns named like those used inside."""
     long_text = " ".join(f"w{i}" for i in range(200_000))
