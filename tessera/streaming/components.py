@@ -24,9 +24,12 @@ BROADCAST_ROWS = 1_000_000
 
 
 def latest(changes: DataFrame) -> DataFrame:
-    """Each vertex's last change.  A component's name only grows, so that is the one with the largest name."""
+    """Each vertex's last change.  A component's name only grows, so that is the one with the largest name.
+
+    Rows lie in order of their components, so that a search for some components can skip most of a file.
+    """
     last = changes.groupBy("id").agg(F.max(F.struct("component", "batch_day")).alias("last"))
-    return last.select("last.batch_day", "id", "last.component")
+    return last.select("last.batch_day", "id", "last.component").sortWithinPartitions("component")
 
 
 def changed_components(known: DataFrame, edges: DataFrame) -> DataFrame:
@@ -44,11 +47,17 @@ def changed_components(known: DataFrame, edges: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         edges = edges.join(ends.select(F.col("id").alias(end), F.col("name").alias(f"{end}_name")), end)
     linked = edges.select(F.col("src_name").alias("src"), F.col("dst_name").alias("dst")).where("src != dst")
-    found = weak_components(ends.select(F.col("name").alias("id")), linked).checkpoint(eager=True)
-    new = found.join(ends.where("is_new").select("id"), "id", "left_semi")
-    renamed = found.where("id != component").join(ends.where("is_new").select("id"), "id", "left_anti").select(F.col("id").alias("old"), F.col("component").alias("now"))
+    found = (weak_components(ends.select(F.col("name").alias("id")), linked)
+             .join(ends.where("is_new").select("id", "is_new"), "id", "left").checkpoint(eager=True))
+    new = found.where("is_new").select("id", "component")
+    renamed = found.where("is_new IS NULL AND id != component").select(F.col("id").alias("old"), F.col("component").alias("now"))
+    n_renamed, lowest, highest = renamed.agg(F.count("*"), F.min("old"), F.max("old")).first()
+    if not n_renamed:
+        return new
+    # The scan skips components outside this range by their statistics, often the largest one.
+    known = known.where(F.col("component").between(lowest, highest))
     # A vertex stays with the one that its component was named by, so whoever ever had a name that is still in use has it now.
-    if renamed.count() <= BROADCAST_ROWS:
+    if n_renamed <= BROADCAST_ROWS:
         moved = known.join(F.broadcast(renamed), F.col("component") == F.col("old"))
     else:
         moved = join_salting_hot_keys(known, renamed, "component", "old", hot_keys(known, "component"))
@@ -64,14 +73,12 @@ def start_components(stream: DataFrame, table_dir: str, checkpoint_dir: str, com
     """
     def write(edges: DataFrame, batch_id: int) -> None:
         spark = tables.batch_session(edges)
-        edges = edges.select("src", "dst", utc_day(F.col("loaded_at")).alias("day")).persist()
-        try:
-            day = edges.agg(F.max("day")).first()[0]
-            known = tables.read_summaries(spark, table_dir, SCHEMA, before=batch_id).select("id", "component")
-            changed = changed_components(known, edges.select("src", "dst").distinct())
-            tables.write_batch(changed.select(F.lit(day).cast("date").alias("batch_day"), "id", "component"), table_dir, batch_id)
-        finally:
-            edges.unpersist()
+        ensure_checkpoint_root(spark)
+        edges = edges.groupBy("src", "dst").agg(F.max(utc_day(F.col("loaded_at"))).alias("day")).checkpoint(eager=True)
+        day = edges.agg(F.max("day")).first()[0]
+        known = tables.read_summaries(spark, table_dir, SCHEMA, before=batch_id).select("id", "component")
+        changed = changed_components(known, edges.select("src", "dst"))
+        tables.write_batch(changed.select(F.lit(day).cast("date").alias("batch_day"), "id", "component"), table_dir, batch_id)
         tables.compact(spark, table_dir, latest, before=batch_id, at_least=compact_every)
 
     return (stream.where(F.col("dst").isNotNull()).writeStream.queryName("components").option("checkpointLocation", checkpoint_dir)

@@ -84,3 +84,15 @@ def test_stored_changes_need_no_merging_before_a_batch(spark):
     edges = spark.createDataFrame([(1, 8), (3, 3), (4, 6), (2, 5)], "src bigint, dst bigint")
     found = components.changed_components(spark.createDataFrame(known, "id bigint, component bigint"), edges)
     assert rows_of(found) == [(1, 9), (2, 9), (4, 6), (5, 9), (6, 6)]
+
+
+def test_a_renamed_component_is_looked_up_without_reading_the_others(spark, scratch):
+    merged = components.latest(spark.createDataFrame([(START.date(), v, 90 if v % 2 else v) for v in range(1, 50)], components.SCHEMA).repartition(4))
+    assert all(part == sorted(part) for part in merged.select("component").rdd.map(lambda r: r[0]).glom().collect())
+    merged.write.parquet(f"{scratch}/base")
+    known = spark.read.parquet(f"{scratch}/base").select("id", "component")
+    one = components.changed_components(known, spark.createDataFrame([(4, 60), (60, 4)], "src bigint, dst bigint"))
+    assert rows_of(one) == [(4, 60), (60, 60)]
+    assert "GreaterThanOrEqual(component,4), LessThanOrEqual(component,4)" in one._jdf.queryExecution().toString()
+    none = components.changed_components(known, spark.createDataFrame([(1, 3), (3, 1), (2, 2)], "src bigint, dst bigint"))
+    assert rows_of(none) == [] and "parquet" not in none._jdf.queryExecution().toString()
