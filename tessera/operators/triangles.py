triangle_counts: send lists of neighbours instead of pairs

Symptom: the query shuffled ten times its input, and the more edges the graph had, the larger that factor grew.
Evidence: half of the shuffled data were pairs of neighbours waiting for the edge that closes their triangle, 23.9 million rows for 2.5 million edges; the edge log was also read twice.
Fix: send each neighbour one list of those after it and intersect it there with the neighbour's own list; take vertices and neighbour counts from the stored distinct edges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 927 -> 557 s, shuffle 6.06 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.22 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 403 -> 252 MB; at 6 GB of input CPU 4458 -> 2803 s, shuffle 38.11 -> 23.46 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 1.28 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 654 -> 503 MB; with hot keys, at 1 GB of input CPU 721 -> 550 s, shuffle 4.17 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 453 -> 386 MB.

@@ -27,19 +27,22 @@ SELECT v.id, coalesce(n.n, 0) AS n_neighbors, coalesce(c.n, 0) AS n_triangles FR
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """``(id, n_neighbors, n_triangles)`` of every endpoint; direction, repeats and self-loops are disregarded."""
     ensure_checkpoint_root(edges.sparkSession)
-    vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    pairs = (edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-             .distinct().checkpoint())
-    degree = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_neighbors")).checkpoint()
+    upward = F.col("src") <= F.col("dst")
+    known = edges.select(F.when(upward, F.col("src")).otherwise(F.col("dst")).alias("a"), F.when(upward, F.col("dst")).otherwise(F.col("src")).alias("b")).distinct().checkpoint()
+    # Self-loops add no neighbour, but their vertices count.
+    degree = (known.select(F.explode(F.array("a", "b")).alias("id"), (F.col("a") != F.col("b")).alias("is_pair"))
+              .groupBy("id").agg(F.count_if("is_pair").alias("n_neighbors")).checkpoint())
+    pairs = known.where("a <> b")
     ends = join_salting_hot_keys(pairs, degree.withColumnRenamed("n_neighbors", "na"), "a", "id", hot_keys(pairs, "a"))
     ends = join_salting_hot_keys(ends, degree.withColumnRenamed("n_neighbors", "nb"), "b", "id", hot_keys(pairs, "b"))
     a, b = (F.struct(F.col(n).alias("n"), F.col(v).alias("id")) for n, v in (("na", "a"), ("nb", "b")))
     pointed = ends.select(F.least(a, b)["id"].alias("u"), F.greatest(a, b).alias("v")).checkpoint()
-    wedges = (pointed.join(pointed.select("u", F.col("v").alias("w")), "u").where(F.col("v") < F.col("w"))
-              .select("u", F.col("v.id").alias("v"), F.col("w.id").alias("w")))
-    closing = pointed.select(F.col("u").alias("v"), F.col("v.id").alias("w"))
-    found = (wedges.join(closing, ["v", "w"]).select(F.explode(F.array("u", "v", "w")).alias("id"))
+    # Each out-neighbour v of u gets the list of those after it; those that v points to as well close a triangle.
+    listed = pointed.groupBy("u").agg(F.sort_array(F.collect_list("v"))["id"].alias("out"))
+    after = (listed.select("u", "out", F.posexplode("out").alias("place", "v")).where(F.col("place") + 1 < F.size("out"))
+             .select("u", "v", F.slice("out", F.col("place") + 2, F.size("out")).alias("after")))
+    closed = (after.join(listed.select(F.col("u").alias("v"), "out"), "v")
+              .select("u", "v", F.explode(F.array_intersect("after", "out")).alias("w")))
+    found = (closed.select(F.explode(F.array("u", "v", "w")).alias("id"))
              .groupBy("id").agg(F.count("*").alias("n_triangles")))
-    return (vertices.join(degree, "id", "left").join(found, "id", "left")
-            .select("id", F.coalesce("n_neighbors", F.lit(0)).cast("bigint").alias("n_neighbors"),
-                    F.coalesce("n_triangles", F.lit(0)).cast("bigint").alias("n_triangles")))
+    return degree.join(found, "id", "left").select("id", "n_neighbors", F.coalesce("n_triangles", F.lit(0)).cast("bigint").alias("n_triangles"))

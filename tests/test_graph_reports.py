@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tessera.operators import approx
 from tessera.operators import degree as deg
 from tessera.operators.pagerank import pagerank
 from tessera.operators.skew import hot_keys, join_salting_hot_keys
-from tessera.operators.triangles import TRIANGLE_COUNTS_SQL
+from tessera.operators.triangles import TRIANGLE_COUNTS_SQL, triangle_counts
 from tessera.plans import approx_reports as ar
 from tessera.plans import edge_table as et
 from tessera.plans import graph_reports as gr
@@ -174,3 +175,16 @@ def test_pagerank_matches_numpy(spark):
         rank = 0.15 / len(ids) + 0.85 * (m / out) @ rank
     got = dict(map(tuple, pagerank(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()))
     assert np.allclose([got[i] for i in ids], rank, rtol=1e-9) and abs(sum(got.values()) - 1) < 1e-9
+
+
+def test_triangles_read_edges_once_and_never_shuffle_pairs_of_neighbours(spark):
+    edges, read = [(1, 2), (2, 1), (2, 3), (3, 1), (3, 4), (4, 1), (1, 5), (5, 5), (6, 6), (None, 7), (1, 2)], spark.sparkContext.accumulator(0)
+
+    def counted(edge):
+        read.add(1)
+        return edge
+
+    found = triangle_counts(spark.createDataFrame(spark.sparkContext.parallelize(edges, 2).map(counted), "src bigint, dst bigint"))
+    assert rows_of(found) == [(None, 0, 0), (1, 4, 2), (2, 2, 1), (3, 3, 2), (4, 2, 1), (5, 1, 0), (6, 0, 0), (7, 0, 0)]
+    assert read.value == len(edges)
+    assert not re.search(r"hashpartitioning\(v#\d+L?, w#", found._jdf.queryExecution().executedPlan().toString())
