@@ -10,9 +10,10 @@ reaches it, with a column for each source, so an edge carries one row for them a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tessera.operators.degree import vertex_set
@@ -37,9 +38,9 @@ def shortest_path_levels(join: EdgeJoin, sources: DataFrame, width: int, folder:
     paths, levels, no_bits = [f"paths{i}" for i in range(width)], [], F.lit(0).cast("bigint")
     step = sources.select("part", "id", F.expr("shiftleft(1L, place)").alias("reached"), *[F.when(F.col("place") == i, 1.0).otherwise(0.0).alias(p) for i, p in enumerate(paths)])
     while True:
-        step = snapshot_stage(step, f"{folder}/level={len(levels):05d}")
-        latest = step.where(_any(paths)).select("part", "id", *paths)
-        rows = latest.count()
+        counted = Observation()  # filled while the step is stored
+        step = snapshot_stage(step.observe(counted, F.count_if(_any(paths)).alias("rows")), f"{folder}/level={len(levels):05d}")
+        latest, rows = step.where(_any(paths)).select("part", "id", *paths), counted.get["rows"]
         if not rows:
             return levels
         levels.append((latest, rows))
@@ -50,17 +51,19 @@ def shortest_path_levels(join: EdgeJoin, sources: DataFrame, width: int, folder:
         step = both.select("part", "id", F.col("reached").bitwiseOR(found).alias("reached"), *first)
 
 
-def betweenness(edges: DataFrame, sources: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
+def betweenness(edges: DataFrame, sources: DataFrame | Callable[[DataFrame], DataFrame], broadcast_rows: int | None = None) -> DataFrame:
     """``(id, betweenness)`` for every endpoint of ``edges`` (src, dst).
 
     For each of ``sources`` (id) and each vertex it reaches, the vertices between get
     the fraction of shortest directed paths that pass through them; the sum is scaled by
     vertices to sources.  With every vertex a source it is exact.  Repeats and self-loops change nothing.
+    ``sources`` may also be a function that chooses them from all vertices ``(id)``.  ``edges`` are read once.
     """
     spark = edges.sparkSession
     ensure_checkpoint_root(spark)
-    pairs = edges.select("src", "dst").where("src != dst").distinct().checkpoint(eager=True)
-    vertices = vertex_set(edges).checkpoint(eager=True)
+    known = edges.select("src", "dst").distinct().checkpoint(eager=True)
+    pairs, vertices = known.where("src != dst"), vertex_set(known).checkpoint(eager=True)
+    sources = sources(vertices) if callable(sources) else sources
     folder = work_dir(spark, "betweenness")
     sources = dense_positions(sources.select("id").distinct(), [F.col("id")], "place").checkpoint(eager=True)
     n_sources = sources.count()

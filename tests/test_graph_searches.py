@@ -245,3 +245,16 @@ def test_link_suggestions_of_small_graphs(spark):
         expected += [(u, r, v, len(via[v]), round(sum(via[v]), 9)) for r, v in enumerate(best, 1)]
     assert without_rounding(rows_of(link_suggestions(spark.createDataFrame(edges, EDGES), 3))) == sorted(expected)
     assert rows_of(link_suggestions(spark.createDataFrame([], EDGES))) == []
+
+
+def test_betweenness_reads_its_edges_once(spark):
+    edges, read = [*random_edges(5, 30, 60), (3, 3), (99, 99)], spark.sparkContext.accumulator(0)
+
+    def counted(edge):
+        read.add(1)
+        return edge
+
+    frame = spark.createDataFrame(spark.sparkContext.parallelize([*edges, edges[0]], 2).map(counted), EDGES)
+    found = betweenness(frame, lambda vertices: vertices.where("id % 3 = 0"))
+    assert dict(rows_of(found)) == pytest.approx(shares_of_paths(edges, sorted({v for e in edges for v in e if v % 3 == 0})))
+    assert read.value == len(edges) + 1
